@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import geo, kpi, periods, prepare, quality
+from tillroll.operators import customers, geo, kpi, periods, prepare, quality, rfm
 from tillroll.plans import catalog
 
 CASES = {
@@ -38,6 +38,12 @@ CASES = {
     "overseas_top_markets": (catalog.overseas_top_markets, geo.OVERSEAS_TOP_MARKETS_SQL),
     "top_market": (catalog.top_market, geo.TOP_MARKET_SQL),
     "country_revenue": (catalog.country_revenue, geo.COUNTRY_REVENUE_SQL),
+    "snapshot_date": (catalog.snapshot_date, customers.SNAPSHOT_DATE_SQL),
+    "rfm_metrics": (catalog.rfm_metrics, customers.RFM_METRICS_SQL),
+    "rfm_scores": (catalog.rfm_scores, rfm.RFM_SCORES_SQL),
+    "rfm_segments": (catalog.rfm_segments, rfm.RFM_SEGMENTS_SQL),
+    "segment_stats": (catalog.segment_stats, rfm.SEGMENT_STATS_SQL),
+    "rfm_insights": (catalog.rfm_insights, rfm.RFM_INSIGHTS_SQL),
 }
 
 

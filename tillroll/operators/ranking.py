@@ -33,8 +33,8 @@ def composite_surrogate(major: Column, minor: Column) -> Column:
     Exact as DECIMAL(38,0): major x 2^64 + (minor + 2^63), then one rounding to
     double, which keeps the order (possibly merging neighbours).
     """
-    exact = major.cast("decimal(38,0)") * F.lit(2**64).cast("decimal(38,0)") + (
-        minor.cast("decimal(38,0)") + F.lit(2**63).cast("decimal(38,0)")
+    exact = major.cast("decimal(38,0)") * F.lit(str(2**64)).cast("decimal(38,0)") + (
+        minor.cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
     )
     return exact.cast("double")
 

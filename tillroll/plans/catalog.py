@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import geo, kpi, periods, prepare, quality
+from pyspark.sql import functions as F
+
+from tillroll.operators import customers, geo, kpi, periods, prepare, quality, rfm
 from tillroll.sources.lines import read_lines
 
 
@@ -133,3 +135,44 @@ def top_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.country_revenue(_sales(spark, tables_dir))
+
+
+# Customers and RFM
+
+
+def _customers(spark: SparkSession, tables_dir: str, groups=()) -> DataFrame:
+    valid = _valid(spark, tables_dir)
+    sales = prepare.filter_sales(valid)
+    if groups:
+        sales = sales.filter(F.col("country").isNotNull())
+    return customers.customer_aggregate(sales, customers.snapshot_date(valid), groups)
+
+
+def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.snapshot_date(_valid(spark, tables_dir))
+
+
+def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_metrics(_customers(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_scores(_customers(spark, tables_dir))
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir)))
+
+
+def segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.segment_stats(rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir))))
+
+
+def rfm_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    segments = rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir)))
+    return rfm.rfm_insights(rfm.segment_stats(segments))
+
+
+def rfm_segments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    per_market = _customers(spark, tables_dir, ["country"])
+    return rfm.rfm_segments(rfm.rfm_scores(per_market, ["country"]))
