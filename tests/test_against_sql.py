@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import customers, geo, kpi, periods, prepare, quality, rfm
+from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, rfm
 from tillroll.plans import catalog
 
 CASES = {
@@ -44,6 +44,16 @@ CASES = {
     "rfm_segments": (catalog.rfm_segments, rfm.RFM_SEGMENTS_SQL),
     "segment_stats": (catalog.segment_stats, rfm.SEGMENT_STATS_SQL),
     "rfm_insights": (catalog.rfm_insights, rfm.RFM_INSIGHTS_SQL),
+    "popular_products": (catalog.popular_products, basket.POPULAR_PRODUCTS_SQL),
+    "baskets": (catalog.baskets, basket.BASKETS_SQL),
+    "pair_counts": (catalog.pair_counts, basket.PAIR_COUNTS_SQL),
+    "product_pairs": (catalog.product_pairs, basket.PRODUCT_PAIRS_SQL),
+    "cross_sell": (catalog.cross_sell, basket.CROSS_SELL_SQL),
+    "cohort_activity": (catalog.cohort_activity, cohort.COHORT_ACTIVITY_SQL),
+    "cohort_counts": (catalog.cohort_counts, cohort.COHORT_COUNTS_SQL),
+    "cohort_retention": (catalog.cohort_retention, cohort.COHORT_RETENTION_SQL),
+    "cohort_summary": (catalog.cohort_summary, cohort.COHORT_SUMMARY_SQL),
+    "best_cohort": (catalog.best_cohort, cohort.BEST_COHORT_SQL),
 }
 
 

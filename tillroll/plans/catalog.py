@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import customers, geo, kpi, periods, prepare, quality, rfm
+from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, rfm
 from tillroll.sources.lines import read_lines
 
 
@@ -176,3 +176,62 @@ def rfm_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rfm_segments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_market = _customers(spark, tables_dir, ["country"])
     return rfm.rfm_segments(rfm.rfm_scores(per_market, ["country"]))
+
+
+# Market basket
+
+
+def popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.popular_products(_sales(spark, tables_dir))
+
+
+def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.baskets(_sales(spark, tables_dir))
+
+
+def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.pair_counts(basket.baskets(_sales(spark, tables_dir)))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_pairs(_sales(spark, tables_dir))
+
+
+def product_pairs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.product_pairs(_sales(spark, tables_dir), groups=["country"])
+
+
+def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return basket.cross_sell(_sales(spark, tables_dir))
+
+
+# Cohorts
+
+
+def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.cohort_activity(_sales(spark, tables_dir))
+
+
+def cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.cohort_counts(_sales(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.cohort_retention(_sales(spark, tables_dir))
+
+
+def cohort_retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = _sales(spark, tables_dir).filter(F.col("country").isNotNull())
+    return cohort.cohort_retention(sales, ["country"])
+
+
+def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.cohort_matrix(cohort.cohort_retention(_sales(spark, tables_dir)))
+
+
+def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.cohort_summary(cohort.cohort_retention(_sales(spark, tables_dir)))
+
+
+def best_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort.best_cohort(cohort.cohort_retention(_sales(spark, tables_dir)))
