@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, rfm
+from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm
 from tillroll.plans import catalog
 
 CASES = {
@@ -54,6 +54,12 @@ CASES = {
     "cohort_retention": (catalog.cohort_retention, cohort.COHORT_RETENTION_SQL),
     "cohort_summary": (catalog.cohort_summary, cohort.COHORT_SUMMARY_SQL),
     "best_cohort": (catalog.best_cohort, cohort.BEST_COHORT_SQL),
+    "revenue_trend": (catalog.revenue_trend, regression.REVENUE_TREND_SQL),
+    "revenue_fitted": (catalog.revenue_fitted, regression.REVENUE_FITTED_SQL),
+    "revenue_forecast": (catalog.revenue_forecast, regression.REVENUE_FORECAST_SQL),
+    "monetary_regression": (catalog.monetary_regression, regression.MONETARY_REGRESSION_SQL),
+    "monetary_predictions": (catalog.monetary_predictions, regression.MONETARY_PREDICTIONS_SQL),
+    "frequency_effect": (catalog.frequency_effect, regression.FREQUENCY_EFFECT_SQL),
 }
 
 
@@ -63,4 +69,4 @@ def test_matches_reference_sql(spark, name, folder):
     tables = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     df = job(spark, tables)
-    assert_same(df, duck(tables), sql)
+    assert_same(df, duck(tables), sql, rel=1e-7)

@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, rfm
+from tillroll.operators import (
+    basket,
+    cohort,
+    customers,
+    geo,
+    kpi,
+    periods,
+    prepare,
+    quality,
+    regression,
+    rfm,
+)
 from tillroll.sources.lines import read_lines
 
 
@@ -235,3 +246,30 @@ def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort.best_cohort(cohort.cohort_retention(_sales(spark, tables_dir)))
+
+
+# Regression and forecast
+
+
+def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.revenue_trend(_sales(spark, tables_dir))
+
+
+def revenue_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.revenue_fitted(_sales(spark, tables_dir))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.revenue_forecast(_sales(spark, tables_dir))
+
+
+def monetary_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.monetary_regression(rfm.rfm_metrics(_customers(spark, tables_dir)))
+
+
+def monetary_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.monetary_predictions(rfm.rfm_metrics(_customers(spark, tables_dir)))
+
+
+def frequency_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regression.frequency_effect(rfm.rfm_metrics(_customers(spark, tables_dir)))
