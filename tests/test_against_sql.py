@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import basket, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm
+from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm
 from tillroll.plans import catalog
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "monetary_regression": (catalog.monetary_regression, regression.MONETARY_REGRESSION_SQL),
     "monetary_predictions": (catalog.monetary_predictions, regression.MONETARY_PREDICTIONS_SQL),
     "frequency_effect": (catalog.frequency_effect, regression.FREQUENCY_EFFECT_SQL),
+    "churn_features": (catalog.churn_features, churn.CHURN_FEATURES_SQL),
+    "churn_overview": (catalog.churn_overview, churn.CHURN_OVERVIEW_SQL),
+    "churn_split": (catalog.churn_split, churn.CHURN_SPLIT_SQL),
+    "churn_rate_by_threshold": (catalog.churn_rate_by_threshold, churn.CHURN_RATE_BY_THRESHOLD_SQL),
 }
 
 

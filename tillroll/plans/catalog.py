@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import (
     basket,
+    churn,
     cohort,
     customers,
     geo,
@@ -24,6 +25,7 @@ from tillroll.operators import (
     regression,
     rfm,
 )
+from tillroll.plans.churn_run import ChurnRun
 from tillroll.sources.lines import read_lines
 
 
@@ -273,3 +275,46 @@ def monetary_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequency_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.frequency_effect(rfm.rfm_metrics(_customers(spark, tables_dir)))
+
+
+# Churn
+
+
+def _churn(spark: SparkSession, tables_dir: str) -> ChurnRun:
+    return ChurnRun(_customers(spark, tables_dir), materialize=False)
+
+
+def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).features
+
+
+def churn_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).overview
+
+
+def churn_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).split
+
+
+def churn_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).coefficients
+
+
+def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).scores
+
+
+def churn_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).metrics
+
+
+def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).at_risk
+
+
+def churn_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _churn(spark, tables_dir).factors
+
+
+def churn_rate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.churn_rate_by_threshold(_customers(spark, tables_dir))
