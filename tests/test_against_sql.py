@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm
+from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm, summary
 from tillroll.plans import catalog
 
 CASES = {
@@ -64,6 +64,8 @@ CASES = {
     "churn_overview": (catalog.churn_overview, churn.CHURN_OVERVIEW_SQL),
     "churn_split": (catalog.churn_split, churn.CHURN_SPLIT_SQL),
     "churn_rate_by_threshold": (catalog.churn_rate_by_threshold, churn.CHURN_RATE_BY_THRESHOLD_SQL),
+    "kpi_insights": (catalog.kpi_insights, summary.KPI_INSIGHTS_SQL),
+    "executive_summary": (catalog.executive_summary, summary.EXECUTIVE_SUMMARY_SQL),
 }
 
 

@@ -24,6 +24,7 @@ from tillroll.operators import (
     quality,
     regression,
     rfm,
+    summary,
 )
 from tillroll.plans.churn_run import ChurnRun
 from tillroll.sources.lines import read_lines
@@ -318,3 +319,15 @@ def churn_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_rate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_rate_by_threshold(_customers(spark, tables_dir))
+
+
+# Panels
+
+
+def kpi_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.kpi_insights(_sales(spark, tables_dir))
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = _valid(spark, tables_dir)
+    return summary.executive_summary(prepare.filter_sales(valid), valid)
