@@ -17,6 +17,7 @@ from tillroll.operators import (
     churn,
     cohort,
     customers,
+    feed,
     geo,
     kpi,
     periods,
@@ -27,7 +28,13 @@ from tillroll.operators import (
     summary,
 )
 from tillroll.plans.churn_run import ChurnRun
+from tillroll.schema import RAW_COLUMNS
+from tillroll.sources.feed import read_feed, read_feed_stream
+from tillroll.sources.lines import load_with_fallback as load_lines_with_fallback
 from tillroll.sources.lines import read_lines
+from tillroll.streaming.daily_revenue import DailyRevenueStream
+from tillroll.streaming.feed_ingest import FeedIngest, run_feed_ingest
+from tillroll.workspace import run_dir
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,3 +338,56 @@ def kpi_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _valid(spark, tables_dir)
     return summary.executive_summary(prepare.filter_sales(valid), valid)
+
+
+# Export feed
+
+
+def _feed_path(tables_dir: str) -> str:
+    return f"{tables_dir}/invoice_feed.parquet"
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_feed_stream(spark, tables_dir, pattern="invoice_feed.parquet", max_files_per_trigger=1)
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> FeedIngest:
+    base = run_dir(spark, "ingest_feed")
+    ingest = FeedIngest(f"{base}/lines", f"{base}/quarantine", f"{base}/checkpoints")
+    run_feed_ingest(ingest, _feed_stream(spark, tables_dir))
+    return ingest
+
+
+def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).landed(spark)
+
+
+def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).landed(spark)
+
+
+def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir).quarantine(spark)
+
+
+def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_quality_by_file(read_feed(spark, _feed_path(tables_dir)))
+
+
+def feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_late_arrivals(feed.ingest_feed(read_feed(spark, _feed_path(tables_dir))))
+
+
+def feed_daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = run_dir(spark, "feed_daily_revenue")
+    job = DailyRevenueStream(f"{base}/snapshots", f"{base}/checkpoint")
+    job.start(_feed_stream(spark, tables_dir), {"availableNow": True}).awaitTermination()
+    return job.latest(spark)
+
+
+def load_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def from_files() -> DataFrame:
+        return feed.ingest_feed(read_feed(spark, _feed_path(tables_dir))).select(*RAW_COLUMNS)
+
+    df, label = load_lines_with_fallback(lambda: raw_lines(spark, tables_dir), from_files)
+    return df.withColumn("source", F.lit(label))
