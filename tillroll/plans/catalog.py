@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (
+    approx,
     basket,
     churn,
     cohort,
@@ -391,3 +392,18 @@ def load_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     df, label = load_lines_with_fallback(lambda: raw_lines(spark, tables_dir), from_files)
     return df.withColumn("source", F.lit(label))
+
+
+# Approximate variants
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(_sales(spark, tables_dir))
+
+
+def approx_rfm_quintile_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rfm_quintile_edges(rfm.rfm_metrics(_customers(spark, tables_dir)))
+
+
+def approx_period_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_period_midpoint(_sales(spark, tables_dir))
