@@ -28,7 +28,8 @@ from tillroll.operators import (
     rfm,
     summary,
 )
-from tillroll.plans.churn_run import ChurnRun
+from tillroll.plans import jobs
+from tillroll.plans.churn_run import SCORE_TABLE_SCHEMA, ChurnRun
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources.feed import read_feed, read_feed_stream
 from tillroll.sources.lines import load_with_fallback as load_lines_with_fallback
@@ -407,3 +408,55 @@ def approx_rfm_quintile_edges(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_period_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_period_midpoint(_sales(spark, tables_dir))
+
+
+# Jobs that write tables
+
+
+def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'clean_lines')}/lines"
+    return jobs.write_clean_lines(raw_lines(spark, tables_dir), path).select(*jobs.CLEAN_COLUMNS)
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid = _valid(spark, tables_dir)
+    path = f"{run_dir(spark, 'customer_profile')}/profile"
+    jobs.customer_profile(prepare.filter_sales(valid), valid).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def churn_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = ChurnRun(_customers(spark, tables_dir))
+    paths = run.write(run_dir(spark, "churn_scoring"))
+    if "scores" not in paths:
+        return spark.createDataFrame([], SCORE_TABLE_SCHEMA)
+    return spark.read.schema(SCORE_TABLE_SCHEMA).parquet(paths["scores"])
+
+
+def _report(spark: SparkSession, tables_dir: str, kind: str, table: str) -> DataFrame:
+    out = run_dir(spark, f"{kind}_report")
+    paths = jobs.filtered_report(kind, _valid(spark, tables_dir), out)
+    return spark.read.parquet(paths[table])
+
+
+def executive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report(spark, tables_dir, "executive", "summary")
+
+
+def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report(spark, tables_dir, "market", "country_revenue")
+
+
+def detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _report(spark, tables_dir, "detail", "lines")
+
+
+def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "report_batch")
+    clean = jobs.write_clean_lines(raw_lines(spark, tables_dir), f"{out}/clean_lines")
+    requests = spark.read.parquet(f"{tables_dir}/report_requests.parquet")
+    return jobs.report_batch(clean, requests, f"{out}/reports")
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.daily_refresh(raw_lines(spark, tables_dir), run_dir(spark, "daily_refresh"))
