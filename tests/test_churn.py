@@ -33,7 +33,7 @@ def newton_fit(x: np.ndarray, y: np.ndarray, iters: int = 200) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def run(spark, sf001):
-    return ChurnRun(catalog._customers(spark, sf001), materialize=False)
+    return ChurnRun(catalog._customers(spark, sf001))
 
 
 def test_fit_matches_newton(run):
@@ -44,7 +44,7 @@ def test_fit_matches_newton(run):
     want = newton_fit(x, y)
     got = {r["feature"]: r["coefficient"] for r in run.coefficients.collect()}
     for i, f in enumerate(FEATURES + ["intercept"]):
-        assert got[f] == pytest.approx(want[i], rel=2e-3, abs=1e-6), (f, got[f], want[i])
+        assert got[f] == pytest.approx(want[i], rel=1e-6, abs=1e-9), (f, got[f], want[i])
 
 
 def test_scores_metrics_and_lists(run):
@@ -81,3 +81,12 @@ def test_split_is_stratified_and_repeatable(run):
         assert part.is_test.sum() == int(np.ceil(0.25 * len(part)))
     again = run.split.repartition(7).toPandas().set_index("customer_id").is_test
     assert (split.set_index("customer_id").is_test == again.loc[split.customer_id].to_numpy()).all()
+
+
+def test_newton_and_mllib_agree(run):
+    from tillroll.operators import churn
+
+    newton = {r["feature"]: r["coefficient"] for r in churn.churn_fit(run.split, solver="newton").collect()}
+    mllib = {r["feature"]: r["coefficient"] for r in churn.churn_fit(run.split, solver="mllib").collect()}
+    for f in newton:
+        assert newton[f] == pytest.approx(mllib[f], rel=5e-3, abs=1e-6), f

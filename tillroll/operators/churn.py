@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +28,7 @@ from pyspark.sql.window import Window
 from tillroll.functions import pct
 from tillroll.operators.customers import CUSTOMERS_SQL
 from tillroll.operators.ranking import composite_surrogate, values_at_ranks
+from tillroll.workspace import cut_lineage
 
 FEATURES = ("recency", "frequency", "monetary", "tenure")
 HASH_MULTIPLIER = 2654435761
@@ -108,37 +111,135 @@ def churn_split(features: DataFrame, test_size: float = 0.25, seed: int = 42) ->
     )
 
 
+def _balanced_weight(counts: dict[int, int]) -> Column:
+    n = sum(counts.values())
+    per_class = F.when(F.col("churned") == 1, F.lit(counts.get(1, 1))).otherwise(F.lit(counts.get(0, 1)))
+    return F.lit(float(n)) / (2.0 * per_class)
+
+
+def fit_logistic_newton(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: Column,
+    l2: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+) -> tuple[np.ndarray, float]:
+    """Minimise l2/2 |w|^2 + sum_i s_i [log(1 + e^z_i) - y_i z_i], z = b + w.x, b unpenalised.
+
+    Newton's method with step halving: every iteration is one aggregation of
+    the weighted gradient and Hessian (a few dozen sums) over the rows, and a
+    (k+1) x (k+1) solve on the driver. Features are centred and scaled inside
+    the solve for conditioning only; the optimum is that of the raw features.
+    """
+    k = len(features)
+    stats = rows.agg(*[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
+                     *[F.stddev_pop(F.col(f).cast("double")).alias(f"s{i}") for i, f in enumerate(features)]).first()
+    mean = np.array([stats[f"m{i}"] or 0.0 for i in range(k)])
+    scale = np.array([stats[f"s{i}"] or 0.0 for i in range(k)])
+    scale[scale == 0] = 1.0
+    # z = b' + sum_j theta_j * (x_j - mean_j) / scale_j, so w_j = theta_j / scale_j.
+    penalty = np.append(l2 / scale**2, 0.0)
+    xs = [(F.col(f).cast("double") - float(mean[i])) / float(scale[i]) for i, f in enumerate(features)]
+    xs.append(F.lit(1.0))
+    y = F.col(label).cast("double")
+    # Materialised once in the shared checkpoint folder: every iteration re-reads
+    # these k + 3 columns instead of recomputing the rows' lineage.
+    prepared = cut_lineage(
+        rows.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)], y.alias("_y"), weight.alias("_s"))
+    )
+    cols = [F.col(f"_x{i}") for i in range(k + 1)]
+
+    def evaluate(theta: np.ndarray, with_derivatives: bool):
+        z = F.lit(0.0)
+        for c, t in zip(cols, theta):
+            z = z + c * float(t)
+        p = 1.0 / (1.0 + F.exp(-z))
+        loss = F.col("_s") * (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - F.col("_y") * z)
+        aggs = [F.sum(loss).alias("loss")]
+        if with_derivatives:
+            r = F.col("_s") * (p - F.col("_y"))
+            h = F.col("_s") * p * (1.0 - p)
+            aggs += [F.sum(r * c).alias(f"g{i}") for i, c in enumerate(cols)]
+            aggs += [
+                F.sum(h * cols[i] * cols[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)
+            ]
+        out = prepared.agg(*aggs).first()
+        objective = float(out["loss"] or 0.0) + 0.5 * float(np.sum(penalty * theta**2))
+        if not with_derivatives:
+            return objective, None, None
+        g = np.array([out[f"g{i}"] or 0.0 for i in range(k + 1)]) + penalty * theta
+        hess = np.zeros((k + 1, k + 1))
+        for i in range(k + 1):
+            for j in range(i, k + 1):
+                hess[i, j] = hess[j, i] = out[f"h{i}_{j}"] or 0.0
+        return objective, g, hess + np.diag(penalty)
+
+    theta = np.zeros(k + 1)
+    objective, g, hess = evaluate(theta, True)
+    for _ in range(max_iter):
+        step = np.linalg.solve(hess, g)
+        t = 1.0
+        while True:
+            candidate = theta - t * step
+            cand_obj, cand_g, cand_hess = evaluate(candidate, True)
+            if cand_obj <= objective or t < 1e-8:
+                break
+            t /= 2.0
+        converged = abs(objective - cand_obj) <= tol * max(1.0, abs(objective)) and np.max(np.abs(t * step)) < 1e-8
+        theta, objective, g, hess = candidate, cand_obj, cand_g, cand_hess
+        if converged:
+            break
+    w = theta[:k] / scale
+    b = theta[k] - float(np.sum(w * mean))
+    return w, b
+
+
 def churn_fit(
     split: DataFrame,
     features: Sequence[str] = FEATURES,
+    solver: str = "newton",
     max_iter: int = 1000,
-    tol: float = 1e-12,
 ) -> DataFrame:
     """Coefficients of the class-balanced L2 logistic model on the training rows.
 
     Returns (feature, coefficient) rows: one per feature, then 'intercept'.
+    ``solver="newton"`` solves the objective to convergence with distributed
+    Newton steps; ``solver="mllib"`` uses MLlib's LogisticRegression with the
+    equivalent settings (weights n/(2 n_class), regParam 1/n, no standardisation).
     """
     spark = split.sparkSession
     train = split.filter(~F.col("is_test"))
     counts = {r["churned"]: r["n"] for r in train.groupBy("churned").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
-    weight = F.lit(float(n)) / (2.0 * F.when(F.col("churned") == 1, F.lit(counts.get(1, 1))).otherwise(F.lit(counts.get(0, 1))))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
-        train.select(*[F.col(c).cast("double").alias(c) for c in features], F.col("churned").cast("double").alias("_y"), weight.alias("_w"))
-    )
-    model = LogisticRegression(
-        featuresCol="_x",
-        labelCol="_y",
-        weightCol="_w",
-        regParam=1.0 / n,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    ).fit(assembled)
-    rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
-    rows.append(("intercept", float(model.intercept)))
+    weight = _balanced_weight(counts)
+    if solver == "newton":
+        w, b = fit_logistic_newton(train, features, "churned", weight, l2=1.0)
+        rows = [(f, float(c)) for f, c in zip(features, w)] + [("intercept", float(b))]
+    elif solver == "mllib":
+        assembled = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
+            train.select(
+                *[F.col(c).cast("double").alias(c) for c in features],
+                F.col("churned").cast("double").alias("_y"),
+                weight.alias("_w"),
+            )
+        )
+        model = LogisticRegression(
+            featuresCol="_x",
+            labelCol="_y",
+            weightCol="_w",
+            regParam=1.0 / n,
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=max_iter,
+            tol=1e-12,
+        ).fit(assembled)
+        rows = [(f, float(c)) for f, c in zip(features, model.coefficients.toArray())]
+        rows.append(("intercept", float(model.intercept)))
+    else:
+        raise ValueError(f"unknown solver: {solver}")
     return spark.createDataFrame(rows, "feature STRING, coefficient DOUBLE")
 
 

@@ -291,7 +291,7 @@ def frequency_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _churn(spark: SparkSession, tables_dir: str) -> ChurnRun:
-    return ChurnRun(_customers(spark, tables_dir), materialize=False)
+    return ChurnRun(_customers(spark, tables_dir))
 
 
 def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,11 @@ class ChurnRun:
 
     @property
     def split(self) -> DataFrame:
-        return self._memo("split", lambda: churn.churn_split(self.features, self.test_size, self.seed))
+        def build():
+            split = churn.churn_split(self.features, self.test_size, self.seed)
+            return cut_lineage(split) if self.materialize else split
+
+        return self._memo("split", build)
 
     def _empty(self, schema: str) -> DataFrame:
         return self.customers.sparkSession.createDataFrame([], schema)
