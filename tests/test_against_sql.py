@@ -65,6 +65,9 @@ CASES = {
     "churn_split": (catalog.churn_split, churn.CHURN_SPLIT_SQL),
     "churn_rate_by_threshold": (catalog.churn_rate_by_threshold, churn.CHURN_RATE_BY_THRESHOLD_SQL),
     "kpi_insights": (catalog.kpi_insights, summary.KPI_INSIGHTS_SQL),
+    "rfm_segments_by_country": (catalog.rfm_segments_by_country, rfm.RFM_SEGMENTS_BY_COUNTRY_SQL),
+    "cohort_retention_by_country": (catalog.cohort_retention_by_country, cohort.COHORT_RETENTION_BY_COUNTRY_SQL),
+    "product_pairs_by_country": (catalog.product_pairs_by_country, basket.PRODUCT_PAIRS_BY_COUNTRY_SQL),
     "executive_summary": (catalog.executive_summary, summary.EXECUTIVE_SUMMARY_SQL),
 }
 

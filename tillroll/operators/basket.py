@@ -212,3 +212,25 @@ SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, first_invoice, product_
        product_a, product_b, pair_count, confidence_pct
 FROM ({_RANKED_PAIRS}) ORDER BY pair_rank LIMIT 10
 """
+
+PRODUCT_PAIRS_BY_COUNTRY_SQL = f"""
+WITH s AS (SELECT * FROM ({SALES_SQL}) WHERE country IS NOT NULL AND description IS NOT NULL AND invoice_no IS NOT NULL),
+pop AS (SELECT country, description FROM (
+          SELECT country, description, row_number() OVER (PARTITION BY country ORDER BY count(DISTINCT invoice_no) DESC,
+                 description) AS r
+          FROM s GROUP BY country, description) WHERE r <= 40),
+bi AS (SELECT DISTINCT s.country, s.invoice_no, s.description FROM s JOIN pop USING (country, description)),
+nb AS (SELECT country, count(DISTINCT invoice_no) AS baskets FROM bi GROUP BY country),
+na AS (SELECT country, description, count(*) AS with_a FROM bi GROUP BY country, description),
+pairs AS (SELECT a.country, a.description AS product_a, b.description AS product_b, count(*) AS pair_count,
+                 min(a.invoice_no) AS first_invoice
+          FROM bi a JOIN bi b ON a.country = b.country AND a.invoice_no = b.invoice_no AND a.description < b.description
+          GROUP BY 1, 2, 3),
+ranked AS (SELECT p.*, 100.0 * p.pair_count / nb.baskets AS support_pct, 100.0 * p.pair_count / na.with_a AS confidence_pct,
+                  row_number() OVER (PARTITION BY p.country ORDER BY p.pair_count DESC, p.first_invoice, p.product_a,
+                                     p.product_b) AS r
+           FROM pairs p JOIN nb ON nb.country = p.country
+           JOIN na ON na.country = p.country AND na.description = p.product_a
+           WHERE p.pair_count >= 15)
+SELECT country, product_a, product_b, pair_count, support_pct, confidence_pct FROM ranked WHERE r <= 20
+"""

@@ -143,3 +143,21 @@ BEST_COHORT_SQL = f"""
 SELECT cohort_month, retention_pct FROM ({COHORT_RETENTION_SQL}) WHERE cohort_index = 1
 ORDER BY retention_pct DESC, cohort_month LIMIT 1
 """
+
+COHORT_RETENTION_BY_COUNTRY_SQL = f"""
+WITH cm AS (SELECT DISTINCT country, customer_id, date_trunc('month', invoice_date) AS m
+            FROM ({SALES_SQL}) WHERE country IS NOT NULL),
+c AS (SELECT *, min(m) OVER (PARTITION BY country, customer_id) AS cohort FROM cm),
+a AS (SELECT country, strftime(cohort, '%Y-%m') AS cohort_month,
+             CAST((year(m) - year(cohort)) * 12 + month(m) - month(cohort) AS INTEGER) AS cohort_index FROM c),
+cells AS (SELECT country, cohort_month, cohort_index, count(*) AS customers FROM a GROUP BY 1, 2, 3),
+grid AS (SELECT g.country, g.cohort_month, o.cohort_index
+         FROM (SELECT DISTINCT country, cohort_month FROM cells) g
+         JOIN (SELECT DISTINCT country, cohort_index FROM cells) o ON g.country = o.country),
+filled AS (SELECT grid.*, CAST(coalesce(cells.customers, 0) AS BIGINT) AS customers
+           FROM grid LEFT JOIN cells ON cells.country = grid.country AND cells.cohort_month = grid.cohort_month
+                                     AND cells.cohort_index = grid.cohort_index)
+SELECT *, 100.0 * customers / max(customers) FILTER (WHERE cohort_index = 0)
+                              OVER (PARTITION BY country, cohort_month) AS retention_pct
+FROM filled
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import composite_surrogate, values_at_ranks
 from tillroll.functions import ratio
 from tillroll.operators.customers import RFM_METRICS_SQL
+from tillroll.operators.prepare import VALID_LINES_SQL
 from tillroll.schema import SUM_TYPE
 
 SEGMENTS = ("Champions", "Loyal", "New", "At Risk", "Lost", "Others")
@@ -282,3 +283,37 @@ SELECT CAST(coalesce(max(customers) FILTER (WHERE segment = 'Champions'), 0) AS
             THEN 'warning' ELSE 'info' END AS style
 FROM st HAVING count(*) > 0
 """
+
+RFM_SEGMENTS_BY_COUNTRY_SQL = f"""
+WITH v AS ({VALID_LINES_SQL}),
+snap AS (SELECT max(invoice_date) + INTERVAL 1 DAY AS snapshot FROM v),
+c AS (SELECT country, customer_id,
+             (epoch_us(max(snapshot)) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
+             count(DISTINCT invoice_no) AS frequency, CAST(sum(total_amount) AS DECIMAL(38,4)) AS monetary
+      FROM v, snap WHERE invoice_date IS NOT NULL AND country IS NOT NULL GROUP BY country, customer_id),
+n AS (SELECT country, count(*) AS n FROM c GROUP BY country),
+rr AS (SELECT country, recency AS x, row_number() OVER (PARTITION BY country ORDER BY recency) - 1 AS i FROM c),
+mm AS (SELECT country, monetary AS x, row_number() OVER (PARTITION BY country ORDER BY monetary) - 1 AS i FROM c),
+fr AS (SELECT country, customer_id,
+              row_number() OVER (PARTITION BY country ORDER BY frequency, customer_id) - 1 AS i FROM c),
+ks AS (SELECT unnest([0, 1, 2, 3, 4, 5]) AS k),
+re AS (SELECT n.country, k, a.x AS xj, 5 * a.x + ((n - 1) * k % 5) * (coalesce(b.x, a.x) - a.x) AS e5
+       FROM n CROSS JOIN ks JOIN rr a ON a.country = n.country AND a.i = (n - 1) * k // 5
+       LEFT JOIN rr b ON b.country = n.country AND b.i = (n - 1) * k // 5 + 1),
+me AS (SELECT n.country, k, a.x AS xj, 5 * a.x + ((n - 1) * k % 5) * (coalesce(b.x, a.x) - a.x) AS e5
+       FROM n CROSS JOIN ks JOIN mm a ON a.country = n.country AND a.i = (n - 1) * k // 5
+       LEFT JOIN mm b ON b.country = n.country AND b.i = (n - 1) * k // 5 + 1),
+fb AS (SELECT n.country, n.n, n.n = 1
+              OR (SELECT count(DISTINCT e5) FROM re WHERE re.country = n.country) < 6
+              OR (SELECT count(DISTINCT e5) FROM me WHERE me.country = n.country) < 6 AS fallback
+       FROM n),
+scored AS (
+  SELECT c.country, c.customer_id, c.recency, c.frequency, c.monetary,
+         CAST(CASE WHEN fb.fallback THEN 3 ELSE 6 - (1 + (SELECT count(*) FROM re WHERE re.country = c.country
+              AND re.k BETWEEN 1 AND 4 AND c.recency > re.xj)) END AS INTEGER) AS r_score,
+         CAST(CASE WHEN fb.fallback THEN 3 ELSE greatest(1, (5 * fr.i + fb.n - 2) // (fb.n - 1)) END AS INTEGER) AS f_score,
+         CAST(CASE WHEN fb.fallback THEN 3 ELSE 1 + (SELECT count(*) FROM me WHERE me.country = c.country
+              AND me.k BETWEEN 1 AND 4 AND c.monetary > me.xj) END AS INTEGER) AS m_score
+  FROM c JOIN fr ON c.country = fr.country AND c.customer_id = fr.customer_id JOIN fb ON fb.country = c.country)
+SELECT *, {_SEGMENT_CASE} AS segment FROM scored
+"""
