@@ -4,6 +4,7 @@ from tillroll.functions.columns import (
     amount,
     day_end_exclusive,
     day_start,
+    is_invalid,
     is_valid,
     month_start,
     pct,

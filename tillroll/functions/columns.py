@@ -17,13 +17,17 @@ from tillroll.schema import AMOUNT_TYPE
 def is_valid() -> Column:
     """A line is valid when it has a customer, a positive quantity and a positive price.
 
-    Null quantity or price fails the test (a null comparison is not true).
+    The predicate is null (not true) when quantity or price is null, so
+    ``filter``, ``when`` and ``count_if`` treat such lines as invalid. It is kept
+    free of wrappers so that all three comparisons push down to the Parquet
+    scan. Negate it only with :func:`is_invalid`.
     """
-    return (
-        F.col("customer_id").isNotNull()
-        & F.coalesce(F.col("quantity") > 0, F.lit(False))
-        & F.coalesce(F.col("unit_price") > 0, F.lit(False))
-    )
+    return F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+
+
+def is_invalid() -> Column:
+    """The exact complement of :func:`is_valid` (true for null quantity or price)."""
+    return ~F.coalesce(is_valid(), F.lit(False))
 
 
 def amount() -> Column:

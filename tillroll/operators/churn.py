@@ -14,7 +14,9 @@ The model is MLlib's logistic regression with weights n / (2 n_class),
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 
@@ -85,27 +87,33 @@ def split_hash(seed: int = 42) -> Column:
     return F.pmod(product + F.lit(seed), F.lit(HASH_MODULUS).cast("decimal(38,0)")).cast("bigint")
 
 
+def _test_count(n: int, test_size: float) -> int:
+    """ceil(test_size x n), exact for a decimal ``test_size``."""
+    return math.ceil(Fraction(str(test_size)) * n)
+
+
 def churn_split(features: DataFrame, test_size: float = 0.25, seed: int = 42) -> DataFrame:
     """Features plus ``is_test``: per class, the ceil(test_size x n_class) smallest (hash, id)."""
     hashed = features.withColumn("_h", split_hash(seed))
-    sizes = hashed.groupBy("churned").agg(F.count(F.lit(1)).alias("_n"))
-    cut = sizes.select(
-        "churned", "_n", F.lit("cut").alias("tag"), F.ceil(F.col("_n") * F.lit(test_size)).cast("bigint").alias("rank")
-    )
-    boundary = values_at_ranks(
+    found = values_at_ranks(
         hashed,
         ["_h", "customer_id"],
         composite_surrogate(F.col("_h"), F.col("customer_id")),
-        cut.select("churned", "tag", "rank"),
+        lambda n: {"cut": _test_count(n, test_size)},
         {"cut": test_size},
         ["churned"],
-    ).select("churned", F.struct(F.col("_h"), F.col("customer_id")).alias("_key"))
-    # Two classes, so two rows of boundaries.
-    params = cut.join(boundary, "churned", "left")
-    joined = hashed.join(F.broadcast(params), "churned")
-    is_test = F.when(F.col("rank") >= F.col("_n"), True).otherwise(
-        F.coalesce(F.struct(F.col("_h"), F.col("customer_id")) < F.col("_key"), F.lit(False))
     )
+    rows = []
+    for g, n in found.sizes.items():
+        key = found.get(g, "cut")
+        rows.append((g[0], n, _test_count(n, test_size), *(key if key is not None else (None, None))))
+    # One row per class.
+    params = features.sparkSession.createDataFrame(
+        rows, "churned INT, _n BIGINT, _cut BIGINT, _kh BIGINT, _kid BIGINT"
+    )
+    joined = hashed.join(F.broadcast(params), "churned")
+    before_cut = F.struct(F.col("_h"), F.col("customer_id")) < F.struct(F.col("_kh"), F.col("_kid"))
+    is_test = F.when(F.col("_cut") >= F.col("_n"), True).otherwise(F.coalesce(before_cut, F.lit(False)))
     return joined.select(
         "customer_id", "recency", "frequency", "monetary", "tenure", "churned", is_test.alias("is_test")
     )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.ranking import DEFAULT_ACCURACY, values_at_ranks
 from tillroll.operators.prepare import SALES_SQL
@@ -44,14 +45,20 @@ def delta_pct(current: Column, previous: Column) -> Column:
 def midpoints(
     sales: DataFrame, groups: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
-    """Per group, the time of the line at position floor(n/2) (groups..., midpoint)."""
+    """Per group, the time of the line at position floor(n/2) (groups..., midpoint).
+
+    The result holds one row per group, computed with two passes over the lines.
+    """
     groups = list(groups)
-    sizes = sales.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(*groups, F.lit("mid").alias("tag"), F.floor(F.col("_n") / 2).alias("rank"))
     found = values_at_ranks(
-        sales, ["invoice_date"], epoch_micros(), targets, {"mid": 0.5}, groups, accuracy
+        sales, ["invoice_date"], epoch_micros(), lambda n: {"mid": n // 2}, {"mid": 0.5}, groups, accuracy
+    )
+    rows = [(*g, found.get(g, "mid")[0]) for g in found.sizes if found.get(g, "mid") is not None]
+    schema = T.StructType(
+        [T.StructField(c, sales.schema[c].dataType) for c in groups]
+        + [T.StructField("midpoint", T.TimestampNTZType())]
     )
-    return found.select(*groups, F.col("invoice_date").alias("midpoint"))
+    return sales.sparkSession.createDataFrame(rows, schema)
 
 
 def _halves(sales: DataFrame, mids: DataFrame, groups: list[str]) -> DataFrame:

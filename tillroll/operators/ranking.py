@@ -1,27 +1,34 @@
 """Exact order statistics without a global sort.
 
-A median, quintile edges or a rank threshold need the value at a given
-0-based rank. ``row_number()`` over an unpartitioned window or the exact
-``percentile`` aggregate would funnel every row through one task, so instead:
-
-1. ``percentile_approx`` (one distributed pass with mergeable sketches) gives,
-   per group, a narrow bracket [lo, hi] around each target rank;
-2. one conditional count per bracket checks that the target really lies in
-   it (count(< lo) <= rank < count(<= hi)); a bracket that fails is widened to
-   the whole group, so the result is exact whatever the sketch returned;
-3. only the rows inside a bracket (about 2 x width x n of them) are grouped by
-   value and ranked with a window partitioned by (group, target).
-
-The ordering key may be several columns; ``surrogate`` is a double that never
-decreases along that order and only steers the brackets.
+A median, quintile edges, rank thresholds or a stratified split need the
+value at a given 0-based rank. ``row_number()`` over an unpartitioned window
+or the exact ``percentile`` aggregate would funnel every row through one task,
+so instead, per group:
+
+1. one pass computes the group size and ``percentile_approx`` (mergeable
+   Greenwald-Khanna sketches) at a narrow band around each target's nominal
+   fraction: a bracket [lo, hi] that should hold the target rank;
+2. a second pass keeps, per target, the rows below the bracket (reduced to one
+   count by partial aggregation) and the rows inside it grouped by value;
+   a window partitioned by (group, target) over those few rows finds the
+   value whose running count covers the rank;
+3. a target whose bracket missed (the rank lies outside the counted range) is
+   run again over its whole group, so the answer is always exact.
+
+Only the per-group sizes, the brackets and the found values, a few rows per
+group, reach the driver. The ordering key may be several columns; the
+``surrogate`` is a double that never decreases along that order and only
+places the brackets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 DEFAULT_ACCURACY = 10000
@@ -39,98 +46,126 @@ def composite_surrogate(major: Column, minor: Column) -> Column:
     return exact.cast("double")
 
 
+@dataclass
+class RankValues:
+    """Per group: its size and, per target tag, the rank and the order values found there."""
+
+    sizes: dict[tuple, int] = field(default_factory=dict)
+    values: dict[tuple, dict[str, tuple[int, tuple]]] = field(default_factory=dict)
+
+    def get(self, group: tuple, tag: str):
+        """The order values at ``tag``'s rank in ``group`` (None when the rank is out of range)."""
+        found = self.values.get(group, {}).get(tag)
+        return None if found is None else found[1]
+
+
 def values_at_ranks(
     rows: DataFrame,
     order: Sequence[str],
     surrogate: Column,
-    targets: DataFrame,
+    ranks: Callable[[int], Mapping[str, int]],
     fractions: Mapping[str, float],
     groups: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """The exact ``order`` values at target ranks, per group.
+) -> RankValues:
+    """Exact ``order`` values at the ranks ``ranks(n)`` of every group of size n.
 
-    ``targets`` has the ``groups`` columns, ``tag`` (a key of ``fractions``)
-    and ``rank`` (0-based, ascending ``order``). ``fractions[tag]`` is roughly
-    rank / (n - 1); it only places the bracket. Targets whose rank is outside
-    0..n-1 give no row. Returns groups, tag, rank and the ``order`` columns.
+    ``fractions[tag]`` is the target's nominal rank / (n - 1); it only places
+    the bracket. Ranks outside 0..n-1 are skipped. Rows whose surrogate is null
+    take no part.
     """
-    tags = list(fractions)
-    groups = list(groups)
-    gcols = groups or ["_g"]
-    keyed = rows.select(
-        *(groups or [F.lit(0).alias("_g")]), *order, surrogate.cast("double").alias("_s")
-    ).filter(F.col("_s").isNotNull())
-    if not groups:
-        targets = targets.withColumn("_g", F.lit(0))
+    spark = rows.sparkSession
+    groups, order, tags = list(groups), list(order), list(fractions)
+    keyed = rows.select(*groups, *order, surrogate.cast("double").alias("_s")).filter(F.col("_s").isNotNull())
 
     width = 4.0 / accuracy
     pcts: list[float] = []
     for tag in tags:
         f = min(max(float(fractions[tag]), 0.0), 1.0)
         pcts += [max(0.0, f - width), min(1.0, f + width)]
-
-    approx = keyed.groupBy(*gcols).agg(
-        F.percentile_approx("_s", pcts, accuracy).alias("_q"), F.count(F.lit(1)).alias("_n")
-    )
-    bounds = approx.select(
-        *gcols,
-        "_n",
-        *[
-            e
-            for i, tag in enumerate(tags)
-            for e in (
-                (F.lit(None).cast("double") if pcts[2 * i] <= 0.0 else F.col("_q")[2 * i]).alias(f"_lo{i}"),
-                (F.lit(None).cast("double") if pcts[2 * i + 1] >= 1.0 else F.col("_q")[2 * i + 1]).alias(f"_hi{i}"),
-            )
-        ],
+    approx = keyed.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_s", pcts, accuracy).alias("_q")
     )
 
-    def below(i: int) -> Column:
-        return F.col(f"_lo{i}").isNotNull() & (F.col("_s") < F.col(f"_lo{i}"))
-
-    def upto(i: int) -> Column:
-        return F.col(f"_hi{i}").isNull() | (F.col("_s") <= F.col(f"_hi{i}"))
-
-    # One row per group: small, joined back to the rows by group key.
-    counted = (
-        keyed.join(F.broadcast(bounds), gcols)
-        .groupBy(*gcols)
-        .agg(
-            *[F.count_if(below(i)).alias(f"_b{i}") for i in range(len(tags))],
-            *[F.count_if(upto(i)).alias(f"_u{i}") for i in range(len(tags))],
-        )
-        .join(bounds, gcols)
-    )
-    stack = ", ".join(f"'{t}', _lo{i}, _hi{i}, _b{i}, _u{i}" for i, t in enumerate(tags))
-    long = counted.selectExpr(
-        *gcols, "_n", f"stack({len(tags)}, {stack}) AS (tag, _lo, _hi, _below, _upto)"
-    )
-    checked = (
-        long.join(targets.select(*gcols, "tag", F.col("rank").cast("bigint")), gcols + ["tag"])
-        .filter((F.col("rank") >= 0) & (F.col("rank") < F.col("_n")))
-        .withColumn("_ok", (F.col("_below") <= F.col("rank")) & (F.col("rank") < F.col("_upto")))
-        .select(
-            *gcols,
-            "tag",
-            "rank",
-            F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
-            F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
-            F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-        )
+    result = RankValues()
+    targets = []
+    for row in approx.collect():
+        g = tuple(row[c] for c in groups)
+        n = int(row["_n"])
+        result.sizes[g] = n
+        if n == 0:
+            continue
+        wanted = ranks(n)
+        for i, tag in enumerate(tags):
+            if tag not in wanted or not 0 <= wanted[tag] < n:
+                continue
+            lo = None if pcts[2 * i] <= 0.0 else row["_q"][2 * i]
+            hi = None if pcts[2 * i + 1] >= 1.0 else row["_q"][2 * i + 1]
+            targets.append((*g, tag, int(wanted[tag]), lo, hi))
+
+    group_fields = [rows.schema[c] for c in groups]
+    bound_schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in group_fields]
+        + [
+            T.StructField("tag", T.StringType()),
+            T.StructField("rank", T.LongType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+        ]
     )
+
+    for _ in range(2):
+        if not targets:
+            break
+        bounds = spark.createDataFrame(targets, bound_schema)
+        found, checks = _search(keyed, bounds, groups, order)
+        failed = []
+        by_key = {(tuple(r[c] for c in groups), r["tag"]): r for r in checks}
+        hits = {(tuple(r[c] for c in groups), r["tag"]): r for r in found}
+        for t in targets:
+            g, tag, rank = tuple(t[: len(groups)]), t[len(groups)], t[len(groups) + 1]
+            check = by_key.get((g, tag))
+            below = check["_below"] if check else 0
+            inside = check["_inside"] if check else 0
+            if below <= rank < below + inside and (g, tag) in hits:
+                result.values.setdefault(g, {})[tag] = (rank, tuple(hits[(g, tag)][c] for c in order))
+            else:
+                failed.append((*g, tag, rank, None, None))
+        targets = failed
+    if targets:
+        raise RuntimeError("order statistics did not converge")
+    return result
+
+
+def _search(keyed: DataFrame, bounds: DataFrame, groups, order):
+    """One pass: count rows below each bracket and rank the rows inside it."""
+    # ``bounds`` has one row per (group, target): a handful per group.
+    joined = keyed.join(F.broadcast(bounds), groups) if groups else keyed.crossJoin(F.broadcast(bounds))
+    below = F.col("_lo").isNotNull() & (F.col("_s") < F.col("_lo"))
     inside = (F.col("_lo").isNull() | (F.col("_s") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("_s") <= F.col("_hi"))
     )
-    # Bounded: groups x targets rows.
-    candidates = keyed.join(F.broadcast(checked), gcols).filter(inside)
-    per_value = candidates.groupBy(*gcols, "tag", "rank", "_below", *order).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy(*gcols, "tag").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    pos = F.when(below, F.lit(0)).when(inside, F.lit(1))
+    tagged = joined.select(
+        *groups,
+        "tag",
+        "rank",
+        pos.alias("_pos"),
+        *[F.when(inside & ~below, F.col(c)).alias(c) for c in order],
+    ).filter(F.col("_pos").isNotNull())
+    counted = tagged.groupBy(*groups, "tag", "rank", "_pos", *order).agg(F.count(F.lit(1)).alias("_c"))
+    part = Window.partitionBy(*groups, "tag")
+    running = part.orderBy("_pos", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scored = (
+        counted.withColumn("_below", F.sum(F.when(F.col("_pos") == 0, F.col("_c")).otherwise(0)).over(part))
+        .withColumn("_inside", F.sum(F.when(F.col("_pos") == 1, F.col("_c")).otherwise(0)).over(part))
+        .withColumn("_cum", F.sum(F.when(F.col("_pos") == 1, F.col("_c")).otherwise(0)).over(running))
     )
-    ranked = per_value.withColumn("_cum", F.sum("_c").over(w))
     offset = F.col("rank") - F.col("_below")
-    hit = ranked.filter((F.col("_cum") - F.col("_c") <= offset) & (offset < F.col("_cum")))
-    return hit.select(*groups, "tag", "rank", *order)
+    hit = (F.col("_pos") == 1) & (F.col("_cum") - F.col("_c") <= offset) & (offset < F.col("_cum"))
+    first = F.row_number().over(part.orderBy("_pos", *order)) == 1
+    # At most two rows per (group, target) reach the driver: the hit and the first row.
+    picked = scored.select("*", hit.alias("_hit"), first.alias("_first")).filter(F.col("_hit") | F.col("_first"))
+    rows = picked.select(*groups, "tag", "_below", "_inside", "_hit", *order).collect()
+    found = [r for r in rows if r["_hit"]]
+    return found, rows

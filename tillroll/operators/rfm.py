@@ -22,12 +22,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.ranking import composite_surrogate, values_at_ranks
 from tillroll.functions import ratio
 from tillroll.operators.customers import RFM_METRICS_SQL
 from tillroll.operators.prepare import VALID_LINES_SQL
 from tillroll.schema import SUM_TYPE
+from tillroll.workspace import cut_lineage
 
 SEGMENTS = ("Champions", "Loyal", "New", "At Risk", "Lost", "Others")
 
@@ -37,99 +39,93 @@ def rfm_metrics(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return customers.select(*groups, "customer_id", "recency", "frequency", "monetary")
 
 
-def _edge_tags() -> dict[str, tuple[int, int]]:
-    """Tag -> (k, offset): the order statistics x[j(k) + offset] the edges need."""
-    tags = {"k0": (0, 0), "k5": (5, 0)}
+def _edge_ranks(n: int) -> dict[str, int]:
+    """The order statistics the edges need: x[0], x[j(k)] and x[j(k) + 1], x[n-1]."""
+    ranks = {"k0": 0, "k5": n - 1}
     for k in range(1, 5):
-        tags[f"k{k}a"] = (k, 0)
-        tags[f"k{k}b"] = (k, 1)
-    return tags
-
-
-def _edge_targets(sizes: DataFrame, groups: list[str]) -> DataFrame:
-    parts = []
-    for tag, (k, off) in _edge_tags().items():
-        if k == 5:
-            rank = F.col("_n") - 1
-        else:
-            rank = F.floor((F.col("_n") - 1) * k / 5) + off
-        parts.append(F.struct(F.lit(tag).alias("tag"), rank.cast("bigint").alias("rank")))
-    return sizes.select(*groups, F.explode(F.array(*parts)).alias("_t")).select(*groups, "_t.*")
-
-
-def _edges(cust: DataFrame, sizes: DataFrame, metric: str, groups: list[str]) -> DataFrame:
-    """Per group: x[j(k)] for k = 1..4 (``<metric>_x<k>``) and whether two edges are equal."""
-    tags = _edge_tags()
-    found = values_at_ranks(
-        cust,
-        [metric],
-        F.col(metric).cast("double"),
-        _edge_targets(sizes, groups),
-        {tag: k / 5 for tag, (k, _) in tags.items()},
-        groups,
-    )
-    wide = found.groupBy(*groups).pivot("tag", list(tags)).agg(F.first(metric))
-    wide = sizes.join(wide, groups, "left") if groups else sizes.crossJoin(wide)
-
-    def five_edge(k: int) -> Column:
-        if k in (0, 5):
-            return F.col(f"k{k}") * 5
-        m = F.pmod((F.col("_n") - 1) * k, F.lit(5))
-        lo, hi = F.col(f"k{k}a"), F.coalesce(F.col(f"k{k}b"), F.col(f"k{k}a"))
-        return lo * 5 + m * (hi - lo)
-
-    dup = F.lit(False)
-    for k in range(5):
-        dup = dup | F.coalesce(five_edge(k) == five_edge(k + 1), F.lit(False))
-    return wide.select(
-        *groups,
-        *[F.col(f"k{k}a").alias(f"{metric}_x{k}") for k in range(1, 5)],
-        dup.alias(f"{metric}_dup"),
-    )
+        j = (n - 1) * k // 5
+        ranks[f"k{k}a"] = j
+        ranks[f"k{k}b"] = j + 1
+    return ranks
 
 
-def _frequency_thresholds(cust: DataFrame, sizes: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group: the (frequency, customer_id) keys at ranks t_s, s = 2..5.
+EDGE_FRACTIONS = {"k0": 0.0, "k5": 1.0, **{f"k{k}{s}": k / 5 for k in range(1, 5) for s in "ab"}}
 
-    f_score >= s exactly when the customer's rank i >= t_s = ceil((s(n-1) - n + 2)/5).
-    """
-    parts = []
-    for s in range(2, 6):
-        t = F.ceil((F.lit(s) * (F.col("_n") - 1) - F.col("_n") + 2) / 5)
-        parts.append(F.struct(F.lit(f"s{s}").alias("tag"), t.cast("bigint").alias("rank")))
-    targets = sizes.select(*groups, F.explode(F.array(*parts)).alias("_t")).select(*groups, "_t.*")
-    found = values_at_ranks(
+
+def _five_edges(n: int, x) -> list:
+    """Five times each edge k = 0..5, exactly (ints or Decimals)."""
+    edges = [5 * x("k0")]
+    for k in range(1, 5):
+        m = (n - 1) * k % 5
+        lo = x(f"k{k}a")
+        hi = x(f"k{k}b") if m else lo
+        edges.append(5 * lo + m * (hi - lo))
+    edges.append(5 * x("k5"))
+    return edges
+
+
+def _f_thresholds(n: int) -> dict[str, int]:
+    """f_score >= s exactly when the rank i >= t_s = ceil((s(n-1) - n + 2) / 5)."""
+    return {f"s{s}": -(-(s * (n - 1) - n + 2) // 5) for s in range(2, 6)}
+
+
+def _score_parameters(cust: DataFrame, groups: list[str]) -> DataFrame:
+    """One row per group: the quintile cut values, the f-score keys and the fallback flag."""
+    rec = values_at_ranks(cust, ["recency"], F.col("recency").cast("double"), _edge_ranks, EDGE_FRACTIONS, groups)
+    mon = values_at_ranks(cust, ["monetary"], F.col("monetary").cast("double"), _edge_ranks, EDGE_FRACTIONS, groups)
+    freq = values_at_ranks(
         cust,
         ["frequency", "customer_id"],
         composite_surrogate(F.col("frequency"), F.col("customer_id")),
-        targets,
+        lambda n: {tag: t for tag, t in _f_thresholds(n).items() if 0 <= t < n},
         {f"s{s}": (s - 1) / 5 for s in range(2, 6)},
         groups,
     )
-    tags = [f"s{s}" for s in range(2, 6)]
-    keys = (
-        found.select(*groups, "tag", F.struct("frequency", "customer_id").alias("_key"))
-        .groupBy(*groups)
-        .pivot("tag", tags)
-        .agg(F.first("_key"))
+    rows = []
+    for g, n in rec.sizes.items():
+        if n == 0:
+            continue
+        def r(tag, g=g):
+            return rec.get(g, tag)[0]
+
+        def m(tag, g=g):
+            return mon.get(g, tag)[0]
+
+        r_edges, m_edges = _five_edges(n, r), _five_edges(n, m)
+        fallback = n == 1 or len(set(r_edges)) < 6 or len(set(m_edges)) < 6
+        thresholds = _f_thresholds(n)
+        keys = []
+        for s in range(2, 6):
+            key = freq.get(g, f"s{s}")
+            keys += [thresholds[f"s{s}"], *(key if key is not None else (None, None))]
+        rows.append(
+            (*g, n, fallback, *[r(f"k{k}a") for k in range(1, 5)], *[m(f"k{k}a") for k in range(1, 5)], *keys)
+        )
+    schema = T.StructType(
+        [T.StructField(c, cust.schema[c].dataType) for c in groups]
+        + [T.StructField("_n", T.LongType()), T.StructField("_fallback", T.BooleanType())]
+        + [T.StructField(f"recency_x{k}", T.LongType()) for k in range(1, 5)]
+        + [T.StructField(f"monetary_x{k}", cust.schema["monetary"].dataType) for k in range(1, 5)]
+        + [
+            f
+            for s in range(2, 6)
+            for f in (
+                T.StructField(f"t{s}", T.LongType()),
+                T.StructField(f"f{s}", T.LongType()),
+                T.StructField(f"c{s}", T.LongType()),
+            )
+        ]
     )
-    ranks = targets.groupBy(*groups).pivot("tag", tags).agg(F.first("rank"))
-    ranks = ranks.select(*groups, *[F.col(f"s{s}").alias(f"t{s}") for s in range(2, 6)])
-    return ranks.join(keys, groups, "left") if groups else ranks.crossJoin(keys)
+    return cust.sparkSession.createDataFrame(rows, schema)
 
 
 def rfm_scores(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """rfm_metrics plus r_score, f_score and m_score (INT 1-5), with the all-threes fallback."""
     groups = list(groups)
-    cust = rfm_metrics(customers, groups)
-    sizes = cust.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    rec = _edges(cust, sizes, "recency", groups)
-    mon = _edges(cust, sizes, "monetary", groups)
-    freq = _frequency_thresholds(cust, sizes, groups)
-    if groups:
-        params = sizes.join(rec, groups).join(mon, groups).join(freq, groups)
-    else:
-        params = sizes.crossJoin(rec).crossJoin(mon).crossJoin(freq)
+    # Scoring reads the per-customer table several times (three rank searches of
+    # two passes each, then the scoring itself): materialise it once.
+    cust = cut_lineage(rfm_metrics(customers, groups))
+    params = _score_parameters(cust, groups)
     # One row per group (per market at most): broadcast to every customer.
     scored = cust.join(F.broadcast(params), groups) if groups else cust.crossJoin(F.broadcast(params))
 
@@ -143,12 +139,12 @@ def rfm_scores(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     f_score = F.lit(1)
     for s in range(2, 6):
         reached = (F.col(f"t{s}") <= 0) | (
-            (F.col(f"t{s}") < F.col("_n")) & F.coalesce(key >= F.col(f"s{s}"), F.lit(False))
+            (F.col(f"t{s}") < F.col("_n")) & (key >= F.struct(F.col(f"f{s}"), F.col(f"c{s}")))
         )
         f_score = f_score + F.when(reached, 1).otherwise(0)
 
-    fallback = (F.col("_n") == 1) | F.col("recency_dup") | F.col("monetary_dup")
     three = F.lit(3)
+    fallback = F.col("_fallback")
     return scored.select(
         *groups,
         "customer_id",
