@@ -69,13 +69,23 @@ def cohort_retention(sales: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("retention_pct", pct(F.col("customers"), size))
 
 
-def cohort_matrix(retention: DataFrame, value: str = "retention_pct", max_periods: int | None = 6) -> DataFrame:
+def cohort_offsets(retention: DataFrame) -> list[int]:
+    """The month offsets on the grid, ascending (a handful of integers, bounded by the calendar)."""
+    return sorted(r[0] for r in retention.select("cohort_index").distinct().collect())
+
+
+def cohort_matrix(
+    retention: DataFrame,
+    value: str = "retention_pct",
+    max_periods: int | None = 6,
+    offsets: list[int] | None = None,
+) -> DataFrame:
     """Cohorts as rows and month offsets as columns, holding ``value`` (counts or percents).
 
     ``max_periods`` keeps the first offsets that occur; ``None`` keeps them all.
-    Offsets are read first (a handful of integers) to fix the columns.
+    Offsets are read first, unless given, to fix the columns.
     """
-    offsets = sorted(r[0] for r in retention.select("cohort_index").distinct().collect())
+    offsets = cohort_offsets(retention) if offsets is None else list(offsets)
     if max_periods is not None:
         offsets = offsets[:max_periods]
     wide = retention.groupBy("cohort_month").pivot("cohort_index", offsets).agg(F.first(value))

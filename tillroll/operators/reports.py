@@ -78,12 +78,13 @@ def market_report(sales: DataFrame, label: str) -> dict[str, DataFrame]:
     """Label, revenue by market, product pairs at their defaults and the full retention matrix."""
     spark = sales.sparkSession
     retention = cohort.cohort_retention(sales)
+    offsets = cohort.cohort_offsets(retention)
     return {
         "filter": spark.createDataFrame([(label,)], "label STRING"),
         "country_revenue": geo.country_revenue(sales),
         "product_pairs": basket.product_pairs(sales),
-        "cohort_retention": cohort.cohort_matrix(retention, "retention_pct", None),
-        "cohort_customers": cohort.cohort_matrix(retention, "customers", None),
+        "cohort_retention": cohort.cohort_matrix(retention, "retention_pct", None, offsets),
+        "cohort_customers": cohort.cohort_matrix(retention, "customers", None, offsets),
     }
 
 

@@ -44,11 +44,16 @@ CLEAN_COLUMNS = tuple(f.name for f in CLEAN_SCHEMA.fields)
 
 
 def write_clean_lines(raw: DataFrame, path: str, country: str | None = None) -> DataFrame:
-    """Write the clean table partitioned by sale month and return it as read back."""
+    """Write the clean table partitioned by sale month and return it as read back.
+
+    Lines are first range-partitioned on their sale time, so each task writes
+    one contiguous stretch of time: a month folder holds a few large files
+    (not one per input task), and row-group statistics inside them prune date
+    ranges finer than a month.
+    """
     valid = prepare.clean_sales(raw, country)
-    valid.withColumn("invoice_month", month_start("invoice_date")).write.mode("errorifexists").partitionBy(
-        "invoice_month"
-    ).parquet(path)
+    ranged = valid.repartitionByRange("invoice_date").withColumn("invoice_month", month_start("invoice_date"))
+    ranged.write.mode("errorifexists").partitionBy("invoice_month").parquet(path)
     return read_clean_lines(raw.sparkSession, path)
 
 
@@ -57,7 +62,7 @@ def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 8) -> list[tuple[str, str]]:
+def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 16) -> list[tuple[str, str]]:
     def one(item):
         name, df = item
         path = f"{out_dir}/{name}"
@@ -159,12 +164,13 @@ def request_status(clean: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def report_batch(
-    clean: DataFrame, requests: DataFrame, out_dir: str, workers: int = 8
+    clean: DataFrame, requests: DataFrame, out_dir: str, workers: int = 16
 ) -> DataFrame:
     """Serve a queue of report requests; returns one status row per request.
 
     Only written requests produce tables. Requests repeating an earlier one
     (same report name) share its tables instead of writing them twice.
+    Reports are independent small jobs, so ``workers`` of them run at once.
     """
     statuses = request_status(clean, requests).cache()
     todo = {}
@@ -182,7 +188,7 @@ def report_batch(
     return statuses.select("request_id", "kind", "label", "report_name", "status", "line_count")
 
 
-def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 8) -> DataFrame:
+def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
     """Clean the lines, compute every dashboard analysis for the full range and write all tables.
 
     Returns a manifest: one row per written table with its path and row count.

@@ -52,8 +52,11 @@ class FeedIngest:
         use_rocksdb_state(feed_stream.sparkSession)
         trigger = trigger or {"processingTime": "1 minute"}
         typed = typed_lines(feed_stream.dropDuplicates(list(KEY)))
+        # One file per sale month and batch: a batch is bounded by the trigger's
+        # file cap, and late lines fall into few older months.
         landed = (
             accepted_lines(typed)
+            .repartition("invoice_month")
             .writeStream.format("parquet")
             .partitionBy("invoice_month")
             .option("checkpointLocation", f"{self.checkpoint_dir}/landed")
