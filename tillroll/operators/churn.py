@@ -133,6 +133,7 @@ def fit_logistic_newton(
     l2: float = 1.0,
     max_iter: int = 100,
     tol: float = 1e-10,
+    warm_start_rows: int = 20000,
 ) -> tuple[np.ndarray, float]:
     """Minimise l2/2 |w|^2 + sum_i s_i [log(1 + e^z_i) - y_i z_i], z = b + w.x, b unpenalised.
 
@@ -140,6 +141,10 @@ def fit_logistic_newton(
     the weighted gradient and Hessian (a few dozen sums) over the rows, and a
     (k+1) x (k+1) solve on the driver. Features are centred and scaled inside
     the solve for conditioning only; the optimum is that of the raw features.
+
+    The iterations start from the solution on a seeded sample of at most
+    ``warm_start_rows`` rows, solved on the driver, so the distributed steps
+    only refine it; convergence is still judged on all rows.
     """
     k = len(features)
     stats = rows.agg(*[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
@@ -184,7 +189,7 @@ def fit_logistic_newton(
                 hess[i, j] = hess[j, i] = out[f"h{i}_{j}"] or 0.0
         return objective, g, hess + np.diag(penalty)
 
-    theta = np.zeros(k + 1)
+    theta = _warm_start(prepared, k, penalty, warm_start_rows)
     objective, g, hess = evaluate(theta, True)
     for _ in range(max_iter):
         step = np.linalg.solve(hess, g)
@@ -204,6 +209,44 @@ def fit_logistic_newton(
     return w, b
 
 
+def _newton_local(z: np.ndarray, y: np.ndarray, s: np.ndarray, penalty: np.ndarray, iters: int = 100) -> np.ndarray:
+    """The same penalised objective solved in memory for a bounded sample."""
+    theta = np.zeros(z.shape[1])
+
+    def objective(t):
+        m = z @ t
+        return float(np.sum(s * (np.logaddexp(0.0, m) - y * m)) + 0.5 * np.sum(penalty * t**2))
+
+    current = objective(theta)
+    for _ in range(iters):
+        p = 1.0 / (1.0 + np.exp(-(z @ theta)))
+        g = z.T @ (s * (p - y)) + penalty * theta
+        h = (z * (s * p * (1 - p))[:, None]).T @ z + np.diag(penalty)
+        step = np.linalg.solve(h, g)
+        t = 1.0
+        while objective(theta - t * step) > current and t > 1e-8:
+            t /= 2.0
+        theta = theta - t * step
+        previous, current = current, objective(theta)
+        if abs(previous - current) <= 1e-12 * max(1.0, abs(current)):
+            break
+    return theta
+
+
+def _warm_start(prepared: DataFrame, k: int, penalty: np.ndarray, cap: int) -> np.ndarray:
+    """Coefficients fitted on a seeded sample of at most ``cap`` rows (zeros for no rows)."""
+    n = prepared.count()
+    if n == 0 or cap <= 0:
+        return np.zeros(k + 1)
+    fraction = min(1.0, cap / n)
+    sample = prepared.sample(fraction=fraction, seed=17).limit(cap).toPandas() if fraction < 1.0 else prepared.toPandas()
+    if sample.empty:
+        return np.zeros(k + 1)
+    z = sample[[f"_x{i}" for i in range(k + 1)]].to_numpy(dtype=float)
+    # The penalty is scaled to the sample's share of the rows, as the full objective would weigh it.
+    return _newton_local(z, sample["_y"].to_numpy(dtype=float), sample["_s"].to_numpy(dtype=float), penalty * len(sample) / n)
+
+
 def churn_fit(
     split: DataFrame,
     features: Sequence[str] = FEATURES,
