@@ -21,14 +21,6 @@ ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$
 US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 
 
-def field(name: str) -> Column:
-    return F.col(name)
-
-
-def trimmed(col: Column) -> Column:
-    return F.trim(col)
-
-
 def missing(col: Column) -> Column:
     """True when a numeric or date field is null, empty, 'nan' or 'n/a'."""
     return col.isNull() | F.lower(F.trim(col)).isin(*MISSING_WORDS)

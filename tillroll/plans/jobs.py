@@ -62,12 +62,15 @@ def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 16) -> list[tuple[str, str]]:
+def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 16) -> list[tuple[str, str, int]]:
+    """Write each table under ``out_dir/<name>``; returns (name, path, rows read back)."""
+    spark = next(iter(tables.values())).sparkSession
+
     def one(item):
         name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return name, path
+        return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(one, tables.items()))
@@ -247,6 +250,5 @@ def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
             at_risk_customers=run.at_risk,
         )
     written = _write_all(tables, out_dir, workers)
-    written.append(("clean_lines", f"{out_dir}/clean_lines"))
-    counts = [(name, path, spark.read.parquet(path).count()) for name, path in sorted(written)]
-    return spark.createDataFrame(counts, "table STRING, path STRING, rows BIGINT")
+    written.append(("clean_lines", f"{out_dir}/clean_lines", valid.count()))
+    return spark.createDataFrame(sorted(written), "table STRING, path STRING, rows BIGINT")
