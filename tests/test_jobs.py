@@ -82,3 +82,35 @@ def test_load_with_fallback_uses_files_when_database_fails(spark, sf0001, tmp_pa
     assert label == "database"
     with pytest.raises(Exception):
         load_with_fallback(lambda: read_lines(spark, missing), lambda: read_lines(spark, missing))
+
+
+def test_customer_profile_agrees_with_segments_and_churn(spark, sf001):
+    profile = catalog.customer_profile(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    segments = catalog.rfm_segments(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    features = catalog.churn_features(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    assert list(profile.index) == list(segments.index) == list(features.index)
+    for col in ("recency", "frequency", "monetary", "r_score", "f_score", "m_score", "segment"):
+        assert (profile[col] == segments[col]).all(), col
+    for col in ("first_purchase", "last_purchase", "tenure", "churned"):
+        assert (profile[col] == features[col]).all(), col
+
+
+def test_churn_scoring_job_is_features_with_scores(spark, sf001):
+    table = catalog.churn_scoring_job(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    scores = catalog.churn_scores(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    features = catalog.churn_features(spark, sf001).toPandas().set_index("customer_id").sort_index()
+    assert list(table.index) == list(scores.index) == list(features.index)
+    assert (table.is_test == scores.is_test).all() and (table.predicted == scores.predicted).all()
+    assert (table.churn_risk - scores.churn_risk).abs().max() < 1e-9
+    assert (table.recency == features.recency).all()
+
+
+def test_cohort_matrix_is_the_retention_grid_pivoted(spark, sf001):
+    long = {(r["cohort_month"], r["cohort_index"]): r["retention_pct"] for r in catalog.cohort_retention(spark, sf001).collect()}
+    wide = catalog.cohort_matrix(spark, sf001).collect()
+    offsets = sorted({i for _, i in long})[:6]
+    assert [c for c in wide[0].asDict() if c != "cohort_month"] == [f"offset_{o}" for o in offsets]
+    assert sorted(r["cohort_month"] for r in wide) == sorted({m for m, _ in long})
+    for r in wide:
+        for o in offsets:
+            assert r[f"offset_{o}"] == long[(r["cohort_month"], o)]
