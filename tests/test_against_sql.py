@@ -25,6 +25,7 @@ CASES = {
     "kpis_by_country": (catalog.kpis_by_country, kpi.KPIS_BY_COUNTRY_SQL),
     "monthly_revenue": (catalog.monthly_revenue, kpi.MONTHLY_REVENUE_SQL),
     "monthly_kpis_by_country": (catalog.monthly_kpis_by_country, kpi.MONTHLY_KPIS_BY_COUNTRY_SQL),
+    "returns_by_country": (catalog.returns_by_country, kpi.RETURNS_BY_COUNTRY_SQL),
     "top_products_by_quantity": (catalog.top_products_by_quantity, kpi.TOP_PRODUCTS_BY_QUANTITY_SQL),
     "top_products_by_revenue": (catalog.top_products_by_revenue, kpi.TOP_PRODUCTS_BY_REVENUE_SQL),
     "best_seller": (catalog.best_seller, kpi.BEST_SELLER_SQL),

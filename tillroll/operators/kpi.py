@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import pct, ratio, year_month
+from tillroll.functions import is_valid, pct, ratio, year_month
 from tillroll.operators.prepare import SALES_SQL
 from tillroll.schema import SUM_TYPE
 
@@ -62,6 +62,28 @@ def monthly_kpis_by_country(sales: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_country(raw: DataFrame) -> DataFrame:
+    """Returned goods per market and month beside that market-month's sales.
+
+    Returns are dated lines with a negative quantity and a price (cancellations
+    and adjustments, with or without a customer). Per (country, year_month)
+    with a return or a sale: returned lines and units, returned value
+    (positive), sales value of the valid lines, and the return rate in percent
+    of sales (null without sales). One pass with map-side partial aggregation.
+    """
+    dated = raw.filter(F.col("invoice_date").isNotNull() & F.col("country").isNotNull())
+    is_return = (F.col("quantity") < 0) & F.col("unit_price").isNotNull()
+    value = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
+    per = dated.groupBy("country", year_month("invoice_date").alias("year_month")).agg(
+        F.count_if(is_return).alias("returned_lines"),
+        F.coalesce(-F.sum(F.when(is_return, F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce(-F.sum(F.when(is_return, value)), F.lit(0)).cast(SUM_TYPE).alias("returned_value"),
+        F.coalesce(F.sum(F.when(is_valid(), value)), F.lit(0)).cast(SUM_TYPE).alias("sales_value"),
+    )
+    kept = per.filter((F.col("returned_lines") > 0) | (F.col("sales_value") > 0))
+    return kept.withColumn("return_rate_pct", pct(F.col("returned_value"), F.col("sales_value"), None))
+
+
 def _top_products(sales: DataFrame, measure, name: str, n: int) -> DataFrame:
     return (
         sales.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
@@ -154,3 +176,27 @@ SELECT coalesce(top.description, 'N/A') AS description, CAST(coalesce(top.q, 0)
        CASE WHEN tot.u = 0 THEN 0.0 ELSE 100.0 * coalesce(top.q, 0) / tot.u END AS quantity_pct
 FROM tot LEFT JOIN top ON true
 """
+
+RETURNS_BY_COUNTRY_SQL = """
+SELECT country, strftime(invoice_date, '%Y-%m') AS year_month,
+       count(*) FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL) AS returned_lines,
+       CAST(coalesce(-sum(quantity) FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL), 0) AS BIGINT) AS returned_units,
+       CAST(coalesce(-sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                      FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL), 0) AS DECIMAL(38,4)) AS returned_value,
+       CAST(coalesce(sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                      FILTER (WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0), 0) AS DECIMAL(38,4))
+         AS sales_value,
+       CASE WHEN coalesce(sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                          FILTER (WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0), 0) = 0 THEN NULL
+            ELSE 100.0 * CAST(coalesce(-sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                                        FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL), 0) AS DOUBLE)
+                 / CAST(sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                        FILTER (WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0) AS DOUBLE) END
+         AS return_rate_pct
+FROM invoice_lines
+WHERE invoice_date IS NOT NULL AND country IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL) > 0
+    OR coalesce(sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
+                FILTER (WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0), 0) > 0
+"""

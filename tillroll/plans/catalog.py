@@ -117,6 +117,10 @@ def monthly_kpis_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.monthly_kpis_by_country(_sales(spark, tables_dir))
 
 
+def returns_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpi.returns_by_country(raw_lines(spark, tables_dir))
+
+
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.top_products_by_quantity(_sales(spark, tables_dir))
 
