@@ -56,18 +56,22 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw invoice line, read with the declared eight-column schema."""
     return raw_lines(spark, tables_dir)
 
 
 def filter_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales in scope: valid, dated lines of all markets over the full range, with amounts."""
     return _sales(spark, tables_dir)
 
 
 def country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets a user can filter on: distinct countries among valid lines, sorted."""
     return prepare.country_list(_valid(spark, tables_dir))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sale day among valid lines (the default date filter)."""
     return prepare.date_bounds(_valid(spark, tables_dir))
 
 
@@ -75,26 +79,32 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six audit rows over the raw lines: totals, issues, repeated rows and valid rows."""
     return quality.quality_checks(raw_lines(spark, tables_dir))
 
 
 def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies beyond the first among raw lines equal in all eight columns."""
     return quality.duplicate_rows(raw_lines(spark, tables_dir))
 
 
 def issue_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three checks that cleaning filters on."""
     return quality.issue_distribution(raw_lines(spark, tables_dir))
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows, valid rows, percent removed and markets among valid rows."""
     return quality.cleaning_summary(raw_lines(spark, tables_dir))
 
 
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day, last day and day count of the raw and the valid lines."""
     return quality.date_coverage(raw_lines(spark, tables_dir))
 
 
 def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row data quality verdict with a warning when many customers are missing."""
     return quality.quality_verdict(raw_lines(spark, tables_dir))
 
 
@@ -102,42 +112,52 @@ def quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, customers, orders and average order value of all sales."""
     return kpi.kpis(_sales(spark, tables_dir))
 
 
 def kpis_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline KPIs for every market at once."""
     return kpi.kpis_by_country(_sales(spark, tables_dir))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per calendar month with sales."""
     return kpi.monthly_revenue(_sales(spark, tables_dir))
 
 
 def monthly_kpis_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, active customers and orders per market and month."""
     return kpi.monthly_kpis_by_country(_sales(spark, tables_dir))
 
 
 def returns_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines, units and value per market and month beside sales."""
     return kpi.returns_by_country(raw_lines(spark, tables_dir))
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten (code, name) products with the most units."""
     return kpi.top_products_by_quantity(_sales(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five (code, name) products with the most revenue."""
     return kpi.top_products_by_revenue(_sales(spark, tables_dir))
 
 
 def best_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product name with the most units and its share of all units."""
     return kpi.best_seller(_sales(spark, tables_dir))
 
 
 def period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later half of the sales lines against the earlier half, split at the median line's time."""
     return periods.period_comparison(_sales(spark, tables_dir))
 
 
 def period_comparison_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The half-over-half comparison inside every market."""
     return periods.period_comparison_by_country(_sales(spark, tables_dir))
 
 
@@ -145,22 +165,27 @@ def period_comparison_by_country(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets ranked by revenue with customers, orders and revenue share."""
     return geo.country_stats(_sales(spark, tables_dir))
 
 
 def home_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home market's share of revenue."""
     return geo.home_market_share(_sales(spark, tables_dir))
 
 
 def overseas_top_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest markets other than the home market."""
     return geo.overseas_top_markets(_sales(spark, tables_dir))
 
 
 def top_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market with the most revenue of all time and its percent of revenue."""
     return geo.top_market(_valid(spark, tables_dir))
 
 
 def country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and customers per market for reports."""
     return geo.country_revenue(_sales(spark, tables_dir))
 
 
@@ -176,31 +201,38 @@ def _customers(spark: SparkSession, tables_dir: str, groups=()) -> DataFrame:
 
 
 def snapshot_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One day after the latest valid sale: the reference time for recency."""
     return customers.snapshot_date(_valid(spark, tables_dir))
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every customer."""
     return rfm.rfm_metrics(_customers(spark, tables_dir))
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quintile scores of recency, frequency and spend for every customer."""
     return rfm.rfm_scores(_customers(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's value segment from the RFM scores."""
     return rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir)))
 
 
 def segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue and shares per RFM segment."""
     return rfm.segment_stats(rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir))))
 
 
 def rfm_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Champions, At Risk and Lost figures for the insight panel."""
     segments = rfm.rfm_segments(rfm.rfm_scores(_customers(spark, tables_dir)))
     return rfm.rfm_insights(rfm.segment_stats(segments))
 
 
 def rfm_segments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores and segments computed inside every market."""
     per_market = _customers(spark, tables_dir, ["country"])
     return rfm.rfm_segments(rfm.rfm_scores(per_market, ["country"]))
 
@@ -209,26 +241,32 @@ def rfm_segments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 40 product names on the most invoices."""
     return basket.popular_products(_sales(spark, tables_dir))
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sorted set of popular product names on every invoice."""
     return basket.baskets(_sales(spark, tables_dir))
 
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baskets holding each unordered pair of popular products."""
     return basket.pair_counts(basket.baskets(_sales(spark, tables_dir)))
 
 
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent product pairs with support and confidence."""
     return basket.product_pairs(_sales(spark, tables_dir))
 
 
 def product_pairs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent product pairs inside every market, each with its own popular products."""
     return basket.product_pairs(_sales(spark, tables_dir), groups=["country"])
 
 
 def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading pairs as ranked, labelled cross-sell suggestions."""
     return basket.cross_sell(_sales(spark, tables_dir))
 
 
@@ -236,31 +274,38 @@ def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's first month and the offset of every month they bought in."""
     return cohort.cohort_activity(_sales(spark, tables_dir))
 
 
 def cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers per cohort and month offset on the zero-filled grid."""
     return cohort.cohort_counts(_sales(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention per cohort and month offset in percent of the cohort."""
     return cohort.cohort_retention(_sales(spark, tables_dir))
 
 
 def cohort_retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention grids inside every market."""
     sales = _sales(spark, tables_dir).filter(F.col("country").isNotNull())
     return cohort.cohort_retention(sales, ["country"])
 
 
 def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention pivoted to one column per month offset."""
     return cohort.cohort_matrix(cohort.cohort_retention(_sales(spark, tables_dir)))
 
 
 def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of cohorts and mean retention at offsets 1 and 2."""
     return cohort.cohort_summary(cohort.cohort_retention(_sales(spark, tables_dir)))
 
 
 def best_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort with the best retention one month after acquisition."""
     return cohort.best_cohort(cohort.cohort_retention(_sales(spark, tables_dir)))
 
 
@@ -268,26 +313,32 @@ def best_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line fit of monthly revenue with fit quality and a trend label."""
     return regression.revenue_trend(_sales(spark, tables_dir))
 
 
 def revenue_fitted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual and fitted revenue for every month of the trend."""
     return regression.revenue_fitted(_sales(spark, tables_dir))
 
 
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend line extended over the next three calendar months."""
     return regression.revenue_forecast(_sales(spark, tables_dir))
 
 
 def monetary_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares of customer spend on frequency and recency."""
     return regression.monetary_regression(rfm.rfm_metrics(_customers(spark, tables_dir)))
 
 
 def monetary_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted beside actual spend for every customer."""
     return regression.monetary_predictions(rfm.rfm_metrics(_customers(spark, tables_dir)))
 
 
 def frequency_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted spend along a grid of frequencies at mean recency."""
     return regression.frequency_effect(rfm.rfm_metrics(_customers(spark, tables_dir)))
 
 
@@ -299,38 +350,47 @@ def _churn(spark: SparkSession, tables_dir: str) -> ChurnRun:
 
 
 def churn_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer churn features and the 90-day churn label."""
     return _churn(spark, tables_dir).features
 
 
 def churn_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate and whether the data allow training the churn model."""
     return _churn(spark, tables_dir).overview
 
 
 def churn_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable, class-stratified train/test split of the churn customers."""
     return _churn(spark, tables_dir).split
 
 
 def churn_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of the class-balanced L2 logistic churn model."""
     return _churn(spark, tables_dir).coefficients
 
 
 def churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability and predicted class of every customer."""
     return _churn(spark, tables_dir).scores
 
 
 def churn_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC AUC and accuracy of the churn model on the test customers."""
     return _churn(spark, tables_dir).metrics
 
 
 def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 50 customers with churn risk of at least 0.7, riskiest first."""
     return _churn(spark, tables_dir).at_risk
 
 
 def churn_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn model features ranked by the size of their coefficient."""
     return _churn(spark, tables_dir).factors
 
 
 def churn_rate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate for every churn definition from 30 to 180 days."""
     return churn.churn_rate_by_threshold(_customers(spark, tables_dir))
 
 
@@ -338,10 +398,12 @@ def churn_rate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Derived KPI ratios, best seller share and trend for the insight panel."""
     return summary.kpi_insights(_sales(spark, tables_dir))
 
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row executive overview with the leading market and a decline alert."""
     valid = _valid(spark, tables_dir)
     return summary.executive_summary(prepare.filter_sales(valid), valid)
 
@@ -365,26 +427,32 @@ def _ingest(spark: SparkSession, tables_dir: str) -> FeedIngest:
 
 
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the export feed as a typed line table partitioned by sale month, exactly once."""
     return _ingest(spark, tables_dir).landed(spark)
 
 
 def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same landing run as a stream over arriving export files."""
     return _ingest(spark, tables_dir).landed(spark)
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that cannot be typed, with the first failing field."""
     return _ingest(spark, tables_dir).quarantine(spark)
 
 
 def feed_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines, redelivered copies, rejects and issues."""
     return feed.feed_quality_by_file(read_feed(spark, _feed_path(tables_dir)))
 
 
 def feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted export lines per export day and days of lateness."""
     return feed.feed_late_arrivals(feed.ingest_feed(read_feed(spark, _feed_path(tables_dir))))
 
 
 def feed_daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running revenue, customers and orders per sale day and market from the feed stream."""
     base = run_dir(spark, "feed_daily_revenue")
     job = DailyRevenueStream(f"{base}/snapshots", f"{base}/checkpoint")
     job.start(_feed_stream(spark, tables_dir), {"availableNow": True}).awaitTermination()
@@ -392,6 +460,7 @@ def feed_daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines from the line table, or from the export files when it cannot be read."""
     def from_files() -> DataFrame:
         return feed.ingest_feed(read_feed(spark, _feed_path(tables_dir))).select(*RAW_COLUMNS)
 
@@ -403,14 +472,17 @@ def load_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated active customers and orders per market and month (HyperLogLog)."""
     return approx.approx_distinct_customers_by_month(_sales(spark, tables_dir))
 
 
 def approx_rfm_quintile_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quintile edges of recency and spend from one sketch pass."""
     return approx.approx_rfm_quintile_edges(rfm.rfm_metrics(_customers(spark, tables_dir)))
 
 
 def approx_period_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period comparison split at an estimated median line time."""
     return approx.approx_period_midpoint(_sales(spark, tables_dir))
 
 
@@ -418,11 +490,13 @@ def approx_period_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean line table partitioned by sale month and return it."""
     path = f"{run_dir(spark, 'clean_lines')}/lines"
     return jobs.write_clean_lines(raw_lines(spark, tables_dir), path).select(*jobs.CLEAN_COLUMNS)
 
 
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one row per customer with RFM scores, segment and churn features."""
     valid = _valid(spark, tables_dir)
     path = f"{run_dir(spark, 'customer_profile')}/profile"
     jobs.customer_profile(prepare.filter_sales(valid), valid).write.parquet(path)
@@ -430,6 +504,7 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run and write the whole churn analysis; return the per-customer score table."""
     run = ChurnRun(_customers(spark, tables_dir))
     paths = run.write(run_dir(spark, "churn_scoring"))
     if "scores" not in paths:
@@ -444,18 +519,22 @@ def _report(spark: SparkSession, tables_dir: str, kind: str, table: str) -> Data
 
 
 def executive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the executive report for the full range; return its summary table."""
     return _report(spark, tables_dir, "executive", "summary")
 
 
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the market report for the full range; return its revenue-by-market table."""
     return _report(spark, tables_dir, "market", "country_revenue")
 
 
 def detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the first 5,000 sales lines in a fixed order as the detail report."""
     return _report(spark, tables_dir, "detail", "lines")
 
 
 def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve every queued report request, writing the reports that have data."""
     out = run_dir(spark, "report_batch")
     clean = jobs.write_clean_lines(raw_lines(spark, tables_dir), f"{out}/clean_lines")
     requests = spark.read.parquet(f"{tables_dir}/report_requests.parquet")
@@ -463,4 +542,5 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly run: clean the lines, compute and write every dashboard table."""
     return jobs.daily_refresh(raw_lines(spark, tables_dir), run_dir(spark, "daily_refresh"))
