@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.feed import KEY, accepted_lines, rejected_lines, typed_lines
@@ -46,17 +47,20 @@ class FeedIngest:
     table_path: str
     quarantine_path: str
     checkpoint_dir: str
+    files_per_month: int = 8
 
     def start(self, feed_stream: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
         """Start the landing and quarantine queries on a streaming frame of feed rows."""
         use_rocksdb_state(feed_stream.sparkSession)
         trigger = trigger or {"processingTime": "1 minute"}
         typed = typed_lines(feed_stream.dropDuplicates(list(KEY)))
-        # One file per sale month and batch: a batch is bounded by the trigger's
-        # file cap, and late lines fall into few older months.
+        # At most ``files_per_month`` files per sale month and batch, instead of
+        # one per task and month; the salt spreads a busy month (or a large
+        # backlog batch) over that many writers.
+        salt = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(self.files_per_month))
         landed = (
             accepted_lines(typed)
-            .repartition("invoice_month")
+            .repartition("invoice_month", salt)
             .writeStream.format("parquet")
             .partitionBy("invoice_month")
             .option("checkpointLocation", f"{self.checkpoint_dir}/landed")
