@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ranking import DEFAULT_ACCURACY, values_at_ranks
+from tillroll.operators.ranking import DEFAULT_ACCURACY, small_side, values_at_ranks
 from tillroll.operators.prepare import SALES_SQL
 from tillroll.schema import SUM_TYPE
 
@@ -58,12 +58,12 @@ def midpoints(
         [T.StructField(c, sales.schema[c].dataType) for c in groups]
         + [T.StructField("midpoint", T.TimestampNTZType())]
     )
-    return sales.sparkSession.createDataFrame(rows, schema)
+    return small_side(sales.sparkSession.createDataFrame(rows, schema), len(rows))
 
 
 def _halves(sales: DataFrame, mids: DataFrame, groups: list[str]) -> DataFrame:
-    # ``mids`` has one row per group (markets at most), so it is broadcast.
-    joined = sales.join(F.broadcast(mids), groups) if groups else sales.crossJoin(F.broadcast(mids))
+    # ``mids`` has one row per group and comes marked for broadcast by its size.
+    joined = sales.join(mids, groups) if groups else sales.crossJoin(mids)
     current = F.col("invoice_date") >= F.col("midpoint")
     return joined.groupBy(*groups).agg(
         F.max("midpoint").alias("midpoint"),

@@ -32,6 +32,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 DEFAULT_ACCURACY = 10000
+# Largest small table (rows) sent to every task; beyond it the join shuffles instead.
+BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is within ``BROADCAST_ROWS``."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def composite_surrogate(major: Column, minor: Column) -> Column:
@@ -117,7 +124,7 @@ def values_at_ranks(
     for _ in range(2):
         if not targets:
             break
-        bounds = spark.createDataFrame(targets, bound_schema)
+        bounds = small_side(spark.createDataFrame(targets, bound_schema), len(targets))
         found, checks = _search(keyed, bounds, groups, order)
         failed = []
         by_key = {(tuple(r[c] for c in groups), r["tag"]): r for r in checks}
@@ -139,8 +146,8 @@ def values_at_ranks(
 
 def _search(keyed: DataFrame, bounds: DataFrame, groups, order):
     """One pass: count rows below each bracket and rank the rows inside it."""
-    # ``bounds`` has one row per (group, target): a handful per group.
-    joined = keyed.join(F.broadcast(bounds), groups) if groups else keyed.crossJoin(F.broadcast(bounds))
+    # ``bounds`` has one row per (group, target); the caller marks it for broadcast by its size.
+    joined = keyed.join(bounds, groups) if groups else keyed.crossJoin(bounds)
     below = F.col("_lo").isNotNull() & (F.col("_s") < F.col("_lo"))
     inside = (F.col("_lo").isNull() | (F.col("_s") >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col("_s") <= F.col("_hi"))

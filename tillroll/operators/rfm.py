@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ranking import composite_surrogate, values_at_ranks
+from tillroll.operators.ranking import composite_surrogate, small_side, values_at_ranks
 from tillroll.functions import ratio
 from tillroll.operators.customers import RFM_METRICS_SQL
 from tillroll.operators.prepare import VALID_LINES_SQL
@@ -116,7 +116,7 @@ def _score_parameters(cust: DataFrame, groups: list[str]) -> DataFrame:
             )
         ]
     )
-    return cust.sparkSession.createDataFrame(rows, schema)
+    return small_side(cust.sparkSession.createDataFrame(rows, schema), len(rows))
 
 
 def rfm_scores(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -126,8 +126,8 @@ def rfm_scores(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     # two passes each, then the scoring itself): materialise it once.
     cust = cut_lineage(rfm_metrics(customers, groups))
     params = _score_parameters(cust, groups)
-    # One row per group (per market at most): broadcast to every customer.
-    scored = cust.join(F.broadcast(params), groups) if groups else cust.crossJoin(F.broadcast(params))
+    # One row per group, marked for broadcast by its size.
+    scored = cust.join(params, groups) if groups else cust.crossJoin(params)
 
     def bin_of(metric: str) -> Column:
         b = F.lit(1)
