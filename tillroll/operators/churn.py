@@ -144,7 +144,7 @@ def fit_logistic_newton(
 
     The iterations start from the solution on a seeded sample of at most
     ``warm_start_rows`` rows, solved on the driver, so the distributed steps
-    only refine it; convergence is still judged on all rows.
+    only refine it; convergence is still checked on all rows.
     """
     k = len(features)
     stats = rows.agg(*[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
