@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import kneser_ney, language_id
+from tillroll.llm import kneser_ney, language_id, quality_classifier, toxicity
+from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
 
@@ -31,3 +32,23 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").withColumn("held_out", _fold("doc_id", 5, 0))
     model = language_id.fit(docs.where(~F.col("held_out")), run_dir(spark, "language-models"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def _labelled(spark: SparkSession, sf_dir: str, label: str, rows: int) -> tuple[DataFrame, DataFrame]:
+    """All documents with their fold, and a sample of labelled ones outside the held-out third."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", _fold("doc_id", 3, 1).alias("held_out"))
+    return docs, labelled_sample(docs.where(~F.col("held_out")), _table(spark, sf_dir, "labels").where(~_fold("doc_id", 3, 1)), label, rows)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; the lexicon is learned from up to 10,000 labelled ones outside the held-out third."""
+    docs, sample = _labelled(spark, sf_dir, "toxic", 10_000)
+    scores = toxicity.score(docs, toxicity.learn(sample))
+    return scores.withColumn("predicted", (F.col("score") >= toxicity.CUT).cast("int"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; the classifier is fitted on up to 8,000 labelled ones outside the held-out third."""
+    docs, sample = _labelled(spark, sf_dir, "quality", 8_000)
+    scores = quality_classifier.score(docs, quality_classifier.fit(sample))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
