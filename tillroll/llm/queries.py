@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import kneser_ney, language_id, quality_classifier, toxicity
+from tillroll.llm import kneser_ney, language_id, personal_data, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
@@ -52,3 +52,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, sample = _labelled(spark, sf_dir, "quality", 8_000)
     scores = quality_classifier.score(docs, quality_classifier.fit(sample))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the base kinds, a digest of their spans, and all spans as text."""
+    docs = personal_data.personal_data(_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text")
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = F.filter("spans", lambda s: s.kind.isin(*personal_data.BASE))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return docs.select("doc_id", *map(count, personal_data.BASE), F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
