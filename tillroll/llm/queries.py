@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import kneser_ney, language_id, personal_data, quality_classifier, toxicity
+from tillroll.llm import kneser_ney, language_id, near_duplicates, personal_data, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
@@ -61,3 +61,8 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s.kind.isin(*personal_data.BASE))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return docs.select("doc_id", *map(count, personal_data.BASE), F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: word pairs as shingles, Jaccard similarity of 0.8 or more."""
+    return near_duplicates.groups(_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
