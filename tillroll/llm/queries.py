@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import kneser_ney, language_id, near_duplicates, personal_data, quality_classifier, toxicity
+from tillroll.llm import kneser_ney, language_id, near_duplicates, personal_data, piece_sampling, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -66,3 +75,8 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document: word pairs as shingles, Jaccard similarity of 0.8 or more."""
     return near_duplicates.groups(_table(spark, sf_dir, "documents"), shingle_words=2, percent=80)
+
+
+def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, with their inclusion scores."""
+    return piece_sampling.encode(_table(spark, sf_dir, "documents"), piece_model(), samples=2)
