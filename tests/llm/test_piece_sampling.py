@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -34,7 +35,7 @@ def all_segmentations(text, pieces):
 
 
 def draws(text, keys, pieces, samples):
-    *out, left = ps.segmentations([text] * len(keys), keys, pieces, samples)
+    *out, left = ps.segmentations(pa.array([text.encode()] * len(keys)), keys, pieces, samples)
     by_row = [[] for _ in keys]
     for rows, ids, offsets, log_p in out:
         for n, row in enumerate(rows):

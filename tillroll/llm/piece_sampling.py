@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +36,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from tillroll.llm.text_arrays import mix, slices, text_bytes
+from tillroll.llm.text_arrays import code_points, mix, range_keys, slices, text_bytes
 
 BLANK = "▁"
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 _SHIFT = np.uint64(44)
-_WORDS = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")  # no piece reaches from one of these into the next
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,7 +80,34 @@ def read_pieces(path: str, sharpness: float = 1.0) -> Pieces:
     keys = np.array([*sorted(table), 2**64 - 1], np.uint64)
     buckets = np.searchsorted(keys, np.arange(1 << 20, dtype=np.uint64) << _SHIFT).astype(np.int32)
     weights = -sharpness * np.log(np.arange(size) + 2.0)
-    return Pieces(keys, buckets, np.array([table.get(int(k), -1) for k in keys]), weights - np.log(np.exp(weights).sum()), model.piece_to_id("<0x00>"), max(map(len, spelt)))
+    return Pieces(keys, buckets, np.array([table.get(int(k), -1) for k in keys], np.int32), weights - np.log(np.exp(weights).sum()), model.piece_to_id("<0x00>"), max(map(len, spelt)))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of every range, one range after the other."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)
+
+
+def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Characters and sizes of the distinct words of a slice; the word at each place; first place of each row.
+
+    A word is a run of blanks with what follows it; no piece reaches from one
+    word into the next. Every text that is not empty begins with a blank.
+    """
+    codes, row = code_points(column)
+    opens = np.concatenate([[True], row[1:] != row[:-1]]) if len(row) else np.zeros(0, bool)
+    codes = np.concatenate([codes[-1:], codes[:-1]])  # the mark that closed a text now opens the next
+    codes = np.where(opens | (codes == 32), np.uint32(ord(BLANK)), codes)
+    empty = np.bincount(row, minlength=len(column)) == 1
+    keep = ~empty[row]
+    codes, row, opens = codes[keep], row[keep], opens[keep]
+    blank = codes == ord(BLANK)
+    start = np.flatnonzero(blank & (opens | np.concatenate([[True], ~blank[:-1]])[: len(blank)]))
+    end = np.append(start[1:], len(codes))[: len(start)]
+    _, index, place = np.unique(range_keys(codes, start, end), return_index=True, return_inverse=True)
+    size = (end - start)[index]
+    return codes[_ranges(start[index], size)], size, place, np.searchsorted(row[start], np.arange(len(column) + 1))
 
 
 class Lattice:
@@ -92,53 +117,59 @@ class Lattice:
     from its position, so walking along the edges samples whole words.
     """
 
-    def __init__(self, words: list[str], pieces: Pieces) -> None:
-        size = np.fromiter(map(len, words), np.int64, len(words))
-        self.start = np.concatenate([[0], np.cumsum(size)])  # first position of each word
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        end_of = np.repeat(self.start[1:], size)
-        at, h = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        edges = []
-        for n in range(pieces.longest):
-            inside = at + n < end_of[at]
+    def __init__(self, codes: np.ndarray, size: np.ndarray, pieces: Pieces) -> None:
+        n = len(codes)
+        self.start = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)  # first position of each word
+        left = np.repeat(self.start[1:], size) - np.arange(n, dtype=np.int32)  # characters to the end of the word
+        at, h = np.arange(n, dtype=np.int32), np.zeros(n, np.uint64)
+        count, found = np.zeros(n, np.int32), []
+        for length in range(1, pieces.longest + 1):
+            inside = left[at] >= length
             at, h = at[inside], h[inside]
             if not len(at):
                 break
-            h = mix(h * np.uint64(3) + codes[at + n] + np.uint64(1))
+            h = mix(h * np.uint64(3) + codes[at + (length - 1)] + np.uint64(1))
             place, known = pieces.find(h)
-            at, h, piece = at[known], h[known], pieces.ids[place[known]]
+            at, h = at[known], h[known]
+            piece = pieces.ids[place[known]]
             whole = piece >= 0
-            edges.append((at[whole], at[whole] + n + 1, piece[whole]))
-        spelt = np.zeros(len(codes), bool)
-        if edges:
-            spelt[edges[0][0]] = True
-        other = np.flatnonzero(~spelt)
-        edges.append((other, other + 1, -codes[other].astype(np.int64) - 1))  # characters spelt in bytes
-        leave, reach, piece = (np.concatenate(x) for x in zip(*edges))
-        byte_count = 1 + (codes[other] > 0x7F).astype(int) + (codes[other] > 0x7FF) + (codes[other] > 0xFFFF)
-        weight = np.where(piece >= 0, pieces.weights[np.maximum(piece, 0)], 0.0)
-        weight[len(weight) - len(other) :] = byte_count * pieces.weights[pieces.bytes_from]
-
-        left = end_of[leave] - leave  # characters to the end of the word
-        order = np.argsort(left << 32 | leave)
-        leave, reach, piece, weight, left = leave[order], reach[order], piece[order], weight[order], left[order]
-        total = np.zeros(len(codes) + 1)  # log weight of all ways from a position to the end of its word
-        log_p = np.empty(len(leave))
-        cuts = np.flatnonzero(np.concatenate([[True], left[1:] != left[:-1]])) if len(left) else np.zeros(0, np.int64)
-        for a, b in zip(cuts, [*cuts[1:], len(left)]):
-            value = weight[a:b] + np.where(reach[a:b] == end_of[leave[a:b]], 0.0, total[reach[a:b]])
-            first = np.flatnonzero(np.concatenate([[True], leave[a + 1 : b] != leave[a : b - 1]]))
-            top = np.maximum.reduceat(value, first)
-            sizes = np.diff([*first, b - a])
-            sums = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), first))
-            total[leave[a:b][first]] = sums
-            log_p[a:b] = value - np.repeat(sums, sizes)
-        order = np.argsort(leave * (pieces.longest + 1) + reach - leave)
-        self.leave, self.reach, self.piece, self.log_p = leave[order], reach[order], piece[order], log_p[order]
-        self.first = np.searchsorted(self.leave, np.arange(len(codes) + 1))
-        self.last = self.reach == end_of[self.leave]
-        p = np.exp(self.log_p)
-        summed = np.concatenate([[0], np.cumsum(p)])
+            found.append((at[whole], length, piece[whole], pieces.weights[piece[whole]], count[at[whole]]))
+            count[at[whole]] += 1
+            if length == 1:  # characters outside the vocabulary are spelt in bytes
+                other = np.flatnonzero(count == 0).astype(np.int32)
+                code = codes[other].astype(np.int32)
+                width = 1 + (code > 0x7F).astype(np.int32) + (code > 0x7FF) + (code > 0xFFFF)
+                found.append((other, 1, -code - 1, width * pieces.weights[pieces.bytes_from], count[other]))
+                count[other] = 1
+
+        self.first = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+        edges = int(self.first[-1])
+        self.leave = np.repeat(np.arange(n, dtype=np.int32), count)
+        self.reach, self.piece, weight = np.empty(edges, np.int32), np.empty(edges, np.int32), np.empty(edges)
+        for at, length, piece, weights, rank in found:
+            slot = self.first[at] + rank
+            self.reach[slot], self.piece[slot], weight[slot] = at + length, piece, weights
+        self.last = self.reach - self.leave == left[self.leave]
+
+        total = np.zeros(n + 1)  # log weight of all ways from a position to the end of its word
+        order = np.argsort(np.minimum(left, 65535).astype(np.uint16), kind="stable")
+        if len(left) and left.max() >= 65535:
+            order = np.argsort(left, kind="stable")
+        cuts = np.flatnonzero(np.diff(left[order], prepend=0))
+        for a, b in zip(cuts, [*cuts[1:], n]):
+            here = order[a:b]
+            sums, edge, many = None, self.first[here], count[here]
+            for rank in range(int(many.max())):
+                more = slice(None) if sums is None else np.flatnonzero(many > rank)
+                e = edge[more] + rank
+                value = weight[e] + np.where(self.last[e], 0.0, total[self.reach[e]])
+                if sums is None:
+                    sums = value
+                else:
+                    sums[more] = np.logaddexp(sums[more], value)
+            total[here] = sums
+        self.log_p = weight + np.where(self.last, 0.0, total[self.reach]) - total[self.leave]
+        summed = np.concatenate([[0], np.cumsum(np.exp(self.log_p))])
         self.below = summed[1:] - summed[self.first[self.leave]]
         self.below[self.first[1:] - 1] = np.inf  # the last edge of a position takes what rounding leaves
 
@@ -234,11 +265,11 @@ class _Search:
         return path, at, edge
 
 
-def segmentations(texts: list[str], keys: np.ndarray, pieces: Pieces, samples: int):
+def segmentations(texts: pa.Array, keys: np.ndarray, pieces: Pieces, samples: int):
     """Yields, for each draw, the rows that have one, their piece ids with offsets, log probabilities and noise; then the noise left over."""
-    numbers: dict[str, int] = {}
-    words = [np.array([numbers.setdefault(w, len(numbers)) for w in _WORDS.findall(BLANK + t.replace(" ", BLANK))] if t else [], np.int64) for t in texts]
-    lattice = Lattice(list(numbers), pieces)
+    codes, size, place, first = distinct_words(texts)
+    lattice = Lattice(codes, size, pieces)
+    words = [place[a:b] for a, b in zip(first[:-1], first[1:])]
     searches = [_Search(lattice, w, int(k)) for w, k in zip(words, keys)]
     # The path each row follows at first, the edge it takes instead, and where it goes on freely.
     tasks = [(row, None, 0, -1) for row in range(len(texts))]
@@ -299,8 +330,7 @@ def encode(docs: DataFrame, model_path: str, samples: int = 2, seed: int = 0, sh
 
     def run(batches):
         for batch in slices(batches, "__text", _SLICE):
-            texts = [t.decode() for t in batch.column("__text").to_pylist()]
-            *draws, left = [*segmentations(texts, batch.column("__seed").to_numpy().view(np.uint64), shared.value, samples)]
+            *draws, left = [*segmentations(batch.column("__text"), batch.column("__seed").to_numpy().view(np.uint64), shared.value, samples)]
             left = np.array(left)
             for n, (rows, ids, offsets, log_p) in enumerate(draws, 1):
                 lead = np.minimum(log_p - left[rows], 700)

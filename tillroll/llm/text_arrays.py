@@ -120,3 +120,11 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first = (joined & 0xC0) != 0x80  # the other bytes continue a character
     row = np.repeat(np.arange(len(column)), np.diff(offsets) + 1)[first]
     return np.frombuffer(joined.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32), row
+
+
+def range_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the code points in each range."""
+    power, inverse = _power_tables(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(mix(codes + np.uint64(1)) * power[: len(codes)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
