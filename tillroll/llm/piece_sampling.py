@@ -39,7 +39,7 @@ from pyspark.sql.types import StringType
 from tillroll.llm.text_arrays import code_points, mix, range_keys, slices, text_bytes
 
 BLANK = "▁"
-_SLICE = 1 << 21
+_SLICE = 1 << 22
 _SHIFT = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

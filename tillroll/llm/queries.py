@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import kneser_ney, language_id, near_duplicates, personal_data, piece_sampling, quality_classifier, toxicity
+from tillroll.llm import decontamination, kneser_ney, language_id, near_duplicates, personal_data, piece_sampling, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
@@ -80,3 +80,14 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, with their inclusion scores."""
     return piece_sampling.encode(_table(spark, sf_dir, "documents"), piece_model(), samples=2)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark passages of 13 words or more in every document; contaminated from a twentieth of its words."""
+    found = decontamination.contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
