@@ -2,9 +2,10 @@
 
 Only DataFrame operations are used. A window is a run of ``window`` words of a
 benchmark item; an item with fewer words is one window. The postings of all
-benchmark words in the documents are stored once. For every window the two
-rarest words serve as anchors: their posting lists, shifted by the word's place
-in the item, are intersected, which leaves nearly only true copies. The lists
+benchmark words in the documents are stored once. For every window the
+three rarest words serve as anchors: their posting lists are shifted by the
+word's place in the item, and places that two of them share are candidates,
+which leaves nearly only true copies. The lists
 of the other words are then intersected at the places these candidates name.
 
 A match is exact where every word of a window stands at its place, and near
@@ -30,7 +31,7 @@ def _item_words(items: DataFrame, window: int) -> DataFrame:
 
 
 def _anchors(places: DataFrame, index: DataFrame) -> DataFrame:
-    """The places that are among the two rarest of some window."""
+    """The places that are among the three rarest of some window."""
     counts = index.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
     ranked = places.join(small(counts), "word", "left").withColumn("rarity", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "word"))
     # Each place looks at the window that begins there; the last full one begins at (words - size).
@@ -38,7 +39,7 @@ def _anchors(places: DataFrame, index: DataFrame) -> DataFrame:
     starts = sized.where("place <= last").select("item_id", F.col("place").alias("start"), "size")
     inside = starts.join(ranked.select("item_id", "rarity"), "item_id").where("rarity.place between start and start + size - 1")
     order = F.row_number().over(Window.partitionBy("item_id", "start").orderBy("rarity"))
-    return inside.withColumn("rank", order).where("rank <= 2").select("item_id", "rarity.place", "rarity.word", F.least("size", F.lit(2)).alias("needed")).distinct()
+    return inside.withColumn("rank", order).where("rank <= 3").select("item_id", "rarity.place", "rarity.word", F.least("size", F.lit(2)).alias("needed")).distinct()
 
 
 def matches(index: DataFrame, items: DataFrame, window: int = 13, near: int = 11) -> DataFrame:
