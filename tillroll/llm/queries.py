@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, kneser_ney, language_id, license_scan, near_duplicates, personal_data, piece_sampling, quality_classifier, toxicity
+from tillroll.llm import decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, personal_data, piece_sampling, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.workspace import run_dir
 
@@ -97,3 +97,8 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     found = license_scan.scan(_table(spark, sf_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others."""
+    return nearest_vectors.nearest(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
