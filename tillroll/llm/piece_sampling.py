@@ -39,7 +39,7 @@ from pyspark.sql.types import StringType
 from tillroll.llm.text_arrays import code_points, mix, range_keys, slices, text_bytes
 
 BLANK = "▁"
-_SLICE = 1 << 22
+_SLICE = 3 << 19
 _SHIFT = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +64,15 @@ class Pieces(NamedTuple):
         return at, self.prefixes[at] == hashes
 
 
+def _longer(h: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Hash of a beginning that is one character longer."""
+    h = h ^ code
+    h += _STEP
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(32)
+    return h
+
+
 def read_pieces(path: str, sharpness: float = 1.0) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.vocab_size()
@@ -75,7 +84,7 @@ def read_pieces(path: str, sharpness: float = 1.0) -> Pieces:
         codes = np.array([ord(c) for c in piece], np.uint64)
         h = np.zeros(1, np.uint64)
         for n, c in enumerate(codes):
-            h = mix(h * np.uint64(3) + c + np.uint64(1))
+            h = _longer(h, c)
             table[int(h[0])] = i if n + 1 == len(codes) else table.get(int(h[0]), -1)
     keys = np.array([*sorted(table), 2**64 - 1], np.uint64)
     buckets = np.searchsorted(keys, np.arange(1 << 20, dtype=np.uint64) << _SHIFT).astype(np.int32)
@@ -128,7 +137,7 @@ class Lattice:
             at, h = at[inside], h[inside]
             if not len(at):
                 break
-            h = mix(h * np.uint64(3) + codes[at + (length - 1)] + np.uint64(1))
+            h = _longer(h, codes[at + (length - 1)])
             place, known = pieces.find(h)
             at, h = at[known], h[known]
             piece = pieces.ids[place[known]]
@@ -149,6 +158,7 @@ class Lattice:
         for at, length, piece, weights, rank in found:
             slot = self.first[at] + rank
             self.reach[slot], self.piece[slot], weight[slot] = at + length, piece, weights
+        del found
         self.last = self.reach - self.leave == left[self.leave]
 
         total = np.zeros(n + 1)  # log weight of all ways from a position to the end of its word
@@ -191,7 +201,7 @@ class Lattice:
             who, position = who[go], self.reach[edge[go]]
             n += 1
         offset = np.concatenate([[0], np.cumsum(count)])
-        out = np.empty(offset[-1], np.int64)
+        out = np.empty(offset[-1], np.int32)
         for n, (who, edge) in enumerate(steps):
             out[offset[who] + n] = edge
         return out, count
@@ -293,10 +303,10 @@ def segmentations(texts: pa.Array, keys: np.ndarray, pieces: Pieces, samples: in
         place, paths = 0, []
         for (row, path, at, edge), number in zip(tasks, per_row):
             a, b = word_ends[place], word_ends[place + len(number)]
-            own, word = edges[a:b], np.repeat(number, count[place : place + len(number)])
+            own, word = edges[a:b], np.repeat(number.astype(np.int32), count[place : place + len(number)])
             place += len(number)
             if path is not None:
-                own = np.concatenate([path.edges[:at], [edge], own])
+                own = np.concatenate([path.edges[:at], np.array([edge], np.int32), own])
                 word = np.concatenate([path.word[: at + 1], word])
             new = _Path(own, word, np.concatenate([[0.0], np.cumsum(lattice.log_p[own])]))
             paths.append(new)
