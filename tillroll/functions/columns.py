@@ -36,10 +36,10 @@ def amount() -> Column:
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero)."""
+    """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero), in any session time zone."""
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start)
 
 
 def month_start(ts: Column | str) -> Column:

@@ -197,13 +197,15 @@ def fit_logistic_newton(
         while True:
             candidate = theta - t * step
             cand_obj, cand_g, cand_hess = evaluate(candidate, True)
-            if cand_obj <= objective or t < 1e-8:
+            if cand_obj <= objective + 1e-12 * abs(objective) or t < 1e-8:  # sums differ a little between passes
                 break
             t /= 2.0
         converged = abs(objective - cand_obj) <= tol * max(1.0, abs(objective)) and np.max(np.abs(t * step)) < 1e-8
         theta, objective, g, hess = candidate, cand_obj, cand_g, cand_hess
         if converged:
             break
+    else:
+        raise RuntimeError(f"the churn model did not converge in {max_iter} steps")
     w = theta[:k] / scale
     b = theta[k] - float(np.sum(w * mean))
     return w, b

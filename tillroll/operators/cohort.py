@@ -1,8 +1,8 @@
 """Cohort retention: customers grouped by their first month of purchase.
 
-Lines are first reduced to one row per customer holding the set of months in
-which they bought (a set bounded by the calendar span, whatever the volume),
-so the cohort of each customer needs no window over lines. The grid of
+Lines are first reduced to one row per customer and month (bounded by the
+calendar span, whatever the volume), so finding a customer's first month never
+sees single lines. The grid of
 cohorts x month offsets is small (months squared) and is zero-filled.
 """
 
@@ -21,15 +21,9 @@ from tillroll.operators.prepare import SALES_SQL
 def cohort_activity(sales: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One row per (customer, active month): cohort_month, order_month, cohort_index."""
     groups = list(groups)
-    months = sales.groupBy(*groups, "customer_id").agg(
-        F.collect_set(month_start("invoice_date")).alias("_months")
-    )
-    rows = months.select(
-        *groups,
-        "customer_id",
-        F.array_min("_months").alias("_cohort"),
-        F.explode("_months").alias("_month"),
-    )
+    months = sales.select(*groups, "customer_id", month_start("invoice_date").alias("_month")).distinct()
+    own = Window.partitionBy(*groups, "customer_id")
+    rows = months.withColumn("_cohort", F.min("_month").over(own)).where("_month is not null")
     index = (F.year("_month") - F.year("_cohort")) * 12 + (F.month("_month") - F.month("_cohort"))
     return rows.select(
         *groups,

@@ -136,23 +136,15 @@ def feed_late_arrivals(landed: DataFrame) -> DataFrame:
 def daily_revenue(landed: DataFrame) -> DataFrame:
     """Revenue, customers and orders per sale day and market (null market is its own group).
 
-    Works on a static or a streaming frame of landed lines; on a stream the
-    distinct counts are kept as sets in state, since a late line still counts
-    on its sale day.
+    ``landed`` is the table of landed lines, not a stream.
     """
     valid = landed.filter(is_valid()).select(
         F.to_date("invoice_date").alias("sale_date"), "country", "customer_id", "invoice_no", amount().alias("_amt")
     )
-    if landed.isStreaming:
-        customers = F.size(F.collect_set("customer_id"))
-        orders = F.size(F.collect_set("invoice_no"))
-    else:
-        customers = F.countDistinct("customer_id")
-        orders = F.countDistinct("invoice_no")
     return valid.groupBy("sale_date", "country").agg(
         F.sum("_amt").cast(SUM_TYPE).alias("revenue"),
-        customers.cast("bigint").alias("customers"),
-        orders.cast("bigint").alias("orders"),
+        F.countDistinct("customer_id").cast("bigint").alias("customers"),
+        F.countDistinct("invoice_no").cast("bigint").alias("orders"),
     )
 
 

@@ -23,15 +23,21 @@ EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def epoch_micros(col: str = "invoice_date") -> Column:
     """Microseconds since 1970 of a TIMESTAMP_NTZ, independent of any time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, `{col}`)")
+    since = f"(`{col}` - {EPOCH})"
+    seconds = f"(extract(DAY FROM {since}) * 86400 + extract(HOUR FROM {since}) * 3600 + extract(MINUTE FROM {since}) * 60)"
+    return F.expr(f"{seconds} * 1000000L + CAST(extract(SECOND FROM {since}) * 1000000 AS BIGINT)")
 
 
-def trend_label(delta: Column, lines: Column, band: float = 5.0) -> Column:
-    """'growth' above +band percent, 'decline' below -band, else 'flat'; no lines: 'insufficient_data'."""
+def trend_label(current: Column, previous: Column, lines: Column, band: int = 5) -> Column:
+    """'growth' above +band percent, 'decline' below -band, else 'flat'; no lines: 'insufficient_data'.
+
+    Amounts are compared as exact decimals, so a change of exactly band percent is flat.
+    """
+    change, edge = (current - previous) * F.lit(100), previous * F.lit(band)
     return (
         F.when(lines == 0, "insufficient_data")
-        .when(delta > band, "growth")
-        .when(delta < -band, "decline")
+        .when((previous > 0) & (change > edge), "growth")
+        .when((previous > 0) & (change < -edge), "decline")
         .otherwise("flat")
     )
 
@@ -89,7 +95,7 @@ def _finish(halves: DataFrame, groups: list[str]) -> DataFrame:
         F.coalesce(F.col("previous_orders"), F.lit(0)).cast("bigint").alias("previous_orders"),
         rev_delta.alias("revenue_delta_pct"),
         delta_pct(F.col("current_orders"), F.col("previous_orders")).alias("orders_delta_pct"),
-        trend_label(rev_delta, lines).alias("trend"),
+        trend_label(cur, prev, lines).alias("trend"),
     )
 
 
@@ -132,8 +138,8 @@ SELECT {g} midpoint, CAST(cur AS DECIMAL(38,4)) AS current_rev, CAST(prev AS DEC
        CASE WHEN previous_orders > 0 THEN 100.0 * (current_orders - previous_orders) / previous_orders ELSE 0.0 END
          AS orders_delta_pct,
        CASE WHEN lines = 0 THEN 'insufficient_data'
-            WHEN prev > 0 AND 100.0 * (CAST(cur AS DOUBLE) - CAST(prev AS DOUBLE)) / CAST(prev AS DOUBLE) > 5 THEN 'growth'
-            WHEN prev > 0 AND 100.0 * (CAST(cur AS DOUBLE) - CAST(prev AS DOUBLE)) / CAST(prev AS DOUBLE) < -5 THEN 'decline'
+            WHEN prev > 0 AND 20 * cur > 21 * prev THEN 'growth'
+            WHEN prev > 0 AND 20 * cur < 19 * prev THEN 'decline'
             ELSE 'flat' END AS trend
 FROM h
 """

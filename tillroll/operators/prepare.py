@@ -68,6 +68,8 @@ def filter_sales(
     if start is not None:
         cond = cond & (F.col("invoice_date") >= day_start(start))
         cond = cond & (F.col("invoice_date") < day_end_exclusive(end))
+        if "invoice_month" in valid.columns:  # partitions of a written table; other months are not opened
+            cond = cond & F.col("invoice_month").between(F.lit(start.replace(day=1)), F.lit(end))
     if country is not None:
         cond = cond & (F.col("country") == F.lit(country))
     return valid.filter(cond)
@@ -111,7 +113,7 @@ def detail_lines(sales: DataFrame, n: int | None = 5000) -> DataFrame:
     unit_price, customer_id, country, ascending with nulls first. With a cap
     Spark plans a bounded top-k (TakeOrderedAndProject) instead of a full sort.
     """
-    ordered = sales.orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_ORDER])
+    ordered = sales.drop("invoice_month").orderBy(*[F.col(c).asc_nulls_first() for c in DETAIL_ORDER])
     return ordered if n is None else ordered.limit(n)
 
 

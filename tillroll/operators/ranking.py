@@ -121,7 +121,7 @@ def values_at_ranks(
         ]
     )
 
-    for _ in range(2):
+    for attempt in range(12):
         if not targets:
             break
         bounds = small_side(spark.createDataFrame(targets, bound_schema), len(targets))
@@ -137,7 +137,14 @@ def values_at_ranks(
             if below <= rank < below + inside and (g, tag) in hits:
                 result.values.setdefault(g, {})[tag] = (rank, tuple(hits[(g, tag)][c] for c in order))
             else:
-                failed.append((*g, tag, rank, None, None))
+                lo, hi = t[-2:]
+                if attempt < 10 and lo is not None and hi is not None:
+                    # The rank lies beyond one end: look there, further out on every attempt.
+                    reach = max(hi - lo, abs(lo) * 1e-6, 1e-6) * 8 ** (attempt + 1)
+                    lo, hi = (lo - reach, lo) if rank < below else (hi, hi + reach)
+                else:
+                    lo, hi = None, None
+                failed.append((*g, tag, rank, lo, hi))
         targets = failed
     if targets:
         raise RuntimeError("order statistics did not converge")

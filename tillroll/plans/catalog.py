@@ -416,7 +416,9 @@ def _feed_path(tables_dir: str) -> str:
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed_stream(spark, tables_dir, pattern="invoice_feed.parquet", max_files_per_trigger=1)
+    """The feed table as a stream, whether it is one file or a folder of part files."""
+    # A stream takes a plain path for a folder; a pattern also matches a single file.
+    return read_feed_stream(spark, f"{tables_dir}/invoice_feed.[p]arquet", max_files_per_trigger=1000)
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> FeedIngest:

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions import month_start
 from tillroll.operators import (
@@ -58,8 +59,11 @@ def write_clean_lines(raw: DataFrame, path: str, country: str | None = None) ->
 
 
 def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The clean table written by :func:`write_clean_lines` (the month column stays for pruning)."""
-    return spark.read.parquet(path)
+    """The clean table written by :func:`write_clean_lines` (the month column stays for pruning).
+
+    The schema is declared, so a table without any line reads as empty.
+    """
+    return spark.read.schema(T.StructType([*CLEAN_SCHEMA.fields, T.StructField("invoice_month", T.DateType())])).parquet(path)
 
 
 def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 16) -> list[tuple[str, str, int]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +100,9 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-SOURCE_ERRORS: tuple[type[BaseException], ...] = (AnalysisException, OSError)
+# Error conditions and Java exceptions that say a source is missing or unreadable.
+SOURCE_CONDITIONS = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "FAILED_JDBC")
+SOURCE_EXCEPTIONS = ("java.sql.SQL", "java.io.FileNotFoundException", "java.net.ConnectException", "java.net.UnknownHostException", "java.lang.ClassNotFoundException")
 
 
 def load_with_fallback(
@@ -135,10 +137,10 @@ def load_with_fallback(
 
 
 def _is_source_error(err: BaseException) -> bool:
-    if isinstance(err, SOURCE_ERRORS):
+    """Whether the source itself failed; a wrong column or a mistake in the code did not."""
+    if isinstance(err, OSError):
         return True
-    text = f"{type(err).__name__}: {err}"
-    return any(
-        marker in text
-        for marker in ("PATH_NOT_FOUND", "FileNotFound", "SQLException", "Connection", "jdbc")
-    )
+    if isinstance(err, PySparkException) and (condition := err.getCondition()):
+        return condition.startswith(SOURCE_CONDITIONS)
+    signs = (*SOURCE_EXCEPTIONS, *(f"[{c}" for c in SOURCE_CONDITIONS))
+    return any(sign in str(err) for sign in signs)

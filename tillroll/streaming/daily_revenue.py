@@ -1,57 +1,41 @@
 """Running revenue, customers and orders per sale day and market from the feed stream.
 
-The aggregation keeps its state in the checkpoint with no watermark: a line
-that arrives weeks late still updates its own sale day. Each micro-batch
-writes the complete result as a new snapshot folder; readers take the latest
-committed snapshot. Snapshots are never rewritten in place, so a replayed
-batch after a restart only adds a folder.
+The stream only lands accepted lines, exactly once, partitioned by sale month.
+The daily figures are computed from the landed lines when they are read, so no
+day or market keeps its customers and invoices in streaming state, however many
+lines it has, and a line that arrives weeks late still counts on its sale day.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.feed import KEY, accepted_lines, daily_revenue, typed_lines
+from tillroll.schema import LANDED_SCHEMA
 from tillroll.streaming.feed_ingest import use_rocksdb_state
 
 
 @dataclass
 class DailyRevenueStream:
-    """Output and checkpoint folders of the running daily revenue."""
+    """Folder of the landed lines, and the stream's checkpoint folder."""
 
     out_dir: str
     checkpoint_dir: str
 
     def start(self, feed_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         use_rocksdb_state(feed_stream.sparkSession)
-        trigger = trigger or {"processingTime": "1 minute"}
-        landed = accepted_lines(typed_lines(feed_stream.dropDuplicates(list(KEY))))
-        out_dir = self.out_dir
-
-        def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-            batch.write.parquet(f"{out_dir}/batch_id={batch_id:012d}/attempt={uuid.uuid4().hex}")
-
         return (
-            daily_revenue(landed)
-            .writeStream.outputMode("complete")
-            .foreachBatch(write_snapshot)
+            accepted_lines(typed_lines(feed_stream.dropDuplicates(list(KEY))))
+            .writeStream.format("parquet")
+            .partitionBy("invoice_month")
             .option("checkpointLocation", self.checkpoint_dir)
-            .trigger(**trigger)
-            .start()
+            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start(self.out_dir)
         )
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The most recent committed snapshot of the result."""
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.out_dir}/batch_id=*/attempt=*/_SUCCESS")
-        fs = pattern.getFileSystem(conf)
-        statuses = fs.globStatus(pattern) or []
-        done = sorted(str(s.getPath().getParent().toString()) for s in statuses)
-        if not done:
-            raise FileNotFoundError(f"no committed snapshot under {self.out_dir}")
-        return spark.read.parquet(done[-1])
+        """The figures over all lines committed so far."""
+        return daily_revenue(spark.read.schema(LANDED_SCHEMA).parquet(self.out_dir))

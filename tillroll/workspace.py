@@ -17,7 +17,7 @@ _CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured."""
     conf = spark.sparkContext.getConf()
-    path = spark.conf.get(_CONF, None) or conf.get(_CONF, None)
+    path = spark.conf.get(_CONF, None) or conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder that every executor can reach"
