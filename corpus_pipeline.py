@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language_id, near_duplicates, personal_data, piece_sampling
 from tillroll.llm.queries import piece_model
+from tillroll.llm.text_arrays import prefer_short_batches
 from tillroll.llm.word_index import small
 from tillroll.workspace import run_dir
 
@@ -24,12 +25,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that have no letters or read like none of the languages the corpus names."""
+    prefer_short_batches(spark)
     model = language_id.fit(docs, run_dir(spark, "language-models"))
     return language_id.identify(docs, model, out=("__language", "__confidence", "__accepted")).where("__accepted").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates (five-word shingles, similarity of 0.8 or more)."""
+    prefer_short_batches(spark)
     groups = near_duplicates.groups(docs, shingle_words=5, percent=80)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
     kept = _without(docs, groups.where("not kept"))
@@ -46,12 +49,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind, and counts the characters anew."""
+    prefer_short_batches(spark)
     masked = docs.withColumn("text", personal_data.without_personal_data("text"))
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every remaining document."""
+    prefer_short_batches(spark)
     return piece_sampling.encode(docs, piece_model(), samples=2)
 
 

@@ -188,7 +188,7 @@ def _calibrate(model: Model, rows: DataFrame) -> Model:
     """The usual cross-entropy of each language, from a bounded number of its training texts."""
     few = None
     for name in model.languages:
-        part = rows.where(F.col("lang") == name).limit(_CALIBRATION_ROWS)
+        part = rows.where(F.col("lang") == name).orderBy(F.xxhash64("text"), "text").limit(_CALIBRATION_ROWS)
         few = part if few is None else few.unionAll(part)
     if few is None:
         return model

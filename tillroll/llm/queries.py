@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, personal_data, piece_sampling, quality_classifier, toxicity
 from tillroll.llm.labelled import labelled_sample
+from tillroll.llm.text_arrays import prefer_short_batches
 from tillroll.workspace import run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,6 +21,7 @@ def piece_model() -> str:
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    prefer_short_batches(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -7,15 +7,17 @@ memory stays flat however many rows a batch carries.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # Byte classes. White space is tab to carriage return and the blank.
 SPACE = np.zeros(256, bool)
@@ -28,6 +30,24 @@ _STEP = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20230611).integers(1, 2**64, 256, dtype=np.uint64)
 
 
+def prefer_short_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers 1,000 at a time, unless the session has its own setting.
+
+    Spark's default of 10,000 rows suits numbers; as many documents are tens of
+    megabytes, held at once by the executor and its workers.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
+def _return_memory() -> None:
+    """Hand freed memory back to the system: an idle worker waits beside other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_bytes(column: Column | str) -> Column:
     """The column to hand to a task: UTF-8 bytes, a null text as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
@@ -53,6 +73,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    _return_memory()
 
 
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
