@@ -10,11 +10,11 @@ the threshold. Every link is confirmed on the full sets.
    a second series of rounds aims at each coordinate in turn, so all fill up.
 2. Documents with equal sets form one class. Only one document of a class goes
    on, so exact copies cost nothing more, however many there are.
-3. Bands of coordinates put similar classes into common buckets. First each
-   class is compared with the smallest of its bucket. Where a bucket still
-   holds several groups after that, classes of different groups are compared:
-   all of them in small buckets, several representatives per band in large
-   ones. No bucket is ever expanded into all its pairs.
+3. Bands of coordinates put similar classes into common buckets. The smallest
+   class of a bucket leads it, and each class is first compared with the three
+   leaders it shares most buckets with. Where a bucket still holds several
+   groups after that, classes of different groups are compared: all of them in
+   small buckets, the leader and several others per band in large ones. No bucket is ever expanded into all its pairs.
 4. Links are joined to connected groups by alternating star contractions.
 
 Texts that are null or have no words are linked with nothing. Rows with the
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_arrays import mix, slices, text_bytes, words
@@ -34,6 +34,7 @@ from tillroll.workspace import cut_lineage
 BANDS, WIDTH = 30, 5  # a pair at 0.8 shares no bucket once in 150,000 times
 SMALL_BUCKET = 24
 REPRESENTATIVES = 6
+FIRST_LEADERS = 3
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -163,7 +164,9 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     buckets = classes.select("label", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("label").alias("low"), F.count("*").alias("n")).where("n > 1")
     crowded = cut_lineage(buckets.join(shared, "band"))
-    first = crowded.where("label <> low").select(F.col("label").alias("a"), F.col("low").alias("b")).distinct()
+    leaders = crowded.where("label <> low").groupBy(F.col("label").alias("a"), F.col("low").alias("b")).count()
+    likeliest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
+    first = cut_lineage(leaders.withColumn("place", likeliest).where(F.col("place") <= FIRST_LEADERS).select("a", "b"))
     links = cut_lineage(_alike(first, classes, texts, shingle_words, percent).unionAll(ties))
 
     grouped = crowded.join(connected(links), "label", "left").withColumn("root", F.coalesce("root", "label"))
@@ -172,7 +175,8 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     small = grouped.where(F.col("n") <= SMALL_BUCKET)
     pairs = small.alias("x").join(small.alias("y"), "band").where("x.root <> y.root and x.label > y.label").select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
     large = grouped.where(F.col("n") > SMALL_BUCKET)
-    picks = [F.min(F.struct(F.xxhash64("label", "band", F.lit(i)), "label", "root")) for i in range(REPRESENTATIVES)]
+    orders = [F.col("label"), *(F.xxhash64("label", "band", F.lit(i)) for i in range(REPRESENTATIVES))]
+    picks = [F.min(F.struct(order.alias("by"), "label", "root")) for order in orders]
     chosen = large.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("picks")).select("band", F.explode("picks").alias("p"))
     others = large.join(chosen, "band").where("root <> p.root").select(F.greatest("label", "p.label").alias("a"), F.least("label", "p.label").alias("b"))
     tested = pairs.unionAll(others).distinct().join(first, ["a", "b"], "left_anti")
