@@ -161,24 +161,25 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     classes = usable.join(labels, usable.doc_id == labels.label, "left_semi").withColumnRenamed("doc_id", "label").dropDuplicates(["label"])
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text")).join(labels, F.col("doc_id") == F.col("label"), "left_semi").dropDuplicates(["doc_id"]) if _repeats(usable) else docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text"))
 
-    buckets = classes.select("label", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("label").alias("low"), F.count("*").alias("n")).where("n > 1")
-    crowded = cut_lineage(buckets.join(shared, "band"))
-    leaders = crowded.where("label <> low").groupBy(F.col("label").alias("a"), F.col("low").alias("b")).count()
+    fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    buckets = classes.select("label", "n_shingles", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.min(F.struct("label", "n_shingles")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+    crowded = cut_lineage(buckets.join(shared, "band").select("band", "label", "n_shingles", F.col("leader.label").alias("low"), F.col("leader.n_shingles").alias("n_low"), "n"))
+    leaders = crowded.where((F.col("label") != F.col("low")) & fits("n_shingles", "n_low")).groupBy(F.col("label").alias("a"), F.col("low").alias("b")).count()
     likeliest = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("count"), "b"))
     first = cut_lineage(leaders.withColumn("place", likeliest).where(F.col("place") <= FIRST_LEADERS).select("a", "b"))
     links = cut_lineage(_alike(first, classes, texts, shingle_words, percent).unionAll(ties))
 
     grouped = crowded.join(connected(links), "label", "left").withColumn("root", F.coalesce("root", "label"))
     split = grouped.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 <> r2").select("band")
-    grouped = cut_lineage(grouped.join(split, "band").select("band", "label", "root", "n"))
+    grouped = cut_lineage(grouped.join(split, "band").select("band", "label", "n_shingles", "root", "n"))
     small = grouped.where(F.col("n") <= SMALL_BUCKET)
-    pairs = small.alias("x").join(small.alias("y"), "band").where("x.root <> y.root and x.label > y.label").select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
+    pairs = small.alias("x").join(small.alias("y"), "band").where("x.root <> y.root and x.label > y.label").where(fits("x.n_shingles", "y.n_shingles")).select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
     large = grouped.where(F.col("n") > SMALL_BUCKET)
     orders = [F.col("label"), *(F.xxhash64("label", "band", F.lit(i)) for i in range(REPRESENTATIVES))]
-    picks = [F.min(F.struct(order.alias("by"), "label", "root")) for order in orders]
+    picks = [F.min(F.struct(order.alias("by"), "label", "root", "n_shingles")) for order in orders]
     chosen = large.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("picks")).select("band", F.explode("picks").alias("p"))
-    others = large.join(chosen, "band").where("root <> p.root").select(F.greatest("label", "p.label").alias("a"), F.least("label", "p.label").alias("b"))
+    others = large.join(chosen, "band").where("root <> p.root").where(fits("n_shingles", "p.n_shingles")).select(F.greatest("label", "p.label").alias("a"), F.least("label", "p.label").alias("b"))
     tested = pairs.unionAll(others).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionAll(_alike(tested, classes, texts, shingle_words, percent))
 
