@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, rfm, summary
+from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, reports, rfm, summary
 from tillroll.plans import catalog
 
 CASES = {
@@ -28,6 +28,7 @@ CASES = {
     "returns_by_country": (catalog.returns_by_country, kpi.RETURNS_BY_COUNTRY_SQL),
     "top_products_by_quantity": (catalog.top_products_by_quantity, kpi.TOP_PRODUCTS_BY_QUANTITY_SQL),
     "top_products_by_revenue": (catalog.top_products_by_revenue, kpi.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "product_catalogue": (catalog.product_catalogue, kpi.PRODUCT_CATALOGUE_SQL),
     "best_seller": (catalog.best_seller, kpi.BEST_SELLER_SQL),
     "period_comparison": (catalog.period_comparison, periods.PERIOD_COMPARISON_SQL),
     "period_comparison_by_country": (
@@ -49,10 +50,12 @@ CASES = {
     "baskets": (catalog.baskets, basket.BASKETS_SQL),
     "pair_counts": (catalog.pair_counts, basket.PAIR_COUNTS_SQL),
     "product_pairs": (catalog.product_pairs, basket.PRODUCT_PAIRS_SQL),
+    "product_pairs_lift": (catalog.product_pairs_lift, basket.PRODUCT_PAIRS_LIFT_SQL),
     "cross_sell": (catalog.cross_sell, basket.CROSS_SELL_SQL),
     "cohort_activity": (catalog.cohort_activity, cohort.COHORT_ACTIVITY_SQL),
     "cohort_counts": (catalog.cohort_counts, cohort.COHORT_COUNTS_SQL),
     "cohort_retention": (catalog.cohort_retention, cohort.COHORT_RETENTION_SQL),
+    "cohort_revenue_retention": (catalog.cohort_revenue_retention, cohort.COHORT_REVENUE_RETENTION_SQL),
     "cohort_summary": (catalog.cohort_summary, cohort.COHORT_SUMMARY_SQL),
     "best_cohort": (catalog.best_cohort, cohort.BEST_COHORT_SQL),
     "revenue_trend": (catalog.revenue_trend, regression.REVENUE_TREND_SQL),
@@ -69,6 +72,7 @@ CASES = {
     "rfm_segments_by_country": (catalog.rfm_segments_by_country, rfm.RFM_SEGMENTS_BY_COUNTRY_SQL),
     "cohort_retention_by_country": (catalog.cohort_retention_by_country, cohort.COHORT_RETENTION_BY_COUNTRY_SQL),
     "product_pairs_by_country": (catalog.product_pairs_by_country, basket.PRODUCT_PAIRS_BY_COUNTRY_SQL),
+    "served_requests": (catalog.served_requests, reports.REQUESTS_BY_MARKET_SQL),
     "executive_summary": (catalog.executive_summary, summary.EXECUTIVE_SUMMARY_SQL),
 }
 

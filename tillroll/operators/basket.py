@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions import pct
 from tillroll.operators.prepare import SALES_SQL
+from tillroll.workspace import cut_lineage
 
 
 def _named_lines(sales: DataFrame, groups: list[str]) -> DataFrame:
@@ -135,6 +136,40 @@ def product_pairs(
     return ranked.orderBy(*groups, *_pair_order()).drop("_first_invoice")
 
 
+def product_pairs_lift(sales: DataFrame, min_count: int = 15) -> DataFrame:
+    """All product pairs on at least ``min_count`` invoices, with support, confidence both ways and lift.
+
+    Every product takes part. One that is on fewer invoices than ``min_count``
+    can be in no such pair, so it is left out before pairs are formed, and
+    pairs are counted on numbers in place of names.
+    """
+    items = cut_lineage(_named_lines(sales, []).select("invoice_no", "description").distinct())
+    counts = items.groupBy("description").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
+    counts = cut_lineage(counts.withColumn("id", F.monotonically_increasing_id()))
+    total = items.agg(F.count_distinct("invoice_no").alias("_baskets"))
+    held = items.join(counts, "description").select("invoice_no", "id")
+    other = held.select("invoice_no", F.col("id").alias("id2"))
+    pairs = held.join(other, "invoice_no").filter("id < id2").groupBy("id", "id2").agg(F.count(F.lit(1)).alias("pair_count"))
+    item = F.struct("description", "n")
+    named = (
+        pairs.filter(F.col("pair_count") >= min_count)
+        .join(counts.select("id", item.alias("x")), "id")
+        .join(counts.select(F.col("id").alias("id2"), item.alias("y")), "id2")
+        .select("pair_count", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .crossJoin(F.broadcast(total))
+    )
+    count = F.col("pair_count").cast("double")
+    return named.select(
+        F.col("a.description").alias("product_a"),
+        F.col("b.description").alias("product_b"),
+        "pair_count",
+        pct(F.col("pair_count"), F.col("_baskets")).alias("support_pct"),
+        pct(F.col("pair_count"), F.col("a.n")).alias("confidence_ab_pct"),
+        pct(F.col("pair_count"), F.col("b.n")).alias("confidence_ba_pct"),
+        (count * F.col("_baskets") / (F.col("a.n").cast("double") * F.col("b.n"))).alias("lift"),
+    ).orderBy(F.desc("lift"), "product_a", "product_b")
+
+
 def cross_sell(
     sales: DataFrame,
     n: int = 10,
@@ -213,6 +248,17 @@ SELECT CAST(row_number() OVER (ORDER BY pair_count DESC, first_invoice, product_
 FROM ({_RANKED_PAIRS}) ORDER BY pair_rank LIMIT 10
 """
 
+PRODUCT_PAIRS_LIFT_SQL = f"""
+WITH bi AS (SELECT DISTINCT invoice_no, description FROM ({SALES_SQL}) WHERE invoice_no IS NOT NULL AND description IS NOT NULL),
+nb AS (SELECT count(DISTINCT invoice_no) AS baskets FROM bi),
+ni AS (SELECT description, count(*) AS n FROM bi GROUP BY description),
+p AS (SELECT a.description AS product_a, b.description AS product_b, count(*) AS pair_count
+      FROM bi a JOIN bi b ON a.invoice_no = b.invoice_no AND a.description < b.description GROUP BY 1, 2 HAVING count(*) >= 15)
+SELECT product_a, product_b, pair_count, 100.0 * pair_count / baskets AS support_pct, 100.0 * pair_count / x.n AS confidence_ab_pct,
+       100.0 * pair_count / y.n AS confidence_ba_pct, 1.0 * pair_count * baskets / (x.n * y.n) AS lift
+FROM p JOIN ni x ON x.description = product_a JOIN ni y ON y.description = product_b CROSS JOIN nb
+"""
+
 PRODUCT_PAIRS_BY_COUNTRY_SQL = f"""
 WITH s AS (SELECT * FROM ({SALES_SQL}) WHERE country IS NOT NULL AND description IS NOT NULL AND invoice_no IS NOT NULL),
 pop AS (SELECT country, description FROM (

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions import month_start, pct, year_month
 from tillroll.operators.prepare import SALES_SQL
+from tillroll.schema import SUM_TYPE
 
 
 def cohort_activity(sales: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -63,6 +64,26 @@ def cohort_retention(sales: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("retention_pct", pct(F.col("customers"), size))
 
 
+def cohort_revenue_retention(sales: DataFrame) -> DataFrame:
+    """Revenue of every cohort and offset on the full grid, also as a percent of the cohort's first month."""
+    months = sales.groupBy("customer_id", year_month("invoice_date").alias("order_month")).agg(
+        F.sum("total_amount").alias("_amount")
+    )
+    own = Window.partitionBy("customer_id")
+    first = F.to_date(F.min("order_month").over(own), "yyyy-MM")
+    index = F.months_between(F.to_date("order_month", "yyyy-MM"), "_cohort").cast("int")
+    cells = (
+        months.withColumn("_cohort", first)
+        .groupBy(year_month("_cohort").alias("cohort_month"), index.alias("cohort_index"))
+        .agg(F.sum("_amount").alias("_amount"))
+    )
+    grid = cells.select("cohort_month").distinct().crossJoin(cells.select("cohort_index").distinct())
+    revenue = F.coalesce("_amount", F.lit(0)).cast(SUM_TYPE)
+    full = grid.join(cells, ["cohort_month", "cohort_index"], "left").withColumn("revenue", revenue).drop("_amount")
+    start = F.max(F.when(F.col("cohort_index") == 0, F.col("revenue"))).over(Window.partitionBy("cohort_month"))
+    return full.withColumn("revenue_pct", pct(F.col("revenue"), start))
+
+
 def cohort_offsets(retention: DataFrame) -> list[int]:
     """The month offsets on the grid, ascending (a handful of integers, bounded by the calendar)."""
     return sorted(r[0] for r in retention.select("cohort_index").distinct().collect())
@@ -136,6 +157,19 @@ SELECT *, 100.0 * customers / max(customers) FILTER (WHERE cohort_index = 0) OVE
 FROM ({COHORT_COUNTS_SQL})
 """
 
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH a AS ({COHORT_ACTIVITY_SQL}),
+cells AS (SELECT a.cohort_month, a.cohort_index, sum(s.total_amount) AS revenue
+          FROM ({SALES_SQL}) s JOIN a ON a.customer_id = s.customer_id AND a.order_month = strftime(s.invoice_date, '%Y-%m')
+          GROUP BY 1, 2),
+grid AS (SELECT c.cohort_month, o.cohort_index, coalesce(cells.revenue, 0) AS revenue
+         FROM (SELECT DISTINCT cohort_month FROM cells) c CROSS JOIN (SELECT DISTINCT cohort_index FROM cells) o
+         LEFT JOIN cells ON cells.cohort_month = c.cohort_month AND cells.cohort_index = o.cohort_index)
+SELECT *, 100.0 * CAST(revenue AS DOUBLE) / CAST(max(revenue) FILTER (WHERE cohort_index = 0) OVER (PARTITION BY cohort_month) AS DOUBLE)
+         AS revenue_pct
+FROM grid
+"""
+
 COHORT_SUMMARY_SQL = f"""
 SELECT count(DISTINCT cohort_month) AS cohorts,
        coalesce(avg(retention_pct) FILTER (WHERE cohort_index = 1), 0.0) AS offset1_pct,

@@ -104,6 +104,34 @@ def top_products_by_revenue(sales: DataFrame, n: int = 5) -> DataFrame:
     return _top_products(sales, _revenue(), "revenue", n)
 
 
+def product_catalogue(sales: DataFrame) -> DataFrame:
+    """One row per product code: its usual name, how many names it had, first and last sale, units and revenue.
+
+    The usual name stands on most of the code's lines (the smallest on a tie).
+    Lines without a name count towards the totals.
+    """
+    names = (
+        sales.filter(F.col("stock_code").isNotNull())
+        .groupBy("stock_code", "description")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.min("invoice_date").alias("_first"),
+            F.max("invoice_date").alias("_last"),
+            F.sum("quantity").alias("_units"),
+            F.sum("total_amount").alias("_amount"),
+        )
+    )
+    named = F.when(F.col("description").isNotNull(), F.struct((-F.col("_lines")).alias("rank"), "description"))
+    return names.groupBy("stock_code").agg(
+        F.min(named)["description"].alias("description"),
+        F.count("description").alias("names"),
+        F.min("_first").alias("first_sale"),
+        F.max("_last").alias("last_sale"),
+        F.sum("_units").cast("bigint").alias("quantity"),
+        _revenue("_amount").alias("revenue"),
+    )
+
+
 def best_seller(sales: DataFrame) -> DataFrame:
     """Top description by units, and its percent of all units (null names included).
 
@@ -200,3 +228,13 @@ HAVING count(*) FILTER (WHERE quantity < 0 AND unit_price IS NOT NULL) > 0
     OR coalesce(sum(CAST(quantity AS DECIMAL(20,0)) * unit_price)
                 FILTER (WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0), 0) > 0
 """
+
+PRODUCT_CATALOGUE_SQL = f"""
+WITH s AS (SELECT * FROM ({SALES_SQL}) WHERE stock_code IS NOT NULL),
+n AS (SELECT stock_code, description, row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, description) AS r
+      FROM s WHERE description IS NOT NULL GROUP BY stock_code, description)
+SELECT s.stock_code, max(n.description) AS description, count(DISTINCT s.description) AS names,
+       min(invoice_date) AS first_sale, max(invoice_date) AS last_sale,
+       CAST(sum(quantity) AS BIGINT) AS quantity, sum(total_amount) AS revenue
+FROM s LEFT JOIN n ON n.stock_code = s.stock_code AND n.r = 1 GROUP BY s.stock_code
+"""

@@ -158,3 +158,8 @@ SELECT request_id, kind, label,
        CASE WHEN s <= e AND n > 0 THEN n ELSE 0 END AS line_count
 FROM l
 """
+
+REQUESTS_BY_MARKET_SQL = f"""
+SELECT q.country, strftime(q.requested_at, '%Y-%m') AS request_month, count(*) AS requests
+FROM ({REPORT_BATCH_SQL}) r JOIN report_requests q USING (request_id) WHERE r.status = 'written' GROUP BY 1, 2
+"""

@@ -146,6 +146,11 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.top_products_by_revenue(_sales(spark, tables_dir))
 
 
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product code with its usual name and total sales."""
+    return kpi.product_catalogue(_sales(spark, tables_dir))
+
+
 def best_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product name with the most units and its share of all units."""
     return kpi.best_seller(_sales(spark, tables_dir))
@@ -265,6 +270,11 @@ def product_pairs_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.product_pairs(_sales(spark, tables_dir), groups=["country"])
 
 
+def product_pairs_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs on 15 invoices or more, strongest lift first."""
+    return basket.product_pairs_lift(_sales(spark, tables_dir))
+
+
 def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten leading pairs as ranked, labelled cross-sell suggestions."""
     return basket.cross_sell(_sales(spark, tables_dir))
@@ -294,6 +304,11 @@ def cohort_retention_by_country(spark: SparkSession, tables_dir: str) -> DataFra
     return cohort.cohort_retention(sales, ["country"])
 
 
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of each cohort by months since its first purchase."""
+    return cohort.cohort_revenue_retention(_sales(spark, tables_dir))
+
+
 def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort retention pivoted to one column per month offset."""
     return cohort.cohort_matrix(cohort.cohort_retention(_sales(spark, tables_dir)))
@@ -543,6 +558,11 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.report_batch(clean, requests, f"{out}/reports")
 
 
+def served_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report requests that have sales to report, counted per market and month of request."""
+    return jobs.served_requests(_valid(spark, tables_dir), spark.read.parquet(f"{tables_dir}/report_requests.parquet"))
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly run: clean the lines, compute and write every dashboard table."""
     return jobs.daily_refresh(raw_lines(spark, tables_dir), run_dir(spark, "daily_refresh"))

@@ -170,25 +170,41 @@ def request_status(clean: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def served_requests(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """How many requests of each market and month have sales to report, to size the report queue."""
+    served = request_status(clean, requests).filter(F.col("status") == "written").select("request_id")
+    return (
+        requests.join(served, "request_id")
+        .groupBy("country", F.date_format("requested_at", "yyyy-MM").alias("request_month"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+
+
 def report_batch(
     clean: DataFrame, requests: DataFrame, out_dir: str, workers: int = 16
 ) -> DataFrame:
     """Serve a queue of report requests; returns one status row per request.
 
     Only written requests produce tables. Requests repeating an earlier one
-    (same report name) share its tables instead of writing them twice.
+    (same kind, market and days) share its tables instead of writing them twice.
+    Names lose their blanks: where two markets would get one name, the tables
+    of the later request stand under the name with its request id appended.
     Reports are independent small jobs, so ``workers`` of them run at once.
     """
     statuses = request_status(clean, requests).cache()
-    todo = {}
+    todo, names = {}, {}
     for r in statuses.filter(F.col("status") == "written").orderBy("request_id").collect():
-        todo.setdefault(r["report_name"], r)
+        filters = (r["kind"], r["country"], r["start"], r["end"])
+        if filters not in todo:
+            todo[filters] = r
+            clash = r["report_name"] in names.values()
+            names[r["request_id"]] = f"{r['report_name']}-{r['request_id']}" if clash else r["report_name"]
 
     def one(r):
         sales = prepare.filter_sales(clean, r["country"], r["start"], r["end"])
         tables = reports.build_report(r["kind"], sales, r["label"])
-        reports.write_report(tables, out_dir, r["report_name"])
-        log.info("wrote report %s", r["report_name"])
+        reports.write_report(tables, out_dir, names[r["request_id"]])
+        log.info("wrote report %s", names[r["request_id"]])
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         list(pool.map(one, todo.values()))
