@@ -59,7 +59,7 @@ def test_report_batch_writes_only_written_requests(spark, sf0001):
 def test_daily_refresh_writes_every_table(spark, sf0001):
     out = run_dir(spark, "test_daily_refresh")
     manifest = {r["table"]: r for r in jobs.daily_refresh(read_lines(spark, os.path.join(sf0001, "invoice_lines.parquet")), out).collect()}
-    for name in ("clean_lines", "kpis", "quality_checks", "rfm_segments", "cohort_retention", "product_pairs", "churn_overview"):
+    for name in ("clean_lines", "kpis", "quality_checks", "rfm_segments", "cohort_retention", "product_pairs", "churn_overview", "country_list", "date_bounds", "issue_distribution", "home_market_share", "overseas_top_markets", "cohort_matrix"):
         assert name in manifest
         assert os.path.isdir(manifest[name]["path"])
     assert manifest["kpis"]["rows"] == 1

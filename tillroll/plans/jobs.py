@@ -224,14 +224,17 @@ def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
     scores = rfm.rfm_scores(cust)
     segments = rfm.rfm_segments(scores)
     stats = rfm.segment_stats(segments)
-    retention = cohort.cohort_retention(sales)
+    retention = cut_lineage(cohort.cohort_retention(sales))
     run = ChurnRun(cust)
 
     tables: dict[str, DataFrame] = {
         "quality_checks": quality.quality_checks(raw),
+        "issue_distribution": quality.issue_distribution(raw),
         "cleaning_summary": quality.cleaning_summary(raw),
         "date_coverage": quality.date_coverage(raw),
         "quality_verdict": quality.quality_verdict(raw),
+        "country_list": prepare.country_list(valid),
+        "date_bounds": prepare.date_bounds(valid),
         "kpis": kpi.kpis(sales),
         "monthly_revenue": kpi.monthly_revenue(sales),
         "period_comparison": periods.period_comparison(sales),
@@ -244,12 +247,15 @@ def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
         "monthly_kpis_by_country": kpi.monthly_kpis_by_country(sales),
         "country_stats": geo.country_stats(sales),
         "top_market": geo.top_market(valid),
+        "home_market_share": geo.home_market_share(sales),
+        "overseas_top_markets": geo.overseas_top_markets(sales),
         "rfm_segments": segments,
         "segment_stats": stats,
         "rfm_insights": rfm.rfm_insights(stats),
         "product_pairs": basket.product_pairs(sales),
         "cross_sell": basket.cross_sell(sales),
         "cohort_retention": retention,
+        "cohort_matrix": cohort.cohort_matrix(retention),
         "cohort_summary": cohort.cohort_summary(retention),
         "best_cohort": cohort.best_cohort(retention),
         "revenue_trend": regression.revenue_trend(sales),
