@@ -54,6 +54,17 @@ def test_groups_equal_brute_force(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pairs_among_many_that_share_a_passage(spark):
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    # Of each passage's documents, the last two add little to it and are 0.82 alike; all others stay below 0.76.
+    texts = [f"{own(f'p{p}', 201)} {own(f'd{p}y{i}', 45 if i < 798 else 22)}" for p in range(3) for i in range(800)]
+    ids = random.Random(3).sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.groups(docs, shingle_words=2).collect()}
+    alike = {ids[i]: min(ids[i], ids[i ^ 1]) for p in range(3) for i in (800 * p + 798, 800 * p + 799)}
+    assert got == {i: alike.get(i, i) for i in ids}
+
+
 def test_repeated_and_missing_ids(spark):
     text = "some words that are long enough to make a few shingles of five words each"
     rows = [(5, text), (5, text), (None, text), (9, text), (5, "another text that is tied by its id alone"), (2, "another text that is tied by its id alone")]

@@ -14,7 +14,9 @@ the threshold. Every link is confirmed on the full sets.
    class of a bucket leads it, and each class is first compared with the three
    leaders it shares most buckets with. Where a bucket still holds several
    groups after that, classes of different groups are compared: all of them in
-   small buckets, the leader and several others per band in large ones. No bucket is ever expanded into all its pairs.
+   small buckets, and in large ones all whose shingles allow the threshold.
+   Those are found by a join on each set's rarest shingles, so a passage that
+   many documents share does not pair them all.
 4. Links are joined to connected groups by alternating star contractions.
 
 Texts that are null or have no words are linked with nothing. Rows with the
@@ -33,8 +35,8 @@ from tillroll.workspace import cut_lineage
 
 BANDS, WIDTH = 30, 5  # a pair at 0.8 shares no bucket once in 150,000 times
 SMALL_BUCKET = 24
-REPRESENTATIVES = 6
 FIRST_LEADERS = 3
+PART_ROWS = 500
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -130,6 +132,42 @@ def _alike(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, pe
     return near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(by_sets, "a long, b long")
 
 
+def _possible(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of classes with different roots that can reach the threshold.
+
+    Two sets of n and m shingles need ``percent * (n + m) / (100 + percent)``
+    common ones. With shingles ordered alike in all sets, the first common one
+    then stands early in both. Rare shingles come first, so few sets meet there.
+    """
+
+    def run(batches):
+        for batch in slices(batches, "text"):
+            row, key, _ = shingles(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays([batch.column("label").take(pa.array(row)), pa.array(key.view(np.int64))], names=["label", "key"])
+
+    held = texts.withColumnRenamed("doc_id", "label").join(classes, "label", "left_semi").select("label", "text")
+    held = cut_lineage(held.mapInArrow(run, "label long, key long"))
+    often = held.groupBy("key").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("often", "key"))
+    least = lambda n, m: F.ceil(percent * (F.col(n) + F.col(m)) / (100 + percent) - 1e-9)
+    early = held.join(often, "key").withColumn("at", place).where("often > 1").join(classes, "label")
+    early = cut_lineage(early.where(F.col("at") <= F.col("n_shingles") - F.ceil(percent * F.col("n_shingles") / 100 - 1e-9) + 1))
+
+    # The smaller set of a pair is dealt over parts of a frequent shingle, the larger one visits them all.
+    parts = F.ceil(F.col("often") / PART_ROWS).cast("int")
+    x = early.where(F.col("at") <= F.col("n_shingles") - least("n_shingles", "n_shingles") + 1)
+    x = x.select("key", F.pmod(F.xxhash64("label"), parts).cast("int").alias("part"), *(F.col(c).alias(f"{c}_x") for c in ("label", "root", "n_shingles", "at")))
+    y = early.select("key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *(F.col(c).alias(f"{c}_y") for c in ("label", "root", "n_shingles", "at")))
+    needed = least("n_shingles_x", "n_shingles_y")
+    smaller = F.struct("n_shingles_x", "label_x") < F.struct("n_shingles_y", "label_y")
+    reach = (F.col("at_x") <= F.col("n_shingles_x") - needed + 1) & (F.col("at_y") <= F.col("n_shingles_y") - needed + 1)
+    met = x.join(y, ["key", "part"]).where("root_x <> root_y").where(smaller & reach)
+    # Up to the last common shingle seen all are counted; behind it no more can be common than are left.
+    left = F.least(F.col("n_shingles_x") - F.max("at_x"), F.col("n_shingles_y") - F.max("at_y"))
+    pairs = met.groupBy("label_x", "label_y", "n_shingles_x", "n_shingles_y").agg((F.count("*") + left).alias("most")).where(F.col("most") >= needed)
+    return pairs.select(F.greatest("label_x", "label_y").alias("a"), F.least("label_x", "label_y").alias("b"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Columns ``label`` and ``root`` (smallest label reachable) for every linked label."""
     links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
@@ -175,11 +213,8 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     grouped = cut_lineage(grouped.join(split, "band").select("band", "label", "n_shingles", "root", "n"))
     small = grouped.where(F.col("n") <= SMALL_BUCKET)
     pairs = small.alias("x").join(small.alias("y"), "band").where("x.root <> y.root and x.label > y.label").where(fits("x.n_shingles", "y.n_shingles")).select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
-    large = grouped.where(F.col("n") > SMALL_BUCKET)
-    orders = [F.col("label"), *(F.xxhash64("label", "band", F.lit(i)) for i in range(REPRESENTATIVES))]
-    picks = [F.min(F.struct(order.alias("by"), "label", "root", "n_shingles")) for order in orders]
-    chosen = large.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("picks")).select("band", F.explode("picks").alias("p"))
-    others = large.join(chosen, "band").where("root <> p.root").where(fits("n_shingles", "p.n_shingles")).select(F.greatest("label", "p.label").alias("a"), F.least("label", "p.label").alias("b"))
+    large = grouped.where(F.col("n") > SMALL_BUCKET).select("label", "n_shingles", "root").distinct()
+    others = _possible(large, texts, shingle_words, percent)
     tested = pairs.unionAll(others).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionAll(_alike(tested, classes, texts, shingle_words, percent))
 
