@@ -17,8 +17,9 @@ def plain(text):
     for template, label in scan.TEMPLATES.items():
         own = set(split(template))
         for a in range(0, len(w) + scan.BLOCK, scan.BLOCK // 2):
-            common = len(own & set(w[max(0, a - scan.BLOCK // 2) : a + scan.BLOCK // 2]))
-            if common >= math.ceil(len(own) * 0.8 - 1e-9):
+            block = set(w[max(0, a - scan.BLOCK // 2) : a + scan.BLOCK // 2])
+            common = len(own & block)
+            if common >= math.ceil(len(own) * 0.8 - 1e-9) and block.issuperset(split(scan.NAMES.get(template, ""))):
                 labels.add(label)
                 share = max(share, common / len(own))
     at = [i for i, _ in places]
@@ -39,6 +40,18 @@ def test_equals_plain_scan(spark):
     assert {r.doc_id: tuple(r)[1:] for r in got} == {d: plain(t) for d, t in docs}
 
 
+def test_notices_of_other_licenses(spark):
+    texts = {
+        "Released under the BSD License": [],
+        "Licensed under the Mozilla Public License, Version 2.0": ["mpl"],
+        "Licensed under CC BY 4.0": [],
+        "Released under MIT License": ["mit"],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+    }
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert [r.labels for r in scan.scan(docs).orderBy("doc_id").collect()] == [*texts.values()]
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "mit license"), (1, "mit license"), (None, "mit license")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_base) for r in scan.scan(docs).collect()) == [(0, 0), (1, 1), (1, 1)]

@@ -5,7 +5,8 @@ the phrases and templates hold.
 
 - Phrases: places where the words of a phrase stand one after the other.
 - Templates: a text block matches a template when it holds at least
-  ``threshold`` of its distinct words. Blocks are runs of ``BLOCK`` words that
+  ``threshold`` of its distinct words, and all words that name its license: in
+  a short notice the name may be the only word that differs. Blocks are runs of ``BLOCK`` words that
   overlap by half, so a notice lies whole in one of them, across line breaks
   too. Words are ordered by their frequency in all documents, rarest first. A
   matching block must hold one of a template's first words (prefix filter), as
@@ -41,6 +42,15 @@ TEMPLATES = {
     "Mozilla Public License, version 2.0": "mpl",
     "All rights reserved": "all-rights-reserved",
 }
+# The words of a template that tell its license from others; the rest are told apart by their wording.
+NAMES = {
+    "Released under the MIT License": "MIT",
+    "Licensed under the Apache License, Version 2.0": "Apache",
+    "This work is licensed under the GNU General Public License, version 3": "General Public",
+    "Licensed under CC BY-NC 4.0": "CC BY-NC",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "Creative Commons Attribution",
+    "Mozilla Public License, version 2.0": "Mozilla",
+}
 BLOCK = 48
 
 
@@ -59,11 +69,12 @@ def _blocks(postings: DataFrame) -> DataFrame:
 
 def _template_blocks(index: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """``doc_id``, ``label`` and the share of the template's words, for every matching block."""
-    words = templates.select("template", "label", F.explode(F.array_distinct("words")).alias("word"))
+    words = templates.select("template", "label", "names", F.explode(F.array_distinct("words")).alias("word")).withColumn("naming", F.array_contains("names", F.col("word")))
     counts = index.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("template").orderBy(F.coalesce("n", F.lit(0)), "word"))
     size = F.count("*").over(Window.partitionBy("template"))
-    ranked = words.join(small(counts), "word", "left").select("template", "label", "word", rank.alias("rank"), size.alias("size"))
+    names = F.count_if("naming").over(Window.partitionBy("template"))
+    ranked = words.join(small(counts), "word", "left").select("template", "label", "word", "naming", rank.alias("rank"), size.alias("size"), names.alias("names"))
     ranked = cut_lineage(ranked.withColumn("needed", F.ceil(F.col("size") * threshold - 1e-9)))
     prefix = ranked.where("rank <= size - needed + 1")
 
@@ -73,15 +84,21 @@ def _template_blocks(index: DataFrame, templates: DataFrame, threshold: float) -
     holders = cut_lineage(candidates.select("doc_id").distinct())
     held = _blocks(named.join(small(holders), "doc_id").join(small(ranked.drop("label")), "word"))
     full = held.join(candidates, ["doc_id", "block", "template"]).where("rank >= first and size - first + 1 >= needed")
-    shares = full.groupBy("doc_id", "block", "label", "template", "size", "needed").agg(F.count_distinct("word").alias("common"))
-    return shares.where("common >= needed").select("doc_id", "label", (F.col("common") / F.col("size")).alias("share"))
+    shares = full.groupBy("doc_id", "block", "label", "template", "size", "needed", "names").agg(F.count_distinct("word").alias("common"), F.count_distinct(F.when(F.col("naming"), F.col("word"))).alias("named"))
+    return shares.where("common >= needed and named = names").select("doc_id", "label", (F.col("common") / F.col("size")).alias("share"))
+
 
+def scan(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, threshold: float = 0.8, names: dict[str, str] | None = None) -> DataFrame:
+    """Per row: ``n_words``, phrase places (``n_base``, ``first_word``, ``last_word``, ``base_labels``), all ``labels``, and ``score``.
 
-def scan(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, threshold: float = 0.8) -> DataFrame:
-    """Per row: ``n_words``, phrase places (``n_base``, ``first_word``, ``last_word``, ``base_labels``), all ``labels``, and ``score``."""
+    ``names`` gives, by template, those of its words that a matching block must hold.
+    """
     spark = docs.sparkSession
     table = lambda texts, name: spark.createDataFrame([*texts.items()], f"{name} string, label string").withColumn("words", word_index.words(name))
     phrases, templates = table(PHRASES if phrases is None else phrases, "phrase"), table(TEMPLATES if templates is None else templates, "template")
+    names = NAMES if names is None else names
+    named = spark.createDataFrame([*names.items()], "template string, names string").withColumn("names", word_index.words("names"))
+    templates = templates.join(F.broadcast(named), "template", "left").withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     index = word_index.build(docs, phrases.select(F.explode("words").alias("word")).unionAll(templates.select(F.explode("words").alias("word"))))
     base = _phrase_places(index, phrases).select("doc_id", "label", "pos", F.lit(1.0).alias("share"))
     more = _template_blocks(index, templates, threshold).select("doc_id", "label", F.lit(None).cast("int").alias("pos"), "share")
