@@ -21,8 +21,6 @@ without frequent phrases gives no rows.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import sorted_arrays as arrays
-from tillroll.llm.text_arrays import _LOWER, mix, raw_bytes, slices, text_bytes, words
+from tillroll.llm.text_arrays import lower, mix, range_texts, raw_bytes, slices, text_bytes, text_keys, words
 from tillroll.workspace import cut_lineage
 
 LONGEST = 3
@@ -42,19 +40,13 @@ _BREAKS = _ENDS.copy()
 _BREAKS[[9, 32]] = True
 
 
-def _language_keys(languages: pa.Array) -> np.ndarray:
-    coded = languages.dictionary_encode()
-    keys = [int.from_bytes(hashlib.blake2b(x.as_py().encode(), digest_size=8).digest(), "little") for x in coded.dictionary]
-    return np.array(keys, np.uint64)[coded.indices.to_numpy()]
-
-
 def _phrases(batch: pa.RecordBatch):
     """The words of a batch, and per length the first words and hashes of all phrases within pieces."""
     w = words(batch.column("text"), _BREAKS)
     _, data = raw_bytes(batch.column("text"))
     piece = np.cumsum(_ENDS[data]) if len(data) else np.zeros(0, np.int64)
     piece = piece[w.start] if len(w.start) else piece
-    language = _language_keys(batch.column("lang"))[w.row]
+    language = text_keys(batch.column("lang"))[w.row]
     found, key = [], language
     for n in range(LONGEST):
         stop = max(0, len(w.key) - n)
@@ -69,13 +61,10 @@ def _texts(data: np.ndarray, w, first: np.ndarray, length: np.ndarray) -> pa.Arr
     size = w.end - w.start
     begin = np.concatenate([[0], np.cumsum(size + 1)])
     joined = np.full(begin[-1], 32, np.uint8)
-    place = np.arange(size.sum())
-    shift = np.concatenate([[0], np.cumsum(size)])[:-1]
-    joined[place + np.repeat(np.arange(len(size)), size)] = _LOWER[data[place + np.repeat(w.start - shift, size)]]
-    span = begin[first + length] - 1 - begin[first]
-    offsets = np.concatenate([[0], np.cumsum(span)])
-    chars = joined[np.arange(offsets[-1]) + np.repeat(begin[first] - offsets[:-1], span)]
-    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(chars)).cast(pa.string())
+    order = np.arange(size.sum())
+    before = np.cumsum(size) - size
+    joined[order + np.repeat(np.arange(len(size)), size)] = lower(data[order + np.repeat(w.start - before, size)])
+    return range_texts(joined, begin[first], begin[first + length] - 1)
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:

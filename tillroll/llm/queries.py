@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import collocations, decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, personal_data, piece_sampling, quality_classifier, toxicity
+from tillroll.llm import collocations, decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, personal_data, piece_sampling, quality_classifier, source_divergence, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.llm.text_arrays import prefer_short_batches
 from tillroll.workspace import run_dir
@@ -109,3 +109,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 strongest word pairs and triples of every language among those that occur ten times or more."""
     return collocations.collocations(_table(spark, sf_dir, "documents"), run_dir(spark, "collocations"))
+
+
+def source_divergence_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of every language stand apart, and the 50 terms that mark each source most."""
+    return source_divergence.divergence(_table(spark, sf_dir, "documents"))

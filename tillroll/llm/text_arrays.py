@@ -8,6 +8,7 @@ memory stays flat however many rows a batch carries.
 from __future__ import annotations
 
 import ctypes
+import hashlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -132,6 +133,25 @@ def words(column: pa.Array, breaks: np.ndarray = SPACE, lower: bool = True) -> W
     return Words(start, end, row, key, np.bincount(row, minlength=len(column)))
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
+def range_texts(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte ranges as texts; ranges must begin and end between characters."""
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    chars = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(chars)).cast(pa.string())
+
+
+def text_keys(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text of a column with few distinct ones."""
+    coded = column.dictionary_encode()
+    keys = [int.from_bytes(hashlib.blake2b(x.as_py().encode(), digest_size=8).digest(), "little") for x in coded.dictionary]
+    return np.array(keys, np.uint64)[coded.indices.to_numpy()]
+
+
 def sums_by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(row, weights=values, minlength=rows)
 
