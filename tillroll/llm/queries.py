@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import collocations, decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, personal_data, piece_sampling, quality_classifier, source_divergence, toxicity
+from tillroll.llm import collocations, decontamination, kneser_ney, language_id, license_scan, near_duplicates, nearest_vectors, page_text, personal_data, piece_sampling, quality_classifier, source_divergence, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.llm.text_arrays import prefer_short_batches
 from tillroll.workspace import run_dir
@@ -114,3 +114,8 @@ def language_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the sources of every language stand apart, and the 50 terms that mark each source most."""
     return source_divergence.divergence(_table(spark, sf_dir, "documents"))
+
+
+def main_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(_table(spark, sf_dir, "pages"))
