@@ -32,7 +32,7 @@ from tillroll.llm.text_arrays import lower, mix, range_texts, raw_bytes, slices,
 from tillroll.workspace import cut_lineage
 
 LONGEST = 3
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _FLUSH = 4_000_000
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -118,7 +118,7 @@ def _candidates(source: DataFrame, folder: str, support: int, shards: int, part_
     return files
 
 
-def phrase_counts(docs: DataFrame, folder: str, support: int = 10, shards: int = 4, part_bytes: int = 24_000_000, file_bytes: int = 2_000_000_000) -> DataFrame:
+def phrase_counts(docs: DataFrame, folder: str, support: int = 10, shards: int = 4, part_bytes: int = 12_000_000, file_bytes: int = 2_000_000_000) -> DataFrame:
     """Exact counts of all phrases of one to three words with ``support`` or more occurrences.
 
     Columns: ``lang``, ``size`` (words), ``phrase``, ``f``. A row of size 0 per
