@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import sorted_arrays as arrays
-from tillroll.llm.text_arrays import lower, mix, range_texts, raw_bytes, slices, text_bytes, text_keys, words
+from tillroll.llm.text_arrays import added_up, lower, mix, range_texts, raw_bytes, slices, text_bytes, text_keys, words
 from tillroll.workspace import cut_lineage
 
 LONGEST = 3
@@ -134,17 +134,24 @@ def phrase_counts(docs: DataFrame, folder: str, support: int = 10, shards: int =
 
     def count(batches):
         lists = [arrays.load(folder, str(f)) for f in range(files)]
-        for batch in slices(batches, "text", _SLICE):
+
+        def found_in(batch):
             w, data, found = _phrases(batch)
             first = np.concatenate([f for f, _ in found])
             length = np.repeat(np.arange(1, LONGEST + 1), [len(f) for f, _ in found])
             keys, at, times = np.unique(np.concatenate([k for _, k in found]), return_index=True, return_counts=True)
             edges = np.searchsorted(_part(keys, files), np.arange(files + 1))
             known = np.concatenate([arrays.find(some, keys[a:b])[1] for some, a, b in zip(lists, edges, edges[1:])])
-            first, length, times = first[at[known]], length[at[known]], times[known]
-            languages = batch.column("lang")
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(w.row[first])), pa.array(length.astype(np.int32)), _texts(data, w, first, length), pa.array(times)], names=["lang", "size", "phrase", "f"])
-            yield pa.RecordBatch.from_arrays([languages, pa.array(np.zeros(len(languages), np.int32)), pa.array([""] * len(languages)), pa.array(w.per_row)], names=["lang", "size", "phrase", "f"])
+            first, length, keys, times = first[at[known]], length[at[known]], keys[known], times[known]
+            # Beside the phrases, one row per language holds the number of its words.
+            of_lang, row, place = np.unique(text_keys(batch.column("lang")), return_index=True, return_inverse=True)
+            total = np.bincount(place, w.per_row).astype(np.int64)
+            texts = pa.concat_arrays([_texts(data, w, first, length), pa.array([""] * len(row))])
+            languages = batch.column("lang").take(pa.array(np.concatenate([w.row[first], row])))
+            columns = [languages, pa.array(np.concatenate([length, 0 * row]).astype(np.int32)), texts, pa.array(np.concatenate([times, total]))]
+            return np.concatenate([keys, of_lang]), pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "f"])
+
+        yield from added_up(map(found_in, slices(batches, "text", _SLICE)), "phrase", ("f",))
 
     counted = source.mapInArrow(count, "lang string, size int, phrase string, f long")
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= support) | (F.col("size") == 0))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text_arrays import lower, mix, range_texts, raw_bytes, slices, text_bytes, text_keys, words
+from tillroll.llm.text_arrays import added_up, lower, mix, range_texts, raw_bytes, slices, text_bytes, text_keys, words
 from tillroll.workspace import cut_lineage
 
 SMOOTHING = 5
@@ -39,18 +39,20 @@ _BREAKS[[*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 def term_counts(docs: DataFrame) -> DataFrame:
     """Columns ``lang``, ``source``, ``term``, ``n`` (occurrences) and ``docs``; the empty term stands once for each group."""
 
+    def found_in(batch):
+        w = words(batch.column("text"), _BREAKS)
+        _, data = raw_bytes(batch.column("text"))
+        group = mix(text_keys(batch.column("lang")) * np.uint64(3) + text_keys(batch.column("source")))
+        of_group, row = np.unique(group, return_index=True)
+        keys, first, place, n = np.unique(mix(group[w.row] * np.uint64(3) + w.key), return_index=True, return_inverse=True, return_counts=True)
+        seen = np.unique(place * np.int64(batch.num_rows) + w.row) // batch.num_rows
+        side = batch.select(["lang", "source"]).take(pa.array(np.concatenate([w.row[first], row])))
+        terms = pa.concat_arrays([range_texts(lower(data), w.start[first], w.end[first]), pa.array([""] * len(row))])
+        counts = [pa.array(np.concatenate([x, 0 * row])) for x in (n, np.bincount(seen, minlength=len(keys)))]
+        return np.concatenate([keys, of_group]), pa.RecordBatch.from_arrays([*side.columns, terms, *counts], names=["lang", "source", "term", "n", "docs"])
+
     def count(batches):
-        for batch in slices(batches, "text", _SLICE):
-            w = words(batch.column("text"), _BREAKS)
-            _, data = raw_bytes(batch.column("text"))
-            group = mix(text_keys(batch.column("lang")) * np.uint64(3) + text_keys(batch.column("source")))
-            _, of_group = np.unique(group, return_index=True)
-            keys, first, place, n = np.unique(mix(group[w.row] * np.uint64(3) + w.key), return_index=True, return_inverse=True, return_counts=True)
-            seen = np.unique(place * np.int64(batch.num_rows) + w.row) // batch.num_rows
-            terms = range_texts(lower(data), w.start[first], w.end[first])
-            for rows, term, n, found in ((w.row[first], terms, n, np.bincount(seen, minlength=len(keys))), (of_group, pa.array([""] * len(of_group)), 0 * of_group, 0 * of_group)):
-                side = batch.select(["lang", "source"]).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*side.columns, term, pa.array(n), pa.array(found)], names=["lang", "source", "term", "n", "docs"])
+        yield from added_up(map(found_in, slices(batches, "text", _SLICE)), "term", ("n", "docs"))
 
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     counted = docs.select(text("lang"), text("source"), text_bytes("text").alias("text")).mapInArrow(count, "lang string, source string, term string, n long, docs long")

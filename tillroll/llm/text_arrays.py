@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +153,36 @@ def text_keys(column: pa.Array) -> np.ndarray:
     return np.array(keys, np.uint64)[coded.indices.to_numpy()]
 
 
+def added_up(tables: Iterable[tuple[np.ndarray, pa.RecordBatch]], text: str, sums: tuple[str, ...], rows: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """The tables with rows of equal key made one and their ``sums`` added up, some ``rows`` at a time.
+
+    Rows whose keys are equal by chance, but whose ``text`` differs, stay apart.
+    """
+
+    def one(held):
+        keys, table = np.concatenate([k for k, _ in held]), pa.Table.from_batches([b for _, b in held]).combine_chunks()
+        _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        same = pc.equal(table[text], table[text].take(pa.array(first[place]))).to_numpy()
+        place = np.where(same, place, len(first) + np.cumsum(~same) - 1)
+        first = np.concatenate([first, np.flatnonzero(~same)])
+        out = table.take(pa.array(first))
+        for name in sums:
+            total = np.zeros(len(first), np.int64)
+            np.add.at(total, place, table[name].to_numpy())
+            out = out.set_column(out.schema.get_field_index(name), name, pa.array(total))
+        return out.to_batches()
+
+    held, size = [], 0
+    for keys, table in tables:
+        held.append((keys, table))
+        size += len(keys)
+        if size > rows:
+            yield from one(held)
+            held, size = [], 0
+    if size:
+        yield from one(held)
+
+
 def sums_by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(row, weights=values, minlength=rows)
 
