@@ -6,17 +6,19 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from tillroll.operators import kpi, prepare
-from tillroll.plans import catalog
+from tillroll.plans import catalog, jobs
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
-from tillroll.sources.lines import jdbc_options, read_lines
+from tillroll.sources.lines import jdbc_options, load_with_fallback, read_lines
 
 # Made-up export rows: ids written as floats, 'NaN' numbers, blanks and a leading-zero code.
 CSV = """invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country
-536365,085123A,WHITE HANGING HEART,6,2010-12-01 08:26:00,2.55,17850.0,United Kingdom
-536366,22633,HAND WARMER,NaN,2010-12-01 08:28:00,1.85,17850.0,United Kingdom
-C536379,D,Discount,-1,2010-12-01 09:41:00,27.50,14527.0,United Kingdom
-536380,22961,JAM MAKING SET, 24 ,2010-12-01 09:41:00,nan,,France
+700101,004417b,TIN ROBOT MONEY BOX,6,2022-03-04 08:26:00,2.55,31007.0,United Kingdom
+700102,51880,PAPER KITE BLUE,NaN,2022-03-04 08:28:00,1.85,31007.0,United Kingdom
+C700103,MANUAL,Goodwill,-1,2022-03-04 09:41:00,27.50,31020.0,United Kingdom
+700104,51902,WOODEN SPOON SET, 24 ,2022-03-04 09:41:00,nan,,France
 """
 
 
@@ -26,15 +28,62 @@ def test_csv_scan_types_text(spark, tmp_path):
     df = read_lines(spark, str(path), fmt="csv")
     assert df.schema == RAW_SCHEMA
     rows = {r["invoice_no"]: r for r in df.collect()}
-    assert rows["536365"]["stock_code"] == "085123A"
-    assert rows["536365"]["customer_id"] == 17850
-    assert rows["536366"]["quantity"] is None
-    assert rows["536380"]["quantity"] == 24
-    assert rows["536380"]["unit_price"] is None and rows["536380"]["customer_id"] is None
-    assert rows["C536379"]["invoice_date"] == dt.datetime(2010, 12, 1, 9, 41)
-    assert rows["536365"]["unit_price"] == Decimal("2.5500")
+    assert rows["700101"]["stock_code"] == "004417b"
+    assert rows["700101"]["customer_id"] == 31007
+    assert rows["700102"]["quantity"] is None
+    assert rows["700104"]["quantity"] == 24
+    assert rows["700104"]["unit_price"] is None and rows["700104"]["customer_id"] is None
+    assert rows["C700103"]["invoice_date"] == dt.datetime(2022, 3, 4, 9, 41)
+    assert rows["700101"]["unit_price"] == Decimal("2.5500")
     valid = prepare.clean_sales(df)
-    assert sorted(r["invoice_no"] for r in valid.collect()) == ["536365"]
+    assert sorted(r["invoice_no"] for r in valid.collect()) == ["700101"]
+
+
+def _dump(tmp_path, *records):
+    """A made-up text dump; every record lists its eight fields as written."""
+    folder = tmp_path / "dump"
+    folder.mkdir()
+    (folder / "part-0").write_text("".join("\t".join(r) + "\n" for r in records), newline="")
+    return str(folder)
+
+
+GOOD = ("0001", "0042a", "CUP", "3", "2022-01-31 23:59:00", "1.2500", "31007", "France ")
+
+
+def test_text_dump_keeps_every_value(spark, tmp_path):
+    odd = ("", r"a\\nb", r" \"tab\tbreak\nreturn\r\\ ", r"\N", "2022-02-01 00:00:00.123456", "-11062.0600", r"\N", "Côte, d'Ivoire\u2028")
+    empty = (r"\N",) * 8
+    source = _dump(tmp_path, GOOD, odd, empty, GOOD)
+    out = str(tmp_path / "tables")
+    raw = jobs.import_text_lines(spark, source, out)
+    assert raw.schema == RAW_SCHEMA
+    good = ("0001", "0042a", "CUP", 3, dt.datetime(2022, 1, 31, 23, 59), Decimal("1.2500"), 31007, "France ")
+    strange = ("", "a\\nb", ' \\"tab\tbreak\nreturn\r\\ ', None, dt.datetime(2022, 2, 1, 0, 0, 0, 123456), Decimal("-11062.0600"), None, "Côte, d'Ivoire\u2028")
+    assert sorted(map(tuple, raw.collect()), key=repr) == sorted([good, good, strange, (None,) * 8], key=repr)
+    clean = jobs.read_clean_lines(spark, f"{out}/clean_lines").collect()
+    assert [(r.invoice_no, r.total_amount) for r in clean] == [("0001", Decimal("3.7500"))] * 2
+
+
+@pytest.mark.parametrize("place, value", [(4, "2023-02-30 10:00:00"), (4, "2023"), (4, ""), (4, "2023-01-01 10:00:00+02:00"), (3, "many"), (3, "1.5"), (5, "1.23456"), (6, "99999999999999999999"), (7, "France\textra")])
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_unreadable_records_fail_the_import(spark, tmp_path, place, value, ansi):
+    bad = tuple(value if i == place else v for i, v in enumerate(GOOD))
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(Exception, match="unreadable|expected 8 fields"):
+        read_lines(session, _dump(tmp_path, GOOD, bad), fmt="text").collect()
+
+
+def test_partly_broken_source_falls_back(spark, sf0001, tmp_path):
+    folder = tmp_path / "lines"
+    raw = read_lines(spark, os.path.join(sf0001, "invoice_lines.parquet"))
+    raw.repartition(4).write.parquet(str(folder))
+    primary, fallback = (lambda: read_lines(spark, str(folder))), (lambda: raw.limit(7))
+    assert load_with_fallback(primary, fallback)[1] == "database"
+    # A made-up broken part file among good ones.
+    (folder / "part-99999-broken.parquet").write_bytes(b"PAR1 broken off")
+    df, served = load_with_fallback(primary, fallback)
+    assert served == "files" and df.count() == 7
 
 
 def test_parquet_round_trip_keeps_rows_and_types(spark, sf0001, tmp_path):

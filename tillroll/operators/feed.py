@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.functions import amount, is_valid, month_start
 from tillroll.functions.feedparse import (
@@ -37,6 +38,28 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(list(KEY))
 
 
+def taken_lines(feed: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """The keys of ``feed`` as stretches of consecutive lines: ``file_name``, ``first_line``, ``last_line``.
+
+    A whole file is one row per ``stretch`` lines, so the record of what has been
+    taken grows with the files, not with their lines.
+    """
+    # A very long file is numbered in several windows.
+    part = Window.partitionBy("file_name", F.floor(F.col("line_no") / stretch)).orderBy("line_no")
+    gap = (F.col("line_no") - F.row_number().over(part)).alias("_gap")
+    stretches = feed.select(*KEY, F.floor(F.col("line_no") / stretch).alias("_part"), gap).groupBy("file_name", "_part", "_gap")
+    return stretches.agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")).select("file_name", "first_line", "last_line")
+
+
+def new_lines(feed: DataFrame, taken: DataFrame) -> DataFrame:
+    """Distinct feed lines that lie in none of the ``taken`` stretches."""
+    ends = feed.agg(F.min("file_name").alias("low"), F.max("file_name").alias("high")).first()
+    # File names begin with the export day: only stretches of the same days are read.
+    same_days = taken.where(F.col("file_name").between(F.lit(ends["low"]), F.lit(ends["high"])))
+    known = same_days.withColumnRenamed("file_name", "_file")
+    return distinct_lines(feed).join(known, (F.col("file_name") == F.col("_file")) & F.col("line_no").between(F.col("first_line"), F.col("last_line")), "left_anti")
+
+
 def typed_lines(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every feed row with typed fields, ``reason`` (first failing field or null) and ``raw_value``.
 

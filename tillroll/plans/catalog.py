@@ -30,6 +30,7 @@ from tillroll.operators import (
 )
 from tillroll.plans import jobs
 from tillroll.plans.churn_run import SCORE_TABLE_SCHEMA, ChurnRun
+from tillroll.plans.history import SalesHistory
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources.feed import read_feed, read_feed_stream
 from tillroll.sources.lines import load_with_fallback as load_lines_with_fallback
@@ -436,21 +437,35 @@ def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_stream(spark, f"{tables_dir}/invoice_feed.[p]arquet", max_files_per_trigger=1000)
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> FeedIngest:
-    base = run_dir(spark, "ingest_feed")
+def _ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> FeedIngest:
+    base = target or run_dir(spark, "ingest_feed")
     ingest = FeedIngest(f"{base}/lines", f"{base}/quarantine", f"{base}/checkpoints")
     run_feed_ingest(ingest, _feed_stream(spark, tables_dir))
     return ingest
 
 
-def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the export feed as a typed line table partitioned by sale month, exactly once."""
-    return _ingest(spark, tables_dir).landed(spark)
+def ingest_feed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Land the export feed as a typed line table partitioned by sale month, exactly once.
 
+    With a ``target`` folder, a later call resumes there: it takes only new files.
+    """
+    return _ingest(spark, tables_dir, target).landed(spark)
 
-def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def ingest_feed_stream(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The same landing run as a stream over arriving export files."""
-    return _ingest(spark, tables_dir).landed(spark)
+    return _ingest(spark, tables_dir, target).landed(spark)
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add newly delivered export lines to the sales history; returns the monthly market figures.
+
+    With a ``target`` folder, a later call extends the history kept there.
+    """
+    history = SalesHistory(target or run_dir(spark, "sales_history"))
+    history.load(raw_lines(spark, tables_dir))
+    history.extend(read_feed(spark, _feed_path(tables_dir)))
+    return history.figures(spark)
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

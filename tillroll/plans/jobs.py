@@ -37,6 +37,7 @@ from tillroll.operators import (
 )
 from tillroll.plans.churn_run import ChurnRun
 from tillroll.schema import CLEAN_SCHEMA
+from tillroll.sources.lines import read_lines
 from tillroll.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,17 @@ def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType([*CLEAN_SCHEMA.fields, T.StructField("invoice_month", T.DateType())])).parquet(path)
 
 
+def import_text_lines(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Load a text dump of the line table: write the typed ``raw_lines`` and the ``clean_lines`` made from them.
+
+    Returns the raw lines as written: one per record, every value unchanged.
+    """
+    read_lines(spark, source, fmt="text").write.mode("errorifexists").parquet(f"{out_dir}/raw_lines")
+    raw = read_lines(spark, f"{out_dir}/raw_lines")
+    write_clean_lines(raw, f"{out_dir}/clean_lines")
+    return raw
+
+
 def _write_all(tables: dict[str, DataFrame], out_dir: str, workers: int = 16) -> list[tuple[str, str, int]]:
     """Write each table under ``out_dir/<name>``; returns (name, path, rows read back)."""
     spark = next(iter(tables.values())).sparkSession

@@ -57,3 +57,12 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("raw_value", T.StringType()),
     ]
 )
+
+# Stretches of feed lines that have been landed or quarantined.
+TAKEN_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("last_line", T.LongType()),
+    ]
+)

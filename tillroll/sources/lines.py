@@ -8,21 +8,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.feedparse import missing, parse_time
 from tillroll.schema import PRICE_TYPE, RAW_COLUMNS, RAW_SCHEMA
 
 log = logging.getLogger(__name__)
 
+CALENDAR_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,6})?)?)?$"
+
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read raw invoice lines from Parquet or CSV files with the declared schema.
 
     CSV files are read as text and typed by :func:`normalize_types`, so codes
     keep leading zeros and ids written as ``17850.0`` still become integers.
+    ``text`` files are database dumps, see :func:`dumped_fields`.
     """
     if fmt == "parquet":
         return spark.read.schema(RAW_SCHEMA).options(**options).parquet(path).select(*RAW_COLUMNS)
@@ -30,31 +35,68 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet", **options:
         text = ", ".join(f"`{c}` STRING" for c in RAW_COLUMNS)
         opts = {"header": "true", **options}
         return normalize_types(spark.read.schema(text).options(**opts).csv(path))
+    if fmt == "text":
+        return normalize_types(dumped_fields(spark.read.options(lineSep="\n", **options).text(path)))
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def _number_text(col: str) -> Column:
-    """Trimmed text with empty, 'nan' and 'n/a' (any case) as null."""
-    t = F.trim(F.col(col))
-    return F.when(F.lower(t).isin("", "nan", "n/a"), F.lit(None)).otherwise(t)
+def dumped_fields(lines: DataFrame) -> DataFrame:
+    """The eight fields, as text, of records in the tab-separated text format that databases dump and load.
+
+    One record per line, in the order of the line schema. ``\\N`` is null, and
+    an empty field is empty text. Tabs, line breaks and backslashes inside a
+    field are written ``\\t``, ``\\n``, ``\\r`` and ``\\\\``, so large files can be
+    split at any line. A line without exactly eight fields is an error.
+    """
+    def plain(field: Column) -> Column:
+        marks = (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r"))
+        # Between doubled backslashes, every backslash starts a mark.
+        part = lambda x: reduce(lambda text, mark: F.replace(text, F.lit(mark[0]), F.lit(mark[1])), marks, x)
+        written = F.array_join(F.transform(F.split(field, r"\\\\"), part), "\\")
+        return F.when(field != "\\N", F.when(F.contains(field, F.lit("\\")), written).otherwise(field))
+
+    fields = F.split("value", "\t", -1)
+    wrong = F.raise_error(F.concat(F.lit("expected 8 fields, found "), F.size(fields), F.lit(": "), F.left("value", F.lit(200))))
+    record = lines.select(F.when(F.size(fields) == len(RAW_COLUMNS), fields).otherwise(wrong.cast("array<string>")).alias("fields"))
+    return record.select(*[plain(F.col("fields")[i]).alias(name) for i, name in enumerate(RAW_COLUMNS)])
+
+
+def _exact_number(name: str, kind: str) -> Column:
+    """The number written in a text column; an error if it is none, or would lose digits."""
+    text = F.trim(F.col(name).cast("string"))
+    given = F.when(missing(text), F.lit(None)).otherwise(text)
+    wide = given.try_cast("decimal(38,10)")
+    number = wide.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)).cast(kind)
+    return F.when(given.isNull(), F.lit(None).cast(kind)).when(F.coalesce(number == wide, F.lit(False)), number).otherwise(wrong).alias(name)
+
+
+def _real_time(name: str) -> Column:
+    """The time written in a text column; an error if it is no calendar time, whatever the session's settings."""
+    text = F.trim(F.col(name).cast("string"))
+    time = F.coalesce(F.when(text.rlike(CALENDAR_TIME), text.try_cast("timestamp_ntz")), parse_time(text))
+    wrong = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNull(), F.lit(None).cast("timestamp_ntz")).when(time.isNotNull(), time).otherwise(wrong).alias(name)
 
 
 def normalize_types(df: DataFrame) -> DataFrame:
     """Type text columns of invoice lines into the raw schema.
 
-    Codes stay text. Numbers go through DECIMAL, so '17850.0' becomes 17850
-    and 'NaN' becomes null rather than a float that compares greater than 0.
-    A date that does not parse is an error, as for a corrupt source.
+    Codes, names and markets stay exactly as they are. Among numbers, '17850.0'
+    is 17850, and empty text, 'nan' and 'n/a' are missing. A date that is no
+    calendar time, or a number that cannot be read or would lose digits, is an
+    error, as for a corrupt source.
     """
+    text = lambda name: F.col(name).cast("string").alias(name)
     return df.select(
-        F.col("invoice_no").cast("string").alias("invoice_no"),
-        F.col("stock_code").cast("string").alias("stock_code"),
-        F.col("description").cast("string").alias("description"),
-        _number_text("quantity").cast("decimal(38,4)").cast("bigint").alias("quantity"),
-        F.to_timestamp_ntz(F.col("invoice_date").cast("string")).alias("invoice_date"),
-        _number_text("unit_price").cast("decimal(38,6)").cast(PRICE_TYPE).alias("unit_price"),
-        _number_text("customer_id").cast("decimal(38,4)").cast("bigint").alias("customer_id"),
-        F.col("country").cast("string").alias("country"),
+        text("invoice_no"),
+        text("stock_code"),
+        text("description"),
+        _exact_number("quantity", "bigint"),
+        _real_time("invoice_date"),
+        _exact_number("unit_price", PRICE_TYPE.simpleString()),
+        _exact_number("customer_id", "bigint"),
+        text("country"),
     )
 
 
@@ -112,15 +154,15 @@ def load_with_fallback(
 ) -> tuple[DataFrame, str]:
     """Load raw lines from ``primary``, or from ``fallback`` when the primary source fails.
 
-    Scans are lazy, so the primary's schema is resolved and one row is probed
-    inside the ``try``: an unreadable source is detected before any analysis
-    runs. Only source errors trigger the fallback; if the fallback fails too,
+    Scans are lazy, so the primary's rows are counted inside the ``try``. That
+    opens every file but reads only the row counts at their ends, so a source of
+    which one part is missing or broken is detected before any analysis runs.
+    Only source errors trigger the fallback; if the fallback fails too,
     the primary's error is raised.
     """
     try:
         df = primary()
-        df.schema  # resolves the source
-        df.limit(1).collect()
+        df.count()
         log.info("raw lines served by %s", labels[0])
         return df, labels[0]
     except Exception as primary_error:  # classified below

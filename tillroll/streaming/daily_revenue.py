@@ -13,29 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.feed import KEY, accepted_lines, daily_revenue, typed_lines
-from tillroll.schema import LANDED_SCHEMA
-from tillroll.streaming.feed_ingest import use_rocksdb_state
+from tillroll.operators.feed import daily_revenue
+from tillroll.streaming.feed_ingest import FeedIngest
 
 
 @dataclass
 class DailyRevenueStream:
-    """Folder of the landed lines, and the stream's checkpoint folder."""
+    """Folder of the landed lines, and the folder of the stream's progress and rejected lines."""
 
     out_dir: str
     checkpoint_dir: str
 
+    @property
+    def ingest(self) -> FeedIngest:
+        return FeedIngest(self.out_dir, f"{self.checkpoint_dir}/quarantine", self.checkpoint_dir)
+
     def start(self, feed_stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        use_rocksdb_state(feed_stream.sparkSession)
-        return (
-            accepted_lines(typed_lines(feed_stream.dropDuplicates(list(KEY))))
-            .writeStream.format("parquet")
-            .partitionBy("invoice_month")
-            .option("checkpointLocation", self.checkpoint_dir)
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start(self.out_dir)
-        )
+        return self.ingest.start(feed_stream, trigger)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The figures over all lines committed so far."""
-        return daily_revenue(spark.read.schema(LANDED_SCHEMA).parquet(self.out_dir))
+        return daily_revenue(self.ingest.landed(spark))
