@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, reports, rfm, summary
+from tillroll.operators import basket, churn, cohort, customers, geo, kpi, periods, prepare, quality, regression, reports, rfm, states, summary
 from tillroll.plans import catalog
 
 CASES = {
@@ -52,6 +52,8 @@ CASES = {
     "product_pairs": (catalog.product_pairs, basket.PRODUCT_PAIRS_SQL),
     "product_pairs_lift": (catalog.product_pairs_lift, basket.PRODUCT_PAIRS_LIFT_SQL),
     "cross_sell": (catalog.cross_sell, basket.CROSS_SELL_SQL),
+    "cross_sell_targets": (catalog.cross_sell_targets, basket.CROSS_SELL_TARGETS_SQL),
+    "segment_migration": (catalog.segment_migration, states.SEGMENT_MIGRATION_SQL),
     "cohort_activity": (catalog.cohort_activity, cohort.COHORT_ACTIVITY_SQL),
     "cohort_counts": (catalog.cohort_counts, cohort.COHORT_COUNTS_SQL),
     "cohort_retention": (catalog.cohort_retention, cohort.COHORT_RETENTION_SQL),

@@ -196,6 +196,25 @@ def cross_sell(
     )
 
 
+def cross_sell_targets(sales: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Customers who bought exactly one product of a bundle, with the one to offer them.
+
+    ``bundles`` are the ranked pairs of :func:`cross_sell` for the same sales. A
+    customer counts as having bought a product whatever the invoice.
+    """
+    products = bundles.select("pair_rank", "product_a", "product_b", F.explode(F.array("product_a", "product_b")).alias("description"))
+    # Two rows per bundle; per customer and bundle only two flags are shuffled.
+    bought = sales.select("customer_id", "description").join(F.broadcast(products), "description")
+    has = lambda product: F.max(F.col("description") == F.col(product))
+    flags = bought.groupBy("pair_rank", "customer_id", "product_a", "product_b").agg(has("product_a").alias("a"), has("product_b").alias("b"))
+    return flags.where(F.col("a") != F.col("b")).select(
+        "pair_rank",
+        "customer_id",
+        F.when(F.col("a"), F.col("product_a")).otherwise(F.col("product_b")).alias("owned"),
+        F.when(F.col("a"), F.col("product_b")).otherwise(F.col("product_a")).alias("offer"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over ``invoice_lines``, default parameters.
 
 POPULAR_PRODUCTS_SQL = f"""
@@ -280,3 +299,13 @@ ranked AS (SELECT p.*, 100.0 * p.pair_count / nb.baskets AS support_pct, 100.0 *
            WHERE p.pair_count >= 15)
 SELECT country, product_a, product_b, pair_count, support_pct, confidence_pct FROM ranked WHERE r <= 20
 """
+
+CROSS_SELL_TARGETS_SQL = f"""
+WITH pairs AS ({CROSS_SELL_SQL}),
+bought AS (SELECT DISTINCT customer_id, description FROM ({SALES_SQL})),
+held AS (SELECT pair_rank, customer_id, product_a, product_b, bool_or(description = product_a) AS a, bool_or(description = product_b) AS b
+         FROM pairs JOIN bought ON description IN (product_a, product_b) GROUP BY ALL)
+SELECT pair_rank, customer_id, CASE WHEN a THEN product_a ELSE product_b END AS owned,
+       CASE WHEN a THEN product_b ELSE product_a END AS offer
+FROM held WHERE a <> b
+"""

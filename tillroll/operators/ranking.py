@@ -8,6 +8,7 @@ so instead, per group:
 1. one pass computes the group size and ``percentile_approx`` (mergeable
    Greenwald-Khanna sketches) at a narrow band around each target's nominal
    fraction: a bracket [lo, hi] that should hold the target rank;
+   Groups of up to ``WHOLE_GROUP`` rows need no bracket: all their rows are inside;
 2. a second pass keeps, per target, the rows below the bracket (reduced to one
    count by partial aggregation) and the rows inside it grouped by value;
    a window partitioned by (group, target) over those few rows finds the
@@ -32,6 +33,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 DEFAULT_ACCURACY = 10000
+# Groups up to this size are ranked whole. In larger ones a bracket is wider than the sketch's error by several ranks.
+WHOLE_GROUP = 20_000
 # Largest small table (rows) sent to every task; beyond it the join shuffles instead.
 BROADCAST_ROWS = 100_000
 
@@ -106,8 +109,8 @@ def values_at_ranks(
         for i, tag in enumerate(tags):
             if tag not in wanted or not 0 <= wanted[tag] < n:
                 continue
-            lo = None if pcts[2 * i] <= 0.0 else row["_q"][2 * i]
-            hi = None if pcts[2 * i + 1] >= 1.0 else row["_q"][2 * i + 1]
+            lo = None if n <= WHOLE_GROUP or pcts[2 * i] <= 0.0 else row["_q"][2 * i]
+            hi = None if n <= WHOLE_GROUP or pcts[2 * i + 1] >= 1.0 else row["_q"][2 * i + 1]
             targets.append((*g, tag, int(wanted[tag]), lo, hi))
 
     group_fields = [rows.schema[c] for c in groups]

@@ -21,14 +21,17 @@ from tillroll.operators import (
     feed,
     geo,
     kpi,
+    market_days,
     periods,
     prepare,
     quality,
     regression,
     rfm,
+    states,
     summary,
 )
 from tillroll.plans import jobs
+from tillroll.plans.churn_holdout import score_later_period
 from tillroll.plans.churn_run import SCORE_TABLE_SCHEMA, ChurnRun
 from tillroll.plans.history import SalesHistory
 from tillroll.schema import RAW_COLUMNS
@@ -243,6 +246,11 @@ def rfm_segments_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segments(rfm.rfm_scores(per_market, ["country"]))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's segment now and 90 days before the latest sale."""
+    return states.segment_migration(_sales(spark, tables_dir))
+
+
 # Market basket
 
 
@@ -281,6 +289,12 @@ def cross_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.cross_sell(_sales(spark, tables_dir))
 
 
+def cross_sell_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers to offer the missing product of each leading pair."""
+    sales = _sales(spark, tables_dir)
+    return basket.cross_sell_targets(sales, basket.cross_sell(sales))
+
+
 # Cohorts
 
 
@@ -410,6 +424,11 @@ def churn_rate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_rate_by_threshold(_customers(spark, tables_dir))
 
 
+def churn_scores_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn risk 90 days before the end of the data, by a model of the period before."""
+    return score_later_period(_sales(spark, tables_dir), run_dir(spark, "churn_holdout"))
+
+
 # Panels
 
 
@@ -573,6 +592,13 @@ def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.report_batch(clean, requests, f"{out}/reports")
 
 
+def request_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of every report request, from stored summaries per market and day."""
+    path = f"{run_dir(spark, 'market_days')}/market_days"
+    market_days.market_days(_sales(spark, tables_dir)).write.parquet(path)
+    return market_days.filtered_kpis(spark.read.parquet(path), spark.read.parquet(f"{tables_dir}/report_requests.parquet"))
+
+
 def served_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report requests that have sales to report, counted per market and month of request."""
     return jobs.served_requests(_valid(spark, tables_dir), spark.read.parquet(f"{tables_dir}/report_requests.parquet"))
