@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_arrays import mix, slices, text_bytes, words
+from tillroll.llm.word_index import small
 from tillroll.workspace import cut_lineage
 
 BANDS, WIDTH = 30, 5  # a pair at 0.8 shares no bucket once in 150,000 times
@@ -127,7 +128,10 @@ def _alike(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, pe
             common = np.bincount(row[np.isin(one, two, assume_unique=True)], minlength=batch.num_rows)
             yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * (n[0] + n[1] - common)))
 
-    near = near.select("a", "b", "marks_a", "marks_b").mapInArrow(by_sketch, "a long, b long")
+    near = cut_lineage(near.select("a", "b", "marks_a", "marks_b").mapInArrow(by_sketch, "a long, b long"))
+    # Only texts that a pair names are shuffled.
+    named = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = texts.join(small(named), "doc_id", "left_semi")
     text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     return near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(by_sets, "a long, b long")
 
@@ -178,8 +182,8 @@ def connected(links: DataFrame) -> DataFrame:
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         links = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         low = links.groupBy("a").agg(F.min("b").alias("m"))
-        small = links.join(low, "a")
-        links = cut_lineage(small.select("a", F.col("m").alias("b")).unionAll(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+        lower = links.join(low, "a")
+        links = cut_lineage(lower.select("a", F.col("m").alias("b")).unionAll(lower.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
@@ -211,8 +215,8 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     grouped = crowded.join(connected(links), "label", "left").withColumn("root", F.coalesce("root", "label"))
     split = grouped.groupBy("band").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 <> r2").select("band")
     grouped = cut_lineage(grouped.join(split, "band").select("band", "label", "n_shingles", "root", "n"))
-    small = grouped.where(F.col("n") <= SMALL_BUCKET)
-    pairs = small.alias("x").join(small.alias("y"), "band").where("x.root <> y.root and x.label > y.label").where(fits("x.n_shingles", "y.n_shingles")).select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
+    few = grouped.where(F.col("n") <= SMALL_BUCKET)
+    pairs = few.alias("x").join(few.alias("y"), "band").where("x.root <> y.root and x.label > y.label").where(fits("x.n_shingles", "y.n_shingles")).select(F.col("x.label").alias("a"), F.col("y.label").alias("b"))
     large = grouped.where(F.col("n") > SMALL_BUCKET).select("label", "n_shingles", "root").distinct()
     others = _possible(large, texts, shingle_words, percent)
     tested = pairs.unionAll(others).distinct().join(first, ["a", "b"], "left_anti")
