@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import basket, churn, customers, kpi, periods, prepare, quality, regression, rfm
+from tillroll.plans import catalog
 from tillroll.schema import RAW_SCHEMA
 
 T0 = dt.datetime(2023, 1, 2, 10, 0)
@@ -119,3 +120,16 @@ def test_two_months_give_no_trend_and_nine_customers_no_regression(spark):
     assert regression.revenue_trend(sales).count() == 0
     cust = customers.customer_aggregate(sales, customers.snapshot_date(prepare.clean_sales(lines(spark, rows))))
     assert regression.monetary_regression(cust).count() == 0
+
+
+def test_duplicates_survive_fingerprint_collisions(spark, odd):
+    raw = catalog.raw_lines(spark, odd)
+    exact = raw.groupBy(*raw.columns).count().selectExpr("sum(count - 1)").first()[0]
+    assert quality.duplicate_rows(raw).first()[0] == exact
+    # Fingerprints that collide for nearly all rows.
+    assert quality.duplicate_rows(raw, F.coalesce(F.col("quantity") % 3, F.lit(7))).first()[0] == exact
+
+
+def test_fingerprints_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([("a", None, None, 1, None, None, None, None), (None, "a", None, 1, None, None, None, None)], RAW_SCHEMA)
+    assert rows.select(quality.fingerprint()).distinct().count() == 2

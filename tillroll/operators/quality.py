@@ -8,7 +8,7 @@ of repeated rows. Nulls group together, as they must for duplicate detection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_valid, pct, whole_days
@@ -24,21 +24,39 @@ CHECKS = (
 )
 
 
+def fingerprint() -> Column:
+    """A 64-bit hash of all columns of a raw line; equal lines have equal fingerprints."""
+    # A null leaves a hash as it is, so which columns are null is hashed too.
+    return F.xxhash64(*RAW_COLUMNS, F.concat(*[F.col(c).isNull().cast("string") for c in RAW_COLUMNS]))
+
+
+def duplicate_rows(raw: DataFrame, hashed: Column | None = None) -> DataFrame:
+    """Copies beyond the first among rows equal in all eight columns (one row).
+
+    Only fingerprints of eight bytes are shuffled for all rows. Whole rows are
+    compared where a fingerprint repeats, so a chance collision does no harm.
+    """
+    prints = raw.withColumn("_print", fingerprint() if hashed is None else hashed)
+    repeated = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_print")
+    return (
+        prints.join(repeated, "_print", "left_semi")
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    )
+
+
 def _counts(raw: DataFrame) -> DataFrame:
-    """One row of check counts, computed over distinct rows with their multiplicity."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
-
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total"),
-        rows_where(F.col("customer_id").isNull()).alias("missing_customer"),
-        rows_where(F.col("quantity") <= 0).alias("quantity_nonpositive"),
-        rows_where(F.col("unit_price") <= 0).alias("price_nonpositive"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
-        rows_where(is_valid()).alias("valid"),
+    """One row of check counts: one pass over the rows, and the comparison of repeated ones."""
+    rows = raw.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("customer_id").isNull()).alias("missing_customer"),
+        F.count_if(F.col("quantity") <= 0).alias("quantity_nonpositive"),
+        F.count_if(F.col("unit_price") <= 0).alias("price_nonpositive"),
+        F.count_if(is_valid()).alias("valid"),
     )
+    # Two one-row frames.
+    return rows.crossJoin(duplicate_rows(raw).withColumnRenamed("duplicate_rows", "duplicates"))
 
 
 def quality_checks(raw: DataFrame) -> DataFrame:
@@ -54,15 +72,6 @@ def quality_checks(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Copies beyond the first among rows equal in all eight columns (one row)."""
-    return (
-        raw.groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
-    )
-
-
 def issue_distribution(raw: DataFrame) -> DataFrame:
     """The three filtering checks and their row counts, zero counts included."""
     return raw.agg(

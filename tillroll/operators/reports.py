@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import basket, cohort, geo, kpi, periods, prepare
+from tillroll.workspace import cut_lineage
 
 PREFIXES = {"executive": "executive_summary_", "market": "market_analysis_", "detail": "transactions_"}
 SUMMARY_METRICS = (
@@ -77,7 +78,7 @@ def executive_report(sales: DataFrame, label: str, detail_rows: int = 3000) -> d
 def market_report(sales: DataFrame, label: str) -> dict[str, DataFrame]:
     """Label, revenue by market, product pairs at their defaults and the full retention matrix."""
     spark = sales.sparkSession
-    retention = cohort.cohort_retention(sales)
+    retention = cut_lineage(cohort.cohort_retention(sales))  # a small grid, read for the offsets and both matrices
     offsets = cohort.cohort_offsets(retention)
     return {
         "filter": spark.createDataFrame([(label,)], "label STRING"),

@@ -140,12 +140,16 @@ def request_status(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """Label, report name, status and line count of every queued request, in one pass.
 
     Clean lines are first counted per (market, sale day): a table bounded by
-    markets x days whatever the volume, which the requests are then matched
-    against by range.
+    markets x days whatever the volume. Every request meets one row, which holds
+    the daily counts of its market or of all markets, and adds up its own days.
     """
     dated = clean.filter(F.col("invoice_date").isNotNull())
     bounds = dated.agg(F.to_date(F.min("invoice_date")).alias("_lo"), F.to_date(F.max("invoice_date")).alias("_hi"))
     daily = dated.groupBy("country", F.to_date("invoice_date").alias("_day")).agg(F.count(F.lit(1)).alias("_lines"))
+    scope = lambda country: F.struct(country.isNull().alias("all"), F.coalesce(country, F.lit("")).alias("market"))
+    whole = daily.groupBy("_day").agg(F.sum("_lines").alias("_lines")).select(scope(F.lit(None).cast("string")).alias("_scope"), "_day", "_lines")
+    daily = daily.filter(F.col("country").isNotNull()).select(scope(F.col("country")).alias("_scope"), "_day", "_lines").unionAll(whole)
+    by_day = daily.groupBy("_scope").agg(F.sort_array(F.collect_list(F.struct("_day", "_lines"))).alias("_days"))  # days of one market
     req = requests.crossJoin(F.broadcast(bounds)).select(
         "request_id",
         "kind",
@@ -160,12 +164,10 @@ def request_status(clean: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(" ~ "),
         F.date_format("_end", "yyyy-MM-dd"),
     )
-    in_scope = (F.col("_day") >= F.col("_start")) & (F.col("_day") <= F.col("_end")) & (
-        F.col("_country").isNull() | (F.col("country") == F.col("_country"))
-    )
-    matched = req.join(daily, in_scope, "left").groupBy("request_id", "kind", "_country", "_start", "_end").agg(
-        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("_count")
-    )
+    in_range = F.filter("_days", lambda d: (d["_day"] >= F.col("_start")) & (d["_day"] <= F.col("_end")))
+    lines = F.aggregate(in_range, F.lit(0).cast("bigint"), lambda total, d: total + d["_lines"])
+    matched = req.withColumn("_scope", scope(F.col("_country"))).join(by_day, "_scope", "left")
+    matched = matched.withColumn("_count", F.coalesce(lines, F.lit(0)))
     status = (
         F.when(F.col("_start") > F.col("_end"), "invalid").when(F.col("_count") == 0, "empty").otherwise("written")
     )
