@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+
+import pyarrow as pa
+import pytest
 
 from tillroll.llm import queries, toxicity
 
@@ -21,6 +25,32 @@ def test_matching(spark):
     assert got[10] > got[0] > got[9] and all(0 <= x <= 1 for x in got.values())
 
 
+def plain_density(text, lexicon):
+    """Matched weight per word, from a plain search of one text."""
+    text = "".join(toxicity.LOOK_ALIKES.get(c.lower(), c.lower()) if c.isalnum() or c in toxicity.LOOK_ALIKES else " " for c in text or "")
+    words = text.split()
+    weight = 0.0
+    for before, word in zip(["", *words], words):
+        if f"{before} {word}".strip() not in lexicon.exceptions:
+            weight += sum(w for term, w in lexicon.weights.items() if f" {word} ".startswith(term))
+    return weight / max(len(words), 1)
+
+
+def test_texts_are_scored_by_themselves():
+    """Equal scores beside any other texts, and as a plain search gives them. The texts are made up."""
+    lexicon = toxicity.Lexicon({" numsk": 5.0, " oaf ": 4.0, " ninny": 3.0}, frozenset({"dear numskull", "oaf"}), 0.1)
+    rng = random.Random(8)
+    parts = ["numskull", "numsкulls", "dear", "DEAR", "oaf", "loaf", "ninny7", "n1nny", "hello", " ", '"', "...", "\n", "Ünder"]
+    texts = [None, "", ' "numskull here', "hello all", "oh my dear", "dear", "oaf", "a " * 100_000 + "numskull"]
+    texts += [rng.choice(["", " "]).join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(300)]
+    want = {t: plain_density(t, lexicon) for t in texts}
+    matcher = toxicity.Matcher(lexicon)
+    for _ in range(5):
+        rng.shuffle(texts)
+        got = matcher.density(pa.array([(t or "").encode() for t in texts], pa.binary()))
+        assert got.tolist() == pytest.approx([want[t] for t in texts])
+
+
 def test_learning(spark):
     rows = [(f"{CLEAN} sentence number {i} " + ("blockheads" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)] + [(None, 1), ("", 0)]
     lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, label int"))

@@ -147,11 +147,12 @@ class Matcher:
         """Row, phrase (the word before and the matched word) and weight of each match; words per row."""
         text, row, words = fold(column)
         out = []
+        first = np.searchsorted(row, np.arange(len(column))) + 1  # where each text begins
         if self.lexicon.weights:
             for end, (length, weight) in self.automaton.iter(text):
                 start = end - length + 2  # first letter of the matched word
                 word_end = text.find(" ", start)
-                earlier = text[max(0, start - 60) : start].split() if row[start - 1] == row[max(0, start - 2)] else []
+                earlier = text[max(first[row[start - 1]], start - 60) : start].split()
                 out.append((int(row[start - 1]), " ".join([*earlier[-1:], text[start:word_end]]), weight))
         return [m for m in out if m[1] not in self.lexicon.exceptions], words
 
