@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import nearest_vectors as nv
@@ -52,3 +53,31 @@ def test_recall(spark, sf001):
     want = brute(rows, [i for i, _ in rows if i % 20 == 0], 20)
     hits = [len({v for v, _ in got[i]} & {v for v, _ in want[i]}) / len(want[i]) for i in want]
     assert np.mean(hits) >= 0.9
+
+
+def _recall(spark, points, k=20, every=1):
+    rows = [(i, x.tolist()) for i, x in enumerate(points)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got, want = found(nv.nearest(df, F.col("vec_id") % every == 0, k=k)), brute(rows, range(0, len(rows), every), k)
+    return np.mean([len({v for v, _ in got.get(i, [])} & {v for v, _ in want[i]}) / len(want[i]) for i in want])
+
+
+@pytest.fixture(scope="module")
+def unit_vectors(spark, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "embeddings.parquet")).where("embedding is not null").orderBy("vec_id").collect()
+    return np.array([r.embedding for r in rows], float)
+
+
+@pytest.mark.parametrize("lengths", ["one twice as long", "one a hundred times as long", "varied"])
+def test_recall_with_different_lengths(spark, unit_vectors, lengths):
+    factor = np.ones(len(unit_vectors))
+    if lengths == "varied":
+        factor = np.random.default_rng(3).lognormal(0, 0.5, len(factor))
+    else:
+        factor[5] = 2 if "twice" in lengths else 100
+    assert _recall(spark, unit_vectors * factor[:, None], every=20) >= 0.9
+
+
+@pytest.mark.parametrize("n", [2, 11, 21])
+def test_small_tables_return_every_candidate(spark, unit_vectors, n):
+    assert _recall(spark, unit_vectors[:n]) == 1

@@ -5,9 +5,12 @@ and a fast Hadamard transform, and files a vector under the signed axis it is
 closest to. A query looks under the axes closest to it in every table, and all
 vectors found there are compared with it in double precision.
 
-Nearness is the inner product. Where lengths differ, one more coordinate is
-added that makes all vectors equally long and leaves inner products with the
-queries unchanged, so that hashing by angle finds the largest inner products.
+Nearness is the inner product. Where lengths differ, vectors of similar length
+form a band with tables of its own, and queries look in every band, so that long
+vectors do not hide behind short ones of better angle. A band with hardly more
+vectors than axes is one bucket, since hashing would leave most buckets empty.
+A query that found fewer vectors than it is due looks under every axis of one
+table, and so is compared with all vectors.
 
 Of equal vectors only as many as can be returned are indexed, those with the
 smallest ids. Large buckets are split over several tasks, and every query that
@@ -27,6 +30,8 @@ from tillroll.workspace import cut_lineage
 
 TABLES, PROBES = 8, 16
 PART_ROWS = 4096
+BAND = 1.3  # longest to shortest vector of a band
+BANDS = 24  # all vectors shorter than those of the other bands are in the last one
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -76,33 +81,53 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TAB
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("asks"), pa.array([x.tobytes() for x in flat + 0.0], pa.binary()), pa.array((flat**2).sum(1))], names=["id", "asks", "v", "square"])
 
     rows = cut_lineage(rows.mapInArrow(to_bytes, "id long, asks boolean, v binary, square double").dropDuplicates(["id", "v"]))
-    longest, shortest = rows.agg(F.max("square"), F.min("square")).first()
-    level = longest if longest and longest - shortest > 1e-6 * longest else None
-
-    def file(query: bool):
+    longest = rows.agg(F.max("square")).first()[0] or 1.0
+    axis_count = 2 << max(1, (width - 1).bit_length())
+    # Half a step is added so that lengths which differ by rounding alone share a band.
+    step = F.floor(F.log(F.lit(longest) / F.col("square")) / (2 * np.log(BAND)) + 0.5)
+    rows = rows.withColumn("band", F.least(F.lit(BANDS - 1), step).cast("int"))
+    sizes = {r.band: r["count"] for r in rows.groupBy("band").count().collect()}
+    whole = [b for b, n in sizes.items() if n <= 2 * axis_count]
+    hashed = [b for b in sizes if b not in whole]
+
+    slot = lambda band, table, axis: (band * tables + table) * axis_count + axis
+
+    def homes(x, band):
+        """The rows and slots in which vectors are filed."""
+        alone = np.isin(band, whole)
+        yield np.flatnonzero(alone), -1 - band[alone]
+        rest = np.flatnonzero(~alone)
+        for table in range(tables if len(rest) else 0):
+            yield rest, slot(band[rest], table, axes(x[rest], table, seed, 1)[:, 0])
+
+    def looks(x, tables, probes):
+        """The rows and slots in which queries look."""
+        every = np.arange(len(x))
+        for band in whole:
+            yield every, np.full(len(x), -1 - band)
+        for table in range(tables if hashed else 0):
+            near = axes(x, table, seed, probes)
+            for band in hashed:
+                yield np.repeat(every, near.shape[1]), slot(band, table, near).ravel()
+
+    def file(places):
         def run(batches):
             for batch in batches:
                 for at in range(0, batch.num_rows, PART_ROWS):
                     part = batch.slice(at, PART_ROWS)
-                    x = _matrix(part.column("v"))
-                    if level is not None:
-                        x = np.column_stack([x, np.zeros(len(x)) if query else np.sqrt(np.maximum(level - (x**2).sum(1), 0))])
-                    for table in range(tables):
-                        slots = axes(x, table, seed, probes if query else 1) + table * 4 * x.shape[1]
-                        who = pa.array(np.repeat(np.arange(len(x)), slots.shape[1]))
-                        yield pa.RecordBatch.from_arrays([pa.array(slots.ravel(), pa.int32()), part.column("id").take(who), part.column("v").take(who)], names=["slot", "id", "v"])
+                    for who, slots in places(_matrix(part.column("v")), part.column("band").to_numpy()):
+                        who = pa.array(who)
+                        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), part.column("id").take(who), part.column("v").take(who)], names=["slot", "id", "v"])
 
         return run
 
     filed = "slot int, id long, v binary"
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
-    members = rows.select("id", "v").withColumn("n", first).where(F.col("n") <= k + 1).drop("n").mapInArrow(file(False), filed)
+    members = rows.select("id", "v", "band").withColumn("n", first).where(F.col("n") <= k + 1).drop("n").mapInArrow(file(homes), filed)
     members = cut_lineage(members)
-    # At most a few axes per table and dimension: small enough to broadcast.
+    # A few axes per band, table and dimension: small enough to broadcast.
     parts = F.broadcast(members.groupBy("slot").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")))
     members = members.join(parts, "slot").select("slot", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id", "v", F.lit(False).alias("asks"))
-    queries = rows.where("asks").select("id", "v").mapInArrow(file(True), filed).join(parts, "slot")
-    queries = queries.select("slot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v", F.lit(True).alias("asks"))
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -126,5 +151,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TAB
         best = np.lexsort((ids, -scores))[:k]
         return pa.table({"query_id": pa.array(np.full(len(best), table["query_id"][0].as_py())), "rank": pa.array(np.arange(1, len(best) + 1), pa.int32()), "vec_id": ids[best], "score": scores[best]})
 
-    found = members.unionAll(queries).groupBy("slot", "part").applyInArrow(compare, "query_id long, ids array<long>, scores array<double>")
-    return found.groupBy("query_id").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
+    def search(queries: DataFrame, tables: int, probes: int) -> DataFrame:
+        asked = queries.select("id", "v", "band").mapInArrow(file(lambda x, _: looks(x, tables, probes)), filed).join(parts, "slot")
+        asked = asked.select("slot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "v", F.lit(True).alias("asks"))
+        found = members.unionAll(asked).groupBy("slot", "part").applyInArrow(compare, "query_id long, ids array<long>, scores array<double>")
+        return found.groupBy("query_id").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
+
+    near = cut_lineage(search(rows.where("asks"), tables, probes))
+    due = min(k, rows.select("id").distinct().count() - 1)
+    enough = near.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= due)
+    short = cut_lineage(rows.where("asks").join(enough, "id", "left_anti"))
+    if due < 1 or short.isEmpty():
+        return near
+    every = search(short, 1, axis_count)
+    return near.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(every)
