@@ -17,7 +17,7 @@ def split(text):
     return WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
-def plain(docs, items, window=13):
+def plain(docs, items, window=13, near=True):
     of_items = {}
     for i, t in items:
         w = split(t)
@@ -32,12 +32,23 @@ def plain(docs, items, window=13):
                 if own := of_items.get(tuple(w[a : a + size])):
                     hit.update(range(a, a + size))
                     found |= own
-        out[d] = (len(w), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(w))
+        close = {str(i) for i, t in items if near and i is not None and nearly(w, split(t), window)}
+        out[d] = (len(w), len(hit), sorted(found - {"None"}), sorted(close - found), bool(hit) and 20 * len(hit) >= len(w))
     return out
 
 
+def nearly(doc, item, window):
+    """Whether all words but one of some window stand at one shift or the next."""
+    stands = lambda word, at: any(0 <= p < len(doc) and doc[p] == word for p in (at, at + 1))
+    for a in range(len(item) - window + 1):
+        for shift in range(-len(item), len(doc)):
+            if sum(stands(item[a + k], a + k + shift) for k in range(window)) >= window - 1:
+                return True
+    return False
+
+
 def result(df):
-    return {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in df.collect()}
+    return {r.doc_id: (r.n_words, r.n_hit, r["items"], r.near_items, r.contaminated) for r in df.collect()}
 
 
 def test_equals_plain_scan(spark):
@@ -56,16 +67,29 @@ def test_equals_plain_scan(spark):
 
 def test_near_matches_and_repeated_rows(spark):
     passage = "one two three four five six seven eight nine ten eleven twelve thirteen"
-    docs = spark.createDataFrame([(1, passage), (1, passage), (2, passage.replace("five", "5")), (3, "one two"), (None, passage)], "doc_id long, text string")
+    texts = [(1, passage), (1, passage), (2, passage.replace("five", "5")), (3, "one two"), (None, passage)]
+    texts += [(4, passage.replace("five", "five and")), (5, passage.replace("five ", "")), (6, passage.replace("thirteen", "13")), (7, passage.replace("one ", "")), (8, passage.replace("one", "1").replace("nine", "9"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
     items = spark.createDataFrame([(7, passage), (7, passage)], "item_id long, text string")
     index = word_index.build(docs, items.select(F.explode(word_index.words("text")).alias("word")))
-    assert sorted((r.doc_id, r.first, r.last, r.exact) for r in decontamination.matches(index, items).collect()) == [(1, 0, 12, True), (2, 0, 12, False)]
-    assert decontamination.contamination(docs, items).count() == 5
+    found = decontamination.matches(index, items).collect()
+    assert [(r.doc_id, r.first, r.last) for r in found if r.exact] == [(1, 0, 12)]
+    assert {r.doc_id for r in found if not r.exact} == {2, 4, 5, 6, 7}
+    assert decontamination.contamination(docs, items).count() == len(texts)
     assert decontamination.contamination(docs.limit(0), items).count() == 0
     assert {r.n_hit for r in decontamination.contamination(docs, items.limit(0)).collect()} == {0}
 
 
+def test_every_benchmark_row_is_searched(spark):
+    items = [(1, "alpha beta gamma"), (1, "delta epsilon"), (None, "zeta eta theta"), (2, "alpha beta gamma")]
+    docs = [(1, "alpha beta gamma"), (2, "so delta epsilon"), (3, "zeta eta theta"), (4, "beta alpha")]
+    got = decontamination.contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert result(got) == {1: (3, 3, ["1", "2"], [], True), 2: (3, 2, ["1"], [], True), 3: (3, 3, [], [], True), 4: (2, 0, [], [], False)}
+
+
 def test_documents(spark, sf001):
     read = lambda name, key: [(r[key], r.text) for r in spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).collect()]
     got = decontamination.contamination(*(spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("documents", "benchmark")))
-    assert result(got) == plain(read("documents", "doc_id"), read("benchmark", "item_id"))
+    # Near matches are left to the small texts above: a plain scan for them takes too long here.
+    exact = lambda rows: {d: (*r[:3], r[4]) for d, r in rows.items()}
+    assert exact(result(got)) == exact(plain(read("documents", "doc_id"), read("benchmark", "item_id"), near=False))

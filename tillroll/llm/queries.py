@@ -92,6 +92,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 
