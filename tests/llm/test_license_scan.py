@@ -14,12 +14,15 @@ def plain(text):
     w = split(text)
     places = [(i, label) for p, label in scan.PHRASES.items() for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
     labels, share = {x for _, x in places}, 1.0 if places else 0.0
+    all_names = [set(split(x)) for x in scan.NAMES.values()]
     for template, label in scan.TEMPLATES.items():
-        own = set(split(template))
-        for a in range(0, len(w) + scan.BLOCK, scan.BLOCK // 2):
-            block = set(w[max(0, a - scan.BLOCK // 2) : a + scan.BLOCK // 2])
-            common = len(own & block)
-            if common >= math.ceil(len(own) * 0.8 - 1e-9) and block.issuperset(split(scan.NAMES.get(template, ""))):
+        own, names = set(split(template)), set(split(scan.NAMES.get(template, "")))
+        rivals = {word for other in all_names if names and names < other for word in other - names}
+        span = int(len(split(template)) / 0.8 + 1e-9)
+        for a in range(len(w)):
+            inside = set(w[a : a + span])
+            common = len(own & inside)
+            if w[a] in own and common >= math.ceil(len(own) * 0.8 - 1e-9) and names <= inside and not rivals & inside:
                 labels.add(label)
                 share = max(share, common / len(own))
     at = [i for i, _ in places]
@@ -44,7 +47,14 @@ def test_notices_of_other_licenses(spark):
     texts = {
         "Released under the BSD License": [],
         "Licensed under the Mozilla Public License, Version 2.0": ["mpl"],
-        "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "He studied at MIT under the professor who had a driving license": [],
+        "Rights of all kinds are reserved": [],
+        "All rights\nreserved.": ["all-rights-reserved"],
         "Released under MIT License": ["mit"],
         "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
     }
@@ -52,6 +62,13 @@ def test_notices_of_other_licenses(spark):
     assert [r.labels for r in scan.scan(docs).orderBy("doc_id").collect()] == [*texts.values()]
 
 
+def test_long_templates_at_every_position(spark):
+    notice = " ".join(f"term{i}" for i in range(90))
+    docs = [(d, "other " * d + notice + " other" * 50) for d in range(0, 240, 7)] + [(1000, "other " * 60_000 + notice), (1001, notice.replace("term4", "x "))]
+    got = scan.scan(spark.createDataFrame(docs, "doc_id long, text string"), templates={notice: "own"}, names={}).collect()
+    assert {r.doc_id: r.labels for r in got} == {d: ["own"] for d, _ in docs}
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "mit license"), (1, "mit license"), (None, "mit license")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_base) for r in scan.scan(docs).collect()) == [(0, 0), (1, 1), (1, 1)]

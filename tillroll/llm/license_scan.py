@@ -4,15 +4,21 @@ Only DataFrame operations are used, over a positional index of the words that
 the phrases and templates hold.
 
 - Phrases: places where the words of a phrase stand one after the other.
-- Templates: a text block matches a template when it holds at least
-  ``threshold`` of its distinct words, and all words that name its license: in
-  a short notice the name may be the only word that differs. Blocks are runs of ``BLOCK`` words that
-  overlap by half, so a notice lies whole in one of them, across line breaks
-  too. Words are ordered by their frequency in all documents, rarest first. A
-  matching block must hold one of a template's first words (prefix filter), as
-  many template words as the threshold asks for (length filter), and enough
-  words from that one onwards in the order (positional filter). What is left is
-  compared in full, so no matching block is missed.
+- Templates: a span of text matches a template when it holds at least
+  ``threshold`` of its distinct words. A span begins at any word of the template
+  and is as long as the template divided by ``threshold``, so the words must
+  stand about as close as in the notice itself, across line breaks too. It must
+  hold all words that name the license, for in a short notice the name may be
+  the only word that differs, and none that name a more specific one: a notice
+  of Attribution-NonCommercial is none of Attribution.
+
+Spans are found in two steps. The text is cut into blocks of two span lengths
+that overlap by half, so every span lies whole in one of them. Words are
+ordered by their frequency in all documents, rarest first. A block that holds a
+match must hold one of the template's first words (prefix filter) and as many
+of its words as the threshold asks for (length filter), from that one onwards in
+the order (positional filter). In the blocks left, every span is compared in
+full, so none that matches is missed.
 
 Null and empty texts hold no words and no notices. Rows with equal ids count
 as one document; rows without an id are returned without findings.
@@ -30,28 +36,46 @@ from tillroll.workspace import cut_lineage
 # Phrases and the label each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# One-sentence notices as projects commonly print them, and their labels.
+# The variants of the Creative Commons licenses: full name and short name.
+COMMONS = {
+    "Attribution": "BY",
+    "Attribution-ShareAlike": "BY-SA",
+    "Attribution-NoDerivatives": "BY-ND",
+    "Attribution-NonCommercial": "BY-NC",
+    "Attribution-NonCommercial-ShareAlike": "BY-NC-SA",
+    "Attribution-NonCommercial-NoDerivatives": "BY-NC-ND",
+}
+
+# Notices as projects commonly print them, and their labels.
 TEMPLATES = {
     "Released under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "Licensed under the Apache License, Version 2.0": "apache",
     "This work is licensed under the GNU General Public License, version 3": "gpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "Mozilla Public License, version 2.0": "mpl",
     "All rights reserved": "all-rights-reserved",
+} | {
+    notice: f"cc-{short.lower()}"
+    for name, short in COMMONS.items()
+    for notice in (f"This work is licensed under a Creative Commons {name} 4.0 International License", f"Licensed under CC {short} 4.0")
 }
 # The words of a template that tell its license from others; the rest are told apart by their wording.
 NAMES = {
     "Released under the MIT License": "MIT",
     "Licensed under the Apache License, Version 2.0": "Apache",
     "This work is licensed under the GNU General Public License, version 3": "General Public",
-    "Licensed under CC BY-NC 4.0": "CC BY-NC",
-    "This work is licensed under a Creative Commons Attribution 4.0 International License": "Creative Commons Attribution",
     "Mozilla Public License, version 2.0": "Mozilla",
+} | {
+    notice: name
+    for long, short in COMMONS.items()
+    for notice, name in (
+        (f"This work is licensed under a Creative Commons {long} 4.0 International License", f"Creative Commons {long}"),
+        (f"Licensed under CC {short} 4.0", f"CC {short}"),
+    )
 }
-BLOCK = 48
 
 
 def _phrase_places(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -61,37 +85,59 @@ def _phrase_places(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return standing.groupBy("doc_id", "phrase", "label", "size", "pos").count().where("count = size").select("doc_id", "label", "pos")
 
 
+def _rules(templates: DataFrame, threshold: float) -> DataFrame:
+    """Per template: its distinct words, how many are ``needed``, the length of a ``span``, and the words it must and must not hold."""
+    own = templates.where("size(words) > 0").select(
+        "template", "label", "names",
+        F.array_distinct("words").alias("words"),
+        F.ceil(F.size(F.array_distinct("words")) * threshold - 1e-9).cast("int").alias("needed"),
+        F.floor(F.size("words") / threshold + 1e-9).cast("int").alias("span"),
+    )
+    more = own.select(F.col("names").alias("more")).distinct()
+    narrower = (F.size("names") > 0) & (F.size("more") > F.size("names")) & (F.size(F.array_except("names", "more")) == 0)
+    rivals = own.join(F.broadcast(more), narrower).groupBy("template").agg(F.array_distinct(F.flatten(F.collect_list(F.array_except("more", "names")))).alias("rivals"))
+    return own.join(F.broadcast(rivals), "template", "left").withColumn("rivals", F.coalesce("rivals", F.array().cast("array<string>")))
+
+
 def _blocks(postings: DataFrame) -> DataFrame:
     """Each posting in both blocks that hold it."""
-    half = F.floor(F.col("pos") / (BLOCK // 2))
+    half = F.floor(F.col("pos") / F.col("span"))
     return postings.withColumn("block", F.explode(F.array(half, half - 1)))
 
 
-def _template_blocks(index: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id``, ``label`` and the share of the template's words, for every matching block."""
-    words = templates.select("template", "label", "names", F.explode(F.array_distinct("words")).alias("word")).withColumn("naming", F.array_contains("names", F.col("word")))
+def _template_matches(index: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id``, ``label`` and the largest share of a template's words in one span, for every block with a match."""
+    rules = cut_lineage(_rules(templates, threshold))
     counts = index.where("word <> ''").groupBy("word").agg(F.count("*").alias("n"))
     rank = F.row_number().over(Window.partitionBy("template").orderBy(F.coalesce("n", F.lit(0)), "word"))
-    size = F.count("*").over(Window.partitionBy("template"))
-    names = F.count_if("naming").over(Window.partitionBy("template"))
-    ranked = words.join(small(counts), "word", "left").select("template", "label", "word", "naming", rank.alias("rank"), size.alias("size"), names.alias("names"))
-    ranked = cut_lineage(ranked.withColumn("needed", F.ceil(F.col("size") * threshold - 1e-9)))
-    prefix = ranked.where("rank <= size - needed + 1")
+    words = rules.select("template", "span", "needed", F.size("words").alias("size"), F.explode("words").alias("word"))
+    ranked = cut_lineage(words.join(small(counts), "word", "left").select("template", "span", "needed", "size", "word", rank.alias("rank")))
 
     named = index.where("doc_id is not null")
-    first = _blocks(named.join(small(prefix), "word")).groupBy("doc_id", "block", "template").agg(F.min("rank").alias("first"))
-    candidates = cut_lineage(first.join(F.broadcast(templates.select("template", "label")), "template"))
-    holders = cut_lineage(candidates.select("doc_id").distinct())
-    held = _blocks(named.join(small(holders), "doc_id").join(small(ranked.drop("label")), "word"))
-    full = held.join(candidates, ["doc_id", "block", "template"]).where("rank >= first and size - first + 1 >= needed")
-    shares = full.groupBy("doc_id", "block", "label", "template", "size", "needed", "names").agg(F.count_distinct("word").alias("common"), F.count_distinct(F.when(F.col("naming"), F.col("word"))).alias("named"))
-    return shares.where("common >= needed and named = names").select("doc_id", "label", (F.col("common") / F.col("size")).alias("share"))
+    prefix = _blocks(named.join(small(ranked.where("rank <= size - needed + 1")), "word"))
+    candidates = cut_lineage(prefix.groupBy("doc_id", "block", "template").agg(F.min("rank").alias("first")))
+    terms = ranked.select("template", "span", "needed", "word", "rank").unionAll(rules.select("template", "span", "needed", F.explode("rivals").alias("word"), F.lit(None).cast("int")))
+    held = _blocks(named.join(small(candidates.select("doc_id").distinct()), "doc_id").join(small(terms), "word"))
+    held = held.join(small(candidates), ["doc_id", "block", "template"]).where("rank is null or rank >= first")
+    full = held.groupBy("doc_id", "block", "template").agg(
+        F.collect_set(F.struct("pos", "word")).alias("held"), F.count_distinct(F.when(F.col("rank").isNotNull(), F.col("word"))).alias("common"), F.first("needed").alias("needed")
+    )
+    full = full.where("common >= needed").drop("common", "needed").join(F.broadcast(rules), "template")
+
+    def share(start):
+        inside = F.transform(F.filter("held", lambda x: (x.pos >= start.pos) & (x.pos < start.pos + F.col("span"))), lambda x: x.word)
+        common = F.size(F.array_intersect("words", inside))
+        fits = (common >= F.col("needed")) & (F.size(F.array_except("names", inside)) == 0) & ~F.arrays_overlap("rivals", inside)
+        return F.when(fits, common / F.size("words"))
+
+    starts = F.filter("held", lambda x: F.array_contains("words", x.word))
+    return full.select("doc_id", "label", F.array_max(F.transform(starts, share)).alias("share")).where("share is not null")
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None, threshold: float = 0.8, names: dict[str, str] | None = None) -> DataFrame:
     """Per row: ``n_words``, phrase places (``n_base``, ``first_word``, ``last_word``, ``base_labels``), all ``labels``, and ``score``.
 
-    ``names`` gives, by template, those of its words that a matching block must hold.
+    ``names`` gives, by template, those of its words that a matching span must hold.
     """
     spark = docs.sparkSession
     table = lambda texts, name: spark.createDataFrame([*texts.items()], f"{name} string, label string").withColumn("words", word_index.words(name))
@@ -101,7 +147,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict
     templates = templates.join(F.broadcast(named), "template", "left").withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     index = word_index.build(docs, phrases.select(F.explode("words").alias("word")).unionAll(templates.select(F.explode("words").alias("word"))))
     base = _phrase_places(index, phrases).select("doc_id", "label", "pos", F.lit(1.0).alias("share"))
-    more = _template_blocks(index, templates, threshold).select("doc_id", "label", F.lit(None).cast("int").alias("pos"), "share")
+    more = _template_matches(index, templates, threshold).select("doc_id", "label", F.lit(None).cast("int").alias("pos"), "share")
     labels = lambda c: F.array_sort(F.collect_set(c))
     found = cut_lineage(
         base.unionAll(more).groupBy("doc_id").agg(
