@@ -55,8 +55,8 @@ def _with_next(shift: str) -> Column:
 
 def _near(standing: DataFrame, window: int) -> DataFrame:
     """Full windows of which all words but one stand in one band of shifts."""
-    words = standing.where(F.col("size") == window).withColumn("band", _with_next("shift"))
-    words = words.groupBy("doc_id", "item", "item_id", "length", "band", "place").agg(F.min("pos").alias("low"), F.max("pos").alias("high"))
+    words = standing.withColumn("band", _with_next("shift"))
+    words = cut_lineage(words.groupBy("doc_id", "item", "item_id", "length", "band", "place").agg(F.min("pos").alias("low"), F.max("pos").alias("high")))
     run = Window.partitionBy("doc_id", "item", "band").orderBy("place")
     found = []
     # If one word is missing, the window's first or its last word stands.
@@ -66,20 +66,28 @@ def _near(standing: DataFrame, window: int) -> DataFrame:
     return found[0].unionAll(found[1]).select("doc_id", "item", "item_id", "first", "last").distinct()
 
 
+def _standing(index: DataFrame, shifts: DataFrame, places: DataFrame) -> DataFrame:
+    """The words of each text that stand in the document at the given shift."""
+    wanted = cut_lineage(shifts.distinct().join(small(places), "item").withColumn("pos", F.col("shift") + F.col("place")).where("pos >= 0"))
+    return index.join(small(wanted), ["doc_id", "word", "pos"]).drop("word").distinct()
+
+
 def matches(index: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """One row per matching window: ``doc_id``, ``item_id``, first and last word in the document, and ``exact``."""
     places = cut_lineage(_item_words(items, window))
     anchors = cut_lineage(_anchors(places, index))
-    at = index.where("doc_id is not null").join(small(anchors), "word").select("doc_id", "item", "needed", "place", (F.col("pos") - F.col("place")).alias("shift"))
-    found = at.withColumn("band", _with_next("shift")).groupBy("doc_id", "item", "band", "needed").agg(F.count_distinct("place").alias("n")).where("n >= needed")
-    candidates = found.select("doc_id", "item", F.explode(F.array("band", F.col("band") + 1)).alias("shift")).distinct()
-    wanted = cut_lineage(candidates.join(small(places), "item").withColumn("pos", F.col("shift") + F.col("place")).where("pos >= 0"))
-    standing = cut_lineage(index.join(small(wanted), ["doc_id", "word", "pos"]).drop("word").distinct())
+    at = index.where("doc_id is not null").join(small(anchors), "word").select("doc_id", "item", "needed", (F.col("pos") - F.col("place")).alias("shift"))
+    bands = at.withColumn("band", _with_next("shift")).groupBy("doc_id", "item", "band", "needed").agg(F.count("*").alias("n"), F.count_if(F.col("shift") == F.col("band")).alias("same"))
+    candidates = cut_lineage(bands.where("n >= needed").select("doc_id", "item", "band", (F.col("same") >= F.col("needed")).alias("same")))
 
     run = Window.partitionBy("doc_id", "item", "shift").orderBy("place").rangeBetween(1 - window, 0)
+    standing = _standing(index, candidates.where("same").select("doc_id", "item", F.col("band").alias("shift")), places)
     whole = standing.withColumn("n", F.count("*").over(run)).where("place >= size - 1 and n = size")
     exact = cut_lineage(whole.select("doc_id", "item", "item_id", (F.col("pos") - F.col("size") + 1).alias("first"), F.col("pos").alias("last")))
-    near = _near(standing, window).join(exact.select("doc_id", "item").distinct(), ["doc_id", "item"], "left_anti")
+
+    full = places.where(F.col("size") == window)
+    others = candidates.join(small(exact.select("doc_id", "item").distinct()), ["doc_id", "item"], "left_anti").join(small(full.select("item").distinct()), "item", "left_semi")
+    near = _near(_standing(index, others.select("doc_id", "item", F.explode(F.array("band", F.col("band") + 1)).alias("shift")), full), window)
     return exact.withColumn("exact", F.lit(True)).unionAll(near.withColumn("exact", F.lit(False))).drop("item")
 
 
