@@ -7,8 +7,8 @@ cross-entropy per character.
 
 Characters are lower-cased; every run of non-letters counts as one blank, so
 digits, punctuation and mark-up carry no weight. A text is accepted when its
-cross-entropy lies within the range seen on training texts of that language,
-with more room for short texts. Null texts and texts without a letter have no
+cross-entropy lies within the range seen on all distinct training texts of that
+language, with more room for short texts. Null texts and texts without a letter have no
 language (``und``) and are not accepted. With no training texts every row is
 ``und``. Languages that tie are resolved by name.
 """
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import sorted_arrays as arrays
-from tillroll.llm.text_arrays import code_points, slices, text_bytes
+from tillroll.llm.text_arrays import code_points, mix, slices, text_bytes
 
 UNKNOWN = "und"
 _BITS = np.uint64(21)  # of a code point
-_CALIBRATION_ROWS = 500  # training texts per language that set the accepted range
+_RANGES = 128  # parts in which the counts of a language are merged
 _SPREAD = 2.0  # of one character's log probability, for the extra room of short texts
 
 
@@ -167,17 +167,34 @@ def fit(docs: DataFrame, folder: str, text: str = "text", lang: str = "lang") ->
                     all_keys[:], all_counts[:] = [k], [c]
         for i, (all_keys, all_counts) in seen.items():
             k, c = arrays.add_up(np.concatenate(all_keys), np.concatenate(all_counts))
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([arrays.pack(k)], pa.binary()), pa.array([c.astype(np.int64).tobytes()], pa.binary())], names=["part", "keys", "counts"])
+            of_range = mix(k) % np.uint64(_RANGES)
+            order = np.argsort(of_range, kind="stable")
+            ranges, starts = np.unique(of_range[order], return_index=True)
+            split = lambda x: np.split(x[order], starts[1:]) if len(starts) else []
+            yield blocks([i * _RANGES + int(r) for r in ranges], split(k), split(c))
+
+    def blocks(parts: list[int], keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        packed = pa.array([arrays.pack(k) for k in keys], pa.binary()), pa.array([c.astype(np.int64).tobytes() for c in counts], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *packed], names=["part", "keys", "counts"])
+
+    def added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return arrays.add_up(np.concatenate([arrays.unpack(x.as_buffer()) for x in table["keys"]]), np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"]]))
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts = added(table)
+        return pa.Table.from_batches([blocks([table["part"][0].as_py() // _RANGES], [keys], [counts])])
 
     def write(table: pa.Table) -> pa.Table:
         i = table["part"][0].as_py()
-        keys, counts = arrays.add_up(np.concatenate([arrays.unpack(x.as_buffer()) for x in table["keys"]]), np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"]]))
+        keys, counts = added(table)
         if len(keys):
             for name, values in _estimate(keys, counts).items():
                 arrays.save(folder, f"language-{i}-{name}", values)
         return pa.table({"part": pa.array([i] if len(keys) else [], pa.int32())})
 
-    found = {r.part for r in rows.mapInArrow(count, arrays.BLOCKS).groupBy("part").applyInArrow(write, "part int").collect()}
+    # The blocks of all tasks are merged by range first, so the task that writes a language gets each trigram once.
+    merged = rows.mapInArrow(count, arrays.BLOCKS).groupBy("part").applyInArrow(merge, arrays.BLOCKS)
+    found = {r.part for r in merged.groupBy("part").applyInArrow(write, "part int").collect()}
     if len(found) < len(languages):  # languages of texts without a letter have no model
         return fit(docs.where(F.col(lang).isin([languages[i] for i in found])), f"{folder}/again", text, lang) if found else Model(folder, (), (), ())
     model = Model(folder, languages, (0.0,) * len(languages), (1.0,) * len(languages))
@@ -185,22 +202,25 @@ def fit(docs: DataFrame, folder: str, text: str = "text", lang: str = "lang") ->
 
 
 def _calibrate(model: Model, rows: DataFrame) -> Model:
-    """The usual cross-entropy of each language, from a bounded number of its training texts."""
-    few = None
-    for name in model.languages:
-        part = rows.where(F.col("lang") == name).orderBy(F.xxhash64("text"), "text").limit(_CALIBRATION_ROWS)
-        few = part if few is None else few.unionAll(part)
-    if few is None:
-        return model
+    """The usual cross-entropy of each language and its spread, from all its distinct training texts."""
 
     def own(batches):
         scorer = Scorer(model)
         for batch in slices(batches, "text"):
-            entropy, n = scorer.entropies(batch.column("text"))
-            i = np.array([model.languages.index(x) for x in batch.column("lang").to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(entropy[np.arange(len(i)), i]), pa.array(n)], names=["i", "h", "n"])
-
-    stats = few.mapInArrow(own, "i long, h double, n long").where("n > 0").groupBy("i").agg(F.expr("sum(h * n) / sum(n)").alias("middle"), F.coalesce(F.stddev(F.when(F.col("n") >= 200, F.col("h"))), F.lit(0.1)).alias("width"))
+            keys, place, row = trigrams(batch.column("text"))
+            language = np.array([model.languages.index(x) for x in batch.column("lang").to_pylist()], np.int64)
+            n, total = np.bincount(row, minlength=batch.num_rows), np.zeros(batch.num_rows)
+            for i in np.unique(language):
+                at = np.flatnonzero(language[row] == i)
+                there = np.flatnonzero(np.bincount(place[at], minlength=len(keys)))
+                p = np.zeros(len(keys))
+                p[there] = scorer.languages[i].log_probability(keys[there])
+                total -= np.bincount(row[at], weights=p[place[at]], minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(total / np.maximum(n, 1)), pa.array(n)], names=["i", "h", "n"])
+
+    # Equal texts have equal figures, so a text that occurs often counts once.
+    each = rows.mapInArrow(own, "i long, h double, n long").where("n > 0").distinct()
+    stats = each.groupBy("i").agg(F.expr("sum(h * n) / sum(n)").alias("middle"), F.coalesce(F.stddev(F.when(F.col("n") >= 200, F.col("h"))), F.lit(0.1)).alias("width"))
     by = {r.i: r for r in stats.collect()}
     pick = lambda f, other: tuple(f(by[i]) if i in by else other for i in range(len(model.languages)))
     return model._replace(middle=pick(lambda r: r.middle, 3.0), width=pick(lambda r: max(r.width, 0.05), 1.0))
