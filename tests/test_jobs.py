@@ -114,3 +114,13 @@ def test_cohort_matrix_is_the_retention_grid_pivoted(spark, sf001):
     for r in wide:
         for o in offsets:
             assert r[f"offset_{o}"] == long[(r["cohort_month"], o)]
+
+
+def test_nightly_tables_equal_the_single_analyses(spark, sf0001):
+    """Tables read from shared results hold what each analysis gives on its own."""
+    out = run_dir(spark, "test_shared_results")
+    jobs.daily_refresh(read_lines(spark, os.path.join(sf0001, "invoice_lines.parquet")), out)
+    for name in ("kpis", "period_comparison", "best_seller", "kpi_insights", "executive_summary", "product_pairs", "cross_sell", "country_stats", "home_market_share", "overseas_top_markets"):
+        alone, written = getattr(catalog, name)(spark, sf0001), spark.read.parquet(f"{out}/{name}")
+        assert written.columns == alone.columns
+        assert sorted(map(str, written.collect())) == sorted(map(str, alone.collect())), name

@@ -132,7 +132,16 @@ def product_pairs(
     the first ``limit`` pairs (per group).
     """
     groups = list(groups)
-    ranked = _ranked_pairs(sales, top_n, min_count, limit, groups)
+    return pair_list(_ranked_pairs(sales, top_n, min_count, limit, groups), groups)
+
+
+def ranked_pairs(sales: DataFrame, top_n: int = 40, min_count: int = 15, limit: int = 20) -> DataFrame:
+    """The pairs that :func:`pair_list` and :func:`bundles` are read from, for jobs that need both."""
+    return _ranked_pairs(sales, top_n, min_count, limit, [])
+
+
+def pair_list(ranked: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Ranked pairs in order."""
     return ranked.orderBy(*groups, *_pair_order()).drop("_first_invoice")
 
 
@@ -182,7 +191,12 @@ def cross_sell(
 
     A label keeps the first ``width`` characters of each name.
     """
-    ranked = _ranked_pairs(sales, top_n, min_count, limit, []).orderBy(*_pair_order()).limit(n)
+    return bundles(_ranked_pairs(sales, top_n, min_count, limit, []), n, width)
+
+
+def bundles(ranked: DataFrame, n: int = 10, width: int = 18) -> DataFrame:
+    """The first ``n`` of the ranked pairs with their rank and label."""
+    ranked = ranked.orderBy(*_pair_order()).limit(n)
     # At most ``n`` rows reach this window.
     w = Window.orderBy(*_pair_order())
     label = F.concat(F.substring("product_a", 1, width), F.lit(" + "), F.substring("product_b", 1, width))

@@ -43,15 +43,21 @@ def country_stats(dated: DataFrame, n: int | None = None) -> DataFrame:
     return ordered if n is None else ordered.limit(n)
 
 
-def home_market_share(dated: DataFrame, home: str = "United Kingdom") -> DataFrame:
-    """The home market's share of non-null-country revenue; no row without home sales."""
-    stats = country_stats(dated)
+def home_market_share(dated: DataFrame, home: str = "United Kingdom", stats: DataFrame | None = None) -> DataFrame:
+    """The home market's share of non-null-country revenue; no row without home sales.
+
+    ``stats`` may hold the :func:`country_stats` of the same lines, where they are known.
+    """
+    stats = country_stats(dated) if stats is None else stats
     return stats.filter(F.col("country") == F.lit(home)).select("country", "revenue_share")
 
 
-def overseas_top_markets(dated: DataFrame, home: str = "United Kingdom", n: int = 5) -> DataFrame:
-    """The ``n`` largest markets other than home, with shares of all markets' revenue."""
-    stats = country_stats(dated)
+def overseas_top_markets(dated: DataFrame, home: str = "United Kingdom", n: int = 5, stats: DataFrame | None = None) -> DataFrame:
+    """The ``n`` largest markets other than home, with shares of all markets' revenue.
+
+    ``stats`` may hold the :func:`country_stats` of the same lines, where they are known.
+    """
+    stats = country_stats(dated) if stats is None else stats
     return (
         stats.filter(F.col("country") != F.lit(home))
         .orderBy(F.col("revenue").desc(), F.col("country"))
@@ -65,17 +71,10 @@ def top_market(valid: DataFrame) -> DataFrame:
     The denominator includes lines with no country; no row when no valid line
     has a country.
     """
-    total = valid.agg(F.sum("total_amount").alias("_all"))
-    top = (
-        valid.filter(F.col("country").isNotNull())
-        .groupBy("country")
-        .agg(F.sum("total_amount").cast(SUM_TYPE).alias("revenue"))
-        .orderBy(F.col("revenue").desc(), F.col("country"))
-        .limit(1)
-    )
-    return top.crossJoin(F.broadcast(total)).select(
-        "country", "revenue", pct(F.col("revenue"), F.col("_all")).alias("revenue_pct")
-    )
+    markets = valid.groupBy("country").agg(F.sum("total_amount").cast(SUM_TYPE).alias("revenue"))
+    named = F.when(F.col("country").isNotNull(), F.struct((-F.col("revenue")).alias("rank"), "country", "revenue"))
+    top = markets.agg(F.sum("revenue").alias("_all"), F.min(named).alias("_top")).filter(F.col("_top").isNotNull())
+    return top.select("_top.country", "_top.revenue", pct(F.col("_top.revenue"), F.col("_all")).alias("revenue_pct"))
 
 
 def country_revenue(sales: DataFrame) -> DataFrame:

@@ -137,15 +137,10 @@ def best_seller(sales: DataFrame) -> DataFrame:
 
     One row; 'N/A' with 0 and 0 when no line has a description.
     """
-    total = sales.agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("_all_units"))
-    top = (
-        sales.filter(F.col("description").isNotNull())
-        .groupBy("description")
-        .agg(F.sum("quantity").alias("quantity"))
-        .orderBy(F.col("quantity").desc(), "description")
-        .limit(1)
-    )
-    return total.join(top, how="left").select(
+    units = sales.groupBy("description").agg(F.sum("quantity").alias("quantity"))
+    named = F.when(F.col("description").isNotNull(), F.struct((-F.col("quantity")).alias("rank"), "description", "quantity"))
+    top = units.agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("_all_units"), F.min(named).alias("_top"))
+    return top.select("_all_units", "_top.description", "_top.quantity").select(
         F.coalesce(F.col("description"), F.lit("N/A")).alias("description"),
         F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         pct(F.coalesce(F.col("quantity"), F.lit(0)), F.col("_all_units")).alias("quantity_pct"),

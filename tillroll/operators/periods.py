@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import ratio
 from tillroll.operators.ranking import DEFAULT_ACCURACY, small_side, values_at_ranks
 from tillroll.operators.prepare import SALES_SQL
 from tillroll.schema import SUM_TYPE
 
+# The columns of ``kpis`` and of ``period_comparison``.
+TOTALS = ["total_revenue", "unique_customers", "total_orders", "average_order_value"]
+COMPARISON = ["midpoint", "current_rev", "previous_rev", "current_orders", "previous_orders", "revenue_delta_pct", "orders_delta_pct", "trend"]
+
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -81,13 +86,13 @@ def _halves(sales: DataFrame, mids: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
-def _finish(halves: DataFrame, groups: list[str]) -> DataFrame:
+def _finish(halves: DataFrame, kept: list[str]) -> DataFrame:
     cur = F.coalesce(F.col("_cur"), F.lit(0)).cast(SUM_TYPE)
     prev = F.coalesce(F.col("_prev"), F.lit(0)).cast(SUM_TYPE)
     lines = F.coalesce(F.col("_lines"), F.lit(0))
     rev_delta = delta_pct(cur, prev)
     return halves.select(
-        *groups,
+        *kept,
         "midpoint",
         cur.alias("current_rev"),
         prev.alias("previous_rev"),
@@ -110,6 +115,32 @@ def period_comparison(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Dat
     return _finish(one.crossJoin(halves), [])
 
 
+def headline(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row with the columns of ``kpis`` and of :func:`period_comparison`, from one aggregation.
+
+    Lines are first added up per invoice, customer and half, so the distinct
+    counts run over invoices instead of lines.
+    """
+    dated = sales.join(midpoints(sales, (), accuracy), how="left")
+    current = F.col("invoice_date") >= F.col("midpoint")
+    per = dated.groupBy("midpoint", "invoice_no", "customer_id", current.alias("_now")).agg(
+        F.sum("total_amount").alias("_amount"), F.count(F.lit(1)).alias("_n")
+    )
+    now = F.col("_now")
+    totals = per.agg(
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast(SUM_TYPE).alias("total_revenue"),
+        F.countDistinct("customer_id").alias("unique_customers"),
+        F.countDistinct("invoice_no").alias("total_orders"),
+        F.max("midpoint").alias("midpoint"),
+        F.sum("_n").alias("_lines"),
+        F.sum(F.when(now, F.col("_amount"))).alias("_cur"),
+        F.sum(F.when(~now, F.col("_amount"))).alias("_prev"),
+        F.countDistinct(F.when(now, F.col("invoice_no"))).alias("current_orders"),
+        F.countDistinct(F.when(~now, F.col("invoice_no"))).alias("previous_orders"),
+    ).withColumn("average_order_value", ratio(F.col("total_revenue"), F.col("total_orders")))
+    return _finish(totals, TOTALS)
+
+
 def period_comparison_by_country(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """:func:`period_comparison` inside every non-null market, one row per country."""
     named = sales.filter(F.col("country").isNotNull())

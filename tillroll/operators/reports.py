@@ -47,8 +47,6 @@ def report_name_col(kind: F.Column, label: F.Column) -> F.Column:
 
 def executive_summary_table(sales: DataFrame, label: str) -> DataFrame:
     """Seven rows (position, metric, number, text): label, KPIs, revenue change and trend."""
-    p = periods.period_comparison(sales).select("revenue_delta_pct", "trend")
-    one = kpi.kpis(sales).crossJoin(p)
     stack = (
         "stack(7, "
         "1, 'filter', CAST(NULL AS DOUBLE), label, "
@@ -60,7 +58,7 @@ def executive_summary_table(sales: DataFrame, label: str) -> DataFrame:
         "7, 'trend', CAST(NULL AS DOUBLE), trend"
         ") AS (position, metric, number, text)"
     )
-    return one.withColumn("label", F.lit(label)).selectExpr(stack).select(
+    return periods.headline(sales).withColumn("label", F.lit(label)).selectExpr(stack).select(
         F.col("position").cast("int").alias("position"), "metric", "number", "text"
     )
 

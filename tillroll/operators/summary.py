@@ -7,50 +7,49 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ratio
 from tillroll.operators.geo import TOP_MARKET_SQL, top_market
-from tillroll.operators.kpi import BEST_SELLER_SQL, KPIS_SQL, best_seller, kpis
-from tillroll.operators.periods import PERIOD_COMPARISON_SQL, period_comparison
+from tillroll.operators.kpi import BEST_SELLER_SQL, KPIS_SQL, best_seller
+from tillroll.operators.periods import PERIOD_COMPARISON_SQL, headline
 from tillroll.schema import SUM_TYPE
 
 
-def kpi_insights(sales: DataFrame) -> DataFrame:
+def overview(sales: DataFrame) -> DataFrame:
+    """One row that both panels are read from: KPIs, the period split and the best seller."""
+    best = best_seller(sales).select(
+        F.col("description").alias("best_seller"),
+        F.col("quantity").alias("best_seller_quantity"),
+        F.col("quantity_pct").alias("best_seller_pct"),
+    )
+    return headline(sales).crossJoin(best)  # one row each
+
+
+def kpi_insights(sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Revenue and orders per customer, order value, the best seller's unit share and the trend.
 
-    One row; none when there are no sales.
+    One row; none when there are no sales. ``known`` may hold the
+    :func:`overview` of the same sales.
     """
-    k = kpis(sales)
-    b = best_seller(sales).select(
-        F.col("description").alias("best_seller"), F.col("quantity_pct").alias("best_seller_pct")
-    )
-    p = period_comparison(sales).select("revenue_delta_pct", "trend")
-    # Three one-row frames.
-    return (
-        k.crossJoin(b)
-        .crossJoin(p)
-        .filter(F.col("unique_customers") > 0)
-        .select(
-            ratio(F.col("total_revenue"), F.col("unique_customers")).alias("revenue_per_customer"),
-            ratio(F.col("total_orders"), F.col("unique_customers")).alias("orders_per_customer"),
-            "average_order_value",
-            "best_seller",
-            "best_seller_pct",
-            "revenue_delta_pct",
-            "trend",
-        )
+    base = overview(sales) if known is None else known
+    return base.filter(F.col("unique_customers") > 0).select(
+        ratio(F.col("total_revenue"), F.col("unique_customers")).alias("revenue_per_customer"),
+        ratio(F.col("total_orders"), F.col("unique_customers")).alias("orders_per_customer"),
+        "average_order_value",
+        "best_seller",
+        "best_seller_pct",
+        "revenue_delta_pct",
+        "trend",
     )
 
 
-def executive_summary(sales: DataFrame, valid: DataFrame, country: str | None = None) -> DataFrame:
+def executive_summary(
+    sales: DataFrame, valid: DataFrame, country: str | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """KPIs, period deltas, best seller, the leading (or selected) market and a decline alert.
 
     Without ``country`` the market line is the all-time top market over every
-    valid line; with one, it is that market and the filtered revenue.
+    valid line; with one, it is that market and the filtered revenue. ``known``
+    may hold the :func:`overview` of the same sales.
     """
-    k = kpis(sales)
-    p = period_comparison(sales).select("revenue_delta_pct", "orders_delta_pct", "trend")
-    b = best_seller(sales).select(
-        F.col("description").alias("best_seller"), F.col("quantity").alias("best_seller_quantity")
-    )
-    base = k.crossJoin(p).crossJoin(b)
+    base = overview(sales) if known is None else known
     if country is None:
         top = top_market(valid).select(
             F.col("country").alias("market"),

@@ -239,6 +239,10 @@ def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
     segments = rfm.rfm_segments(scores)
     stats = rfm.segment_stats(segments)
     retention = cut_lineage(cohort.cohort_retention(sales))
+    # Small results that several tables are read from.
+    known = cut_lineage(summary.overview(sales))
+    pairs = cut_lineage(basket.ranked_pairs(sales))
+    markets = cut_lineage(geo.country_stats(sales))
     run = ChurnRun(cust)
 
     tables: dict[str, DataFrame] = {
@@ -249,25 +253,29 @@ def daily_refresh(raw: DataFrame, out_dir: str, workers: int = 16) -> DataFrame:
         "quality_verdict": quality.quality_verdict(raw),
         "country_list": prepare.country_list(valid),
         "date_bounds": prepare.date_bounds(valid),
-        "kpis": kpi.kpis(sales),
+        "kpis": known.select(*periods.TOTALS),
         "monthly_revenue": kpi.monthly_revenue(sales),
-        "period_comparison": periods.period_comparison(sales),
+        "period_comparison": known.select(*periods.COMPARISON),
         "top_products_by_quantity": kpi.top_products_by_quantity(sales),
         "top_products_by_revenue": kpi.top_products_by_revenue(sales),
-        "best_seller": kpi.best_seller(sales),
-        "kpi_insights": summary.kpi_insights(sales),
-        "executive_summary": summary.executive_summary(sales, valid),
+        "best_seller": known.select(
+            F.col("best_seller").alias("description"),
+            F.col("best_seller_quantity").alias("quantity"),
+            F.col("best_seller_pct").alias("quantity_pct"),
+        ),
+        "kpi_insights": summary.kpi_insights(sales, known),
+        "executive_summary": summary.executive_summary(sales, valid, known=known),
         "kpis_by_country": kpi.kpis_by_country(sales),
         "monthly_kpis_by_country": kpi.monthly_kpis_by_country(sales),
-        "country_stats": geo.country_stats(sales),
+        "country_stats": markets,
         "top_market": geo.top_market(valid),
-        "home_market_share": geo.home_market_share(sales),
-        "overseas_top_markets": geo.overseas_top_markets(sales),
+        "home_market_share": geo.home_market_share(sales, stats=markets),
+        "overseas_top_markets": geo.overseas_top_markets(sales, stats=markets),
         "rfm_segments": segments,
         "segment_stats": stats,
         "rfm_insights": rfm.rfm_insights(stats),
-        "product_pairs": basket.product_pairs(sales),
-        "cross_sell": basket.cross_sell(sales),
+        "product_pairs": basket.pair_list(pairs),
+        "cross_sell": basket.bundles(pairs),
         "cohort_retention": retention,
         "cohort_matrix": cohort.cohort_matrix(retention),
         "cohort_summary": cohort.cohort_summary(retention),
