@@ -38,6 +38,7 @@ BANDS, WIDTH = 30, 5  # a pair at 0.8 shares no bucket once in 150,000 times
 SMALL_BUCKET = 24
 FIRST_LEADERS = 3
 PART_ROWS = 500
+COPY_SHARES = 64  # tasks that may label the copies of one text
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -193,15 +194,20 @@ def connected(links: DataFrame) -> DataFrame:
 
 def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id of its group) and ``kept`` (it is that id)."""
-    made = cut_lineage(sketches(docs, shingle_words, text))
+    made = cut_lineage(sketches(docs, shingle_words, text).withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SHARES)).cast("int")))
     sets = ["print1", "print2", "n_shingles"]
     usable = made.where("doc_id is not null and n_shingles > 0")
-    member = cut_lineage(usable.select("doc_id", *sets).join(usable.groupBy(*sets).agg(F.min("doc_id").alias("label")), sets).select("doc_id", "label").distinct())
+    # The copies of a text are dealt over shares, each of which gets its own row with the label.
+    shares = usable.groupBy(*sets, "share").agg(F.min("doc_id").alias("label"))
+    shares = cut_lineage(shares.drop("label").join(shares.groupBy(*sets).agg(F.min("label").alias("label")), sets))
+    repeats = _repeats(usable)
     # An id that stands on different texts ties their classes together.
-    ties = member.groupBy("doc_id").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("a", "b")
-    labels = member.where("doc_id = label").select("label").distinct()
+    ties = made.sparkSession.createDataFrame([], "a long, b long")
+    if repeats:
+        ties = usable.join(shares, [*sets, "share"]).groupBy("doc_id").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("a", "b")
+    labels = shares.select("label").distinct()
     classes = usable.join(labels, usable.doc_id == labels.label, "left_semi").withColumnRenamed("doc_id", "label").dropDuplicates(["label"])
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text")).join(labels, F.col("doc_id") == F.col("label"), "left_semi").dropDuplicates(["doc_id"]) if _repeats(usable) else docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text")).join(labels, F.col("doc_id") == F.col("label"), "left_semi").dropDuplicates(["doc_id"]) if repeats else docs.select(F.col("doc_id").cast("long"), text_bytes(text).alias("text"))
 
     fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
     buckets = classes.select("label", "n_shingles", F.explode("bands").alias("band"))
@@ -222,9 +228,9 @@ def groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text: str
     tested = pairs.unionAll(others).distinct().join(first, ["a", "b"], "left_anti")
     links = links.unionAll(_alike(tested, classes, texts, shingle_words, percent))
 
-    member = member.join(connected(links), "label", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "label")).alias("component_id"))
-    out = made.select("doc_id", "n_shingles").join(member, "doc_id", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    rooted = shares.join(connected(links), "label", "left").select(*sets, "share", F.coalesce("root", "label").alias("component_id"))
+    out = made.select("doc_id", *sets, "share").join(rooted, [*sets, "share"], "left")
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
