@@ -75,6 +75,14 @@ def test_marked_and_compared_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_articles_are_compared_too_and_keep_what_they_quote(spark):
+    page = "<div>Loose {0}</div><div>All news</div><article><p>Own text {0}, {1}<p>A quoted line</article>"
+    rows = [(n, f"http://a.example/{n}", page.format(n, "long " * 20)) for n in range(6)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {n: f"Own text {n}, {('long ' * 20).strip()}\nA quoted line" for n in range(6)}
+    assert [r.n_repeated for r in found] == [2] * 6
+
+
 def test_no_pages(spark):
     assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
