@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +135,15 @@ def test_duplicates_survive_fingerprint_collisions(spark, odd):
 def test_fingerprints_tell_nulls_apart(spark):
     rows = spark.createDataFrame([("a", None, None, 1, None, None, None, None), (None, "a", None, 1, None, None, None, None)], RAW_SCHEMA)
     assert rows.select(quality.fingerprint()).distinct().count() == 2
+
+
+def test_pairs_are_counted_in_and_beyond_the_table(monkeypatch):
+    monkeypatch.setattr(basket, "DENSE", 4)
+    monkeypatch.setattr(basket, "PAIRS_AT_ONCE", 5)
+    lists = [[0, 1, 2, 3, 9], [], [1], [1, 3, 5, 9], [3, 9], [0, 1]]
+    batches = [pa.RecordBatch.from_arrays([pa.array(part, pa.list_(pa.int64()))], names=["ids"]) for part in (lists[:3], lists[3:])]
+    found = Counter()
+    for batch in basket._counted_pairs(iter(batches)):
+        for row in batch.to_pylist():
+            found[row["id"], row["id2"]] += row["n"]
+    assert found == Counter(pair for ids in lists for pair in itertools.combinations(ids, 2))

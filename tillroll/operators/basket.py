@@ -10,15 +10,20 @@ popular products, baskets and pair ranking in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions import pct
 from tillroll.operators.prepare import SALES_SQL
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import stored
+
+DENSE = 4096
+PAIRS_AT_ONCE = 1 << 22
 
 
 def _named_lines(sales: DataFrame, groups: list[str]) -> DataFrame:
@@ -145,20 +150,58 @@ def pair_list(ranked: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return ranked.orderBy(*groups, *_pair_order()).drop("_first_invoice")
 
 
+def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``id`` < ``id2`` in the sorted lists ``ids``, with the number of lists that hold them.
+
+    Pairs of the first ``DENSE`` ids are added up in one table for the whole task, all others a few million at a time.
+    """
+    table = np.zeros(DENSE * DENSE, np.int64)
+
+    def rows(codes, n, width):
+        for at in range(0, len(codes), 1_000_000):
+            part = codes[at : at + 1_000_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part // width), pa.array(part % width), pa.array(n[at : at + 1_000_000])], names=["id", "id2", "n"])
+
+    def add(codes):
+        first, second = codes >> 32, codes & 0xFFFFFFFF
+        dense = second < DENSE  # the larger of both
+        table[:] += np.bincount(first[dense] * DENSE + second[dense], minlength=len(table))
+        yield from rows(*np.unique(codes[~dense], return_counts=True), 1 << 32)
+
+    held, size = [], 0
+    for batch in batches:
+        lists = batch.column("ids")
+        ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+        end = np.repeat(np.cumsum(lengths), lengths)
+        at, step = np.arange(len(ids)), 1
+        while len(at := at[at + step < end[at]]):
+            held.append(ids[at] << 32 | ids[at + step])
+            size, step = size + len(at), step + 1
+            if size >= PAIRS_AT_ONCE:
+                yield from add(np.concatenate(held))
+                held, size = [], 0
+    if held:
+        yield from add(np.concatenate(held))
+    found = np.flatnonzero(table)
+    yield from rows(found, table[found], DENSE)
+
+
 def product_pairs_lift(sales: DataFrame, min_count: int = 15) -> DataFrame:
     """All product pairs on at least ``min_count`` invoices, with support, confidence both ways and lift.
 
     Every product takes part. One that is on fewer invoices than ``min_count``
-    can be in no such pair, so it is left out before pairs are formed, and
-    pairs are counted on numbers in place of names.
+    can be in no such pair, so it is left out before pairs are formed. Products
+    are numbered from the most frequent one, and each task adds up the pairs of
+    its invoices before they are shuffled.
     """
-    items = cut_lineage(_named_lines(sales, []).select("invoice_no", "description").distinct())
+    items = stored(_named_lines(sales, []).select("invoice_no", "description").distinct(), "basket-items")
     counts = items.groupBy("description").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
-    counts = cut_lineage(counts.withColumn("id", F.monotonically_increasing_id()))
+    # One row per product.
+    counts = stored(counts.withColumn("id", F.row_number().over(Window.orderBy(F.desc("n"), "description")).cast("bigint") - 1), "basket-products")
     total = items.agg(F.count_distinct("invoice_no").alias("_baskets"))
-    held = items.join(counts, "description").select("invoice_no", "id")
-    other = held.select("invoice_no", F.col("id").alias("id2"))
-    pairs = held.join(other, "invoice_no").filter("id < id2").groupBy("id", "id2").agg(F.count(F.lit(1)).alias("pair_count"))
+    held = items.join(counts, "description").groupBy("invoice_no").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = held.select("ids").mapInArrow(_counted_pairs, "id long, id2 long, n long").groupBy("id", "id2").agg(F.sum("n").alias("pair_count"))
     item = F.struct("description", "n")
     named = (
         pairs.filter(F.col("pair_count") >= min_count)
