@@ -11,7 +11,7 @@ import pytest
 from tillroll.operators import kpi, prepare
 from tillroll.plans import catalog, jobs
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
-from tillroll.sources.lines import jdbc_options, load_with_fallback, read_lines
+from tillroll.sources.lines import CALENDAR_TIME, jdbc_options, load_with_fallback, normalize_types, read_lines
 
 # Made-up export rows: ids written as floats, 'NaN' numbers, blanks and a leading-zero code.
 CSV = """invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country
@@ -148,3 +148,13 @@ def test_rank_searches_keep_windows_partitioned(spark, sf001):
 
 def test_raw_columns_order():
     assert tuple(f.name for f in RAW_SCHEMA.fields) == RAW_COLUMNS
+
+
+def test_every_text_field_is_read_once(spark, capsys):
+    texts = spark.createDataFrame([("1", "a", "b", "17850.0", "1/2/2021 3:04", "+2.50", " 1E2 ", None), ("1", "a", "b", "nan", "2021-01-02", ".5", "", "")], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    typed = normalize_types(texts)
+    typed.explain()
+    assert capsys.readouterr().out.count(CALENDAR_TIME) == 1
+    first, second = typed.collect()
+    assert (first.quantity, str(first.invoice_date), str(first.unit_price), first.customer_id) == (17850, "2021-01-02 03:04:00", "2.5000", 100)
+    assert (second.quantity, str(second.invoice_date), str(second.unit_price), second.customer_id) == (None, "2021-01-02 00:00:00", "0.5000", None)
