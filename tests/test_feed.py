@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from conftest import assert_same, data_root, duck, rows_of
+from tillroll.functions.feedparse import ISO_TIME
 from tillroll.operators import feed
 from tillroll.plans import catalog
 from tillroll.sources.feed import read_feed, read_feed_stream
@@ -98,3 +99,8 @@ def test_daily_revenue_stream_across_restarts(spark, arriving_files, sf0001):
         _stage(parts, upto, inbox)
         job.start(read_feed_stream(spark, inbox, max_files_per_trigger=2), {"availableNow": True}).awaitTermination()
     assert_same(job.latest(spark), duck(sf0001), feed.FEED_DAILY_REVENUE_SQL)
+
+
+def test_dates_of_the_feed_are_parsed_once(spark, odd, capsys):
+    feed.typed_lines(read_feed(spark, f"{odd}/invoice_feed.parquet")).explain()
+    assert capsys.readouterr().out.count(ISO_TIME) == 1

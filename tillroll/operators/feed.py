@@ -72,26 +72,30 @@ def typed_lines(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "unit_price": parse_price(c("unit_price")),
         "customer_id": parse_customer(c("customer_id")),
     }
+    # Each field is parsed once, before its outcome is looked at.
+    feed = feed.withColumns({f"_{f}": value for f, value in parsed.items()})
     failed = {
-        "invoice_date": parsed["invoice_date"].isNull(),
-        **{f: ~missing(c(f)) & parsed[f].isNull() for f in CHECK_ORDER[1:]},
+        "invoice_date": c("_invoice_date").isNull(),
+        **{f: c(f"_{f}").isNull() & ~missing(c(f)) for f in CHECK_ORDER[1:]},
     }
     reason = F.lit(None).cast("string")
-    raw = F.lit(None).cast("string")
     for f in reversed(CHECK_ORDER):
         reason = F.when(failed[f], F.lit(f)).otherwise(reason)
-        raw = F.when(failed[f], c(f)).otherwise(raw)
+    feed = feed.withColumn("_reason", reason)
+    raw = F.lit(None).cast("string")
+    for f in CHECK_ORDER:
+        raw = F.when(c("_reason") == f, c(f)).otherwise(raw)
     return feed.select(
         *KEY,
         text_value(c("invoice_no")).alias("invoice_no"),
         text_value(c("stock_code")).alias("stock_code"),
         text_value(c("description")).alias("description"),
-        parsed["quantity"].alias("quantity"),
-        parsed["invoice_date"].alias("invoice_date"),
-        parsed["unit_price"].alias("unit_price"),
-        parsed["customer_id"].alias("customer_id"),
+        c("_quantity").alias("quantity"),
+        c("_invoice_date").alias("invoice_date"),
+        c("_unit_price").alias("unit_price"),
+        c("_customer_id").alias("customer_id"),
         text_value(c("country")).alias("country"),
-        reason.alias("reason"),
+        c("_reason").alias("reason"),
         raw.alias("raw_value"),
         *keep,
     )
