@@ -13,6 +13,7 @@ from conftest import assert_same, data_root, duck, rows_of
 from tillroll.functions.feedparse import ISO_TIME
 from tillroll.operators import feed
 from tillroll.plans import catalog
+from tillroll.schema import FEED_SCHEMA
 from tillroll.sources.feed import read_feed, read_feed_stream
 from tillroll.streaming.daily_revenue import DailyRevenueStream
 from tillroll.streaming.feed_ingest import FeedIngest, run_feed_ingest
@@ -101,6 +102,18 @@ def test_daily_revenue_stream_across_restarts(spark, arriving_files, sf0001):
     assert_same(job.latest(spark), duck(sf0001), feed.FEED_DAILY_REVENUE_SQL)
 
 
-def test_dates_of_the_feed_are_parsed_once(spark, odd, capsys):
-    feed.typed_lines(read_feed(spark, f"{odd}/invoice_feed.parquet")).explain()
+def one_line(spark):
+    """An export line made up for the tests."""
+    values = {"file_name": "exports/2023-01-02/a.csv", "line_no": 1, "invoice_date": "2023-01-01 10:00:00"}
+    return spark.createDataFrame([tuple(values.get(c) for c in FEED_SCHEMA.fieldNames())], FEED_SCHEMA).repartition(2)
+
+
+def test_scan_tasks_do_not_sort_the_feed(spark, capsys):
+    feed.distinct_lines(one_line(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_dates_of_the_feed_are_parsed_once(spark, capsys):
+    feed.typed_lines(one_line(spark)).explain()
     assert capsys.readouterr().out.count(ISO_TIME) == 1

@@ -34,8 +34,12 @@ def export_date(file_name: F.Column) -> F.Column:
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): redelivered copies are identical, so any one stands."""
-    return feed.dropDuplicates(list(KEY))
+    """One row per (file_name, line_no): redelivered copies are identical, so any one stands.
+
+    Lines are dealt out by key first. Few are copies, so looking for them within
+    each scan task would only sort all that the task reads.
+    """
+    return feed.repartition(*KEY).dropDuplicates(list(KEY))
 
 
 def taken_lines(feed: DataFrame, stretch: int = 100_000) -> DataFrame:
