@@ -132,6 +132,21 @@ def test_duplicates_survive_fingerprint_collisions(spark, odd):
     assert quality.duplicate_rows(raw, F.coalesce(F.col("quantity") % 3, F.lit(7))).first()[0] == exact
 
 
+@pytest.mark.parametrize("check, column", [(quality.duplicate_rows, "duplicate_rows")])
+def test_many_duplicates_do_not_shuffle_all_lines(spark, capsys, check, column):
+    raw = lines(spark, [(str(i % 37), None, i % 37, T0, 1, None, "UK") for i in range(100)])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the repeated fingerprints were too many to broadcast
+    try:
+        found = check(raw)
+        found.explain()
+        assert 63 in [r[column] for r in found.collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_fingerprints_tell_nulls_apart(spark):
     rows = spark.createDataFrame([("a", None, None, 1, None, None, None, None), (None, "a", None, 1, None, None, None, None)], RAW_SCHEMA)
     assert rows.select(quality.fingerprint()).distinct().count() == 2

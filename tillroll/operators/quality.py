@@ -1,9 +1,8 @@
 """Data-quality audit of the raw lines.
 
-All checks come from one grouping of the raw table by its eight columns: each
-group is one distinct row with its multiplicity, and every check is a property
-of the row, so one shuffle yields the totals, the issue counts and the number
-of repeated rows. Nulls group together, as they must for duplicate detection.
+Every check but one is a property of the row, counted in one pass. Repeated rows
+are found by their fingerprints and then compared in all eight columns. Nulls
+group together, as they must for duplicate detection.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ CHECKS = (
     ("duplicates", "audit"),
     ("valid", "keep"),
 )
+BITMAP_WORDS = 1 << 20  # of 64 bits each
 
 
 def fingerprint() -> Column:
@@ -33,13 +33,19 @@ def fingerprint() -> Column:
 def duplicate_rows(raw: DataFrame, hashed: Column | None = None) -> DataFrame:
     """Copies beyond the first among rows equal in all eight columns (one row).
 
-    Only fingerprints of eight bytes are shuffled for all rows. Whole rows are
-    compared where a fingerprint repeats, so a chance collision does no harm.
+    Only fingerprints of eight bytes are shuffled for all rows. Those that repeat
+    are marked in a bitmap of fixed size, which every scan task gets. Whole rows
+    are compared where the bitmap has a mark, so a chance collision does no harm.
     """
     prints = raw.withColumn("_print", fingerprint() if hashed is None else hashed)
-    repeated = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_print")
+    word = F.pmod(F.shiftright("_print", 6), F.lit(BITMAP_WORDS)).alias("_word")
+    bit = F.col("_print").bitwiseAND(63).cast("int")
+    repeated = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    bitmap = repeated.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
     return (
-        prints.join(repeated, "_print", "left_semi")
+        prints.withColumn("_word", word)
+        .join(F.broadcast(bitmap), "_word")
+        .filter(F.getbit("_bits", bit) == 1)
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
