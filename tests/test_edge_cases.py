@@ -132,7 +132,7 @@ def test_duplicates_survive_fingerprint_collisions(spark, odd):
     assert quality.duplicate_rows(raw, F.coalesce(F.col("quantity") % 3, F.lit(7))).first()[0] == exact
 
 
-@pytest.mark.parametrize("check, column", [(quality.duplicate_rows, "duplicate_rows")])
+@pytest.mark.parametrize("check, column", [(quality.duplicate_rows, "duplicate_rows"), (quality.quality_checks, "row_count")])
 def test_many_duplicates_do_not_shuffle_all_lines(spark, capsys, check, column):
     raw = lines(spark, [(str(i % 37), None, i % 37, T0, 1, None, "UK") for i in range(100)])
     limit = "spark.sql.autoBroadcastJoinThreshold"
