@@ -147,6 +147,12 @@ def test_many_duplicates_do_not_shuffle_all_lines(spark, capsys, check, column):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_scan_tasks_hold_no_fingerprints(spark, capsys):
+    raw = lines(spark, [(str(i % 37), None, i % 37, T0, 1, None, "UK") for i in range(100)])
+    quality.duplicate_rows(raw).explain()
+    assert "HashAggregate(keys=[_print" not in capsys.readouterr().out
+
+
 def test_fingerprints_tell_nulls_apart(spark):
     rows = spark.createDataFrame([("a", None, None, 1, None, None, None, None), (None, "a", None, 1, None, None, None, None)], RAW_SCHEMA)
     assert rows.select(quality.fingerprint()).distinct().count() == 2

@@ -7,8 +7,11 @@ group together, as they must for duplicate detection.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.functions import is_valid, pct, whole_days
 from tillroll.schema import RAW_COLUMNS
@@ -33,19 +36,23 @@ def fingerprint() -> Column:
 def duplicate_rows(raw: DataFrame, hashed: Column | None = None) -> DataFrame:
     """Copies beyond the first among rows equal in all eight columns (one row).
 
-    Only fingerprints of eight bytes are shuffled for all rows. Those that repeat
-    are marked in a bitmap of fixed size, which every scan task gets. Whole rows
-    are compared where the bitmap has a mark, so a chance collision does no harm.
+    Only fingerprints of eight bytes are shuffled for all rows. They are dealt out
+    before they are compared, since a scan task would have to hold all of its own.
+    Those that repeat set four bits each in one word of a table of fixed size, which
+    every scan task gets. Whole rows are compared where all four bits are set, so a
+    chance collision does no harm.
     """
     prints = raw.withColumn("_print", fingerprint() if hashed is None else hashed)
-    word = F.pmod(F.shiftright("_print", 6), F.lit(BITMAP_WORDS)).alias("_word")
-    bit = F.col("_print").bitwiseAND(63).cast("int")
-    repeated = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    bitmap = repeated.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    word = F.pmod(F.shiftright("_print", 24), F.lit(BITMAP_WORDS)).alias("_word")
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright("_print", at).bitwiseAND(63).cast("int")) for at in (0, 6, 12, 18)]
+    mark = reduce(Column.bitwiseOR, bits)
+    same = Window.partitionBy("_print").orderBy("_print")
+    dealt = prints.select("_print", F.lag(F.lit(True)).over(same).alias("_again"))
+    bitmap = dealt.filter("_again").groupBy(word).agg(F.bit_or(mark).alias("_bits"))
     return (
         prints.withColumn("_word", word)
         .join(F.broadcast(bitmap), "_word")
-        .filter(F.getbit("_bits", bit) == 1)
+        .filter(F.col("_bits").bitwiseAND(mark) == mark)
         .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
