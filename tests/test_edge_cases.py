@@ -88,6 +88,14 @@ def test_min_pair_count_is_inclusive(spark):
     assert [(r["product_a"], r["product_b"], r["pair_count"]) for r in pairs] == [("MUG", "PLATE", 15)]
 
 
+def test_scan_tasks_hold_no_products_of_invoices(spark, capsys):
+    rows = [(i, d, 1, T0, 1, 1, "UK") for i, d in [("1", "MUG"), ("1", "MUG"), ("1", "CUP"), ("2", "CUP"), ("2", None), (None, "MUG")]]
+    popular = basket.popular_products(prepare.sales_in_scope(lines(spark, rows)))
+    assert [tuple(r) for r in popular.collect()] == [("CUP", 2), ("MUG", 1)]
+    popular.explain()
+    assert "invoice_no" not in "".join(line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line)
+
+
 def test_churn_threshold_is_inclusive(spark):
     rows = [
         ("1", "A", 1, T0, 1, 1, "UK"),

@@ -42,12 +42,19 @@ def _top(df: DataFrame, groups: list[str], order, n: int) -> DataFrame:
 
 
 def popular_products(sales: DataFrame, top_n: int = 40, groups: Sequence[str] = ()) -> DataFrame:
-    """The ``top_n`` descriptions on the most distinct invoices (ties by description)."""
+    """The ``top_n`` descriptions on the most distinct invoices (ties by description).
+
+    Few lines repeat a product of their invoice, so lines are dealt out by
+    invoice first: a scan task would hold nearly all of its own to find them.
+    """
     groups = list(groups)
+    same = Window.partitionBy(*groups, "invoice_no", "description").orderBy("description")
     per = (
         _named_lines(sales, groups)
         .select(*groups, "description", "invoice_no")
-        .distinct()
+        .repartition("invoice_no")
+        .withColumn("_again", F.lag(F.lit(True)).over(same))
+        .filter(F.col("_again").isNull())
         .groupBy(*groups, "description")
         .agg(F.count(F.lit(1)).alias("orders"))
     )

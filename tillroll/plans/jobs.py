@@ -51,10 +51,11 @@ def write_clean_lines(raw: DataFrame, path: str, country: str | None = None) ->
     Lines are first range-partitioned on their sale time, so each task writes
     one contiguous stretch of time: a month folder holds a few large files
     (not one per input task), and row-group statistics inside them prune date
-    ranges finer than a month.
+    ranges finer than a month. Amounts are worked out after that, so they are
+    not shuffled.
     """
-    valid = prepare.clean_sales(raw, country)
-    ranged = valid.repartitionByRange("invoice_date").withColumn("invoice_month", month_start("invoice_date"))
+    valid = prepare.clean_sales(raw, country).drop("total_amount")
+    ranged = prepare.clean_sales(valid.repartitionByRange("invoice_date")).withColumn("invoice_month", month_start("invoice_date"))
     ranged.write.mode("errorifexists").partitionBy("invoice_month").parquet(path)
     return read_clean_lines(raw.sparkSession, path)
 
