@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck
-from tillroll.operators import prepare, reports
+from tillroll.operators import periods, prepare, reports
 from tillroll.plans import catalog, jobs
 from tillroll.sources.lines import read_lines
 from tillroll.workspace import run_dir
@@ -37,6 +37,16 @@ def test_report_names():
     )
 
 
+@pytest.mark.parametrize("scope", [(None, None, None), ("France", "2022-02-10", "2022-09-03"), ("Atlantis", None, None)])
+def test_reports_from_invoice_totals_equal_those_from_lines(spark, odd, scope):
+    sales = prepare.filter_sales(prepare.clean_sales(read_lines(spark, os.path.join(odd, "invoice_lines.parquet"))), *scope)
+    for kind in ("executive", "market"):
+        lines, totals = reports.build_report(kind, sales, "x"), reports.build_report(kind, sales, "x", periods.invoice_totals(sales))
+        for table in lines:
+            assert totals[table].dtypes == lines[table].dtypes
+            assert sorted(map(str, totals[table].collect())) == sorted(map(str, lines[table].collect())), (kind, table)
+
+
 def test_report_batch_writes_only_written_requests(spark, sf0001):
     out = run_dir(spark, "test_report_batch")
     clean = jobs.write_clean_lines(read_lines(spark, os.path.join(sf0001, "invoice_lines.parquet")), f"{out}/clean")

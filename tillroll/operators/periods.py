@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tillroll.functions import ratio
 from tillroll.operators.ranking import DEFAULT_ACCURACY, small_side, values_at_ranks
-from tillroll.operators.prepare import SALES_SQL
+from tillroll.operators.prepare import SALES_SQL, filter_sales
 from tillroll.schema import SUM_TYPE
 
 # The columns of ``kpis`` and of ``period_comparison``.
@@ -115,13 +116,43 @@ def period_comparison(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> Dat
     return _finish(one.crossJoin(halves), [])
 
 
-def headline(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def invoice_totals(sales: DataFrame) -> DataFrame:
+    """Amount and number of lines per invoice, customer, market and time.
+
+    A summary that adds up amounts or counts customers, invoices or months gives
+    the same result from these rows as from the lines, and reads far fewer.
+    """
+    return sales.groupBy("country", "invoice_date", "invoice_no", "customer_id").agg(
+        F.sum("total_amount").cast(SUM_TYPE).alias("total_amount"), F.count(F.lit(1)).alias("lines")
+    )
+
+
+def midpoint_of_totals(totals: DataFrame) -> DataFrame:
+    """The time of the line at position floor(n/2), from :func:`invoice_totals` (one row, null without sales).
+
+    The lines of each day tell the day it falls on; only that day's times are put in order.
+    """
+    dated = filter_sales(totals)
+    days = sorted(dated.groupBy(F.to_date("invoice_date")).agg(F.sum("lines")).collect())
+    at, day = sum(n for _, n in days) // 2, None
+    for day, n in days:
+        if at < n:
+            break
+        at -= n
+    times = filter_sales(totals, None, day, day).groupBy("invoice_date").agg(F.sum("lines").alias("_n"))
+    upto = times.withColumn("_upto", F.sum("_n").over(Window.orderBy("invoice_date")))  # times of one day
+    return upto.filter(F.col("_upto") > at).agg(F.min("invoice_date").alias("midpoint"))
+
+
+def headline(sales: DataFrame, accuracy: int = DEFAULT_ACCURACY, midpoint: DataFrame | None = None) -> DataFrame:
     """One row with the columns of ``kpis`` and of :func:`period_comparison`, from one aggregation.
 
+    With the ``midpoint`` of the lines given, ``sales`` may be their :func:`invoice_totals`.
+
     Lines are first added up per invoice, customer and half, so the distinct
     counts run over invoices instead of lines.
     """
-    dated = sales.join(midpoints(sales, (), accuracy), how="left")
+    dated = sales.join(midpoints(sales, (), accuracy) if midpoint is None else F.broadcast(midpoint), how="left")
     current = F.col("invoice_date") >= F.col("midpoint")
     per = dated.groupBy("midpoint", "invoice_no", "customer_id", current.alias("_now")).agg(
         F.sum("total_amount").alias("_amount"), F.count(F.lit(1)).alias("_n")

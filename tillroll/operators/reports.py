@@ -45,7 +45,7 @@ def report_name_col(kind: F.Column, label: F.Column) -> F.Column:
     return F.concat(prefix, F.translate(F.regexp_replace(label, " ", ""), "|", "-"))
 
 
-def executive_summary_table(sales: DataFrame, label: str) -> DataFrame:
+def executive_summary_table(sales: DataFrame, label: str, midpoint: DataFrame | None = None) -> DataFrame:
     """Seven rows (position, metric, number, text): label, KPIs, revenue change and trend."""
     stack = (
         "stack(7, "
@@ -58,29 +58,38 @@ def executive_summary_table(sales: DataFrame, label: str) -> DataFrame:
         "7, 'trend', CAST(NULL AS DOUBLE), trend"
         ") AS (position, metric, number, text)"
     )
-    return periods.headline(sales).withColumn("label", F.lit(label)).selectExpr(stack).select(
+    return periods.headline(sales, midpoint=midpoint).withColumn("label", F.lit(label)).selectExpr(stack).select(
         F.col("position").cast("int").alias("position"), "metric", "number", "text"
     )
 
 
-def executive_report(sales: DataFrame, label: str, detail_rows: int = 3000) -> dict[str, DataFrame]:
-    """Summary, monthly revenue, top five products by revenue and the first detail lines."""
+def executive_report(sales: DataFrame, label: str, detail_rows: int = 3000, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Summary, monthly revenue, top five products by revenue and the first detail lines.
+
+    ``totals`` may hold the ``invoice_totals`` of the same lines, where they are known.
+    """
+    midpoint = None if totals is None else periods.midpoint_of_totals(totals)
+    summed = sales if totals is None else totals
     return {
-        "summary": executive_summary_table(sales, label),
-        "monthly_revenue": kpi.monthly_revenue(sales),
+        "summary": executive_summary_table(summed, label, midpoint),
+        "monthly_revenue": kpi.monthly_revenue(summed),
         "top_products": kpi.top_products_by_revenue(sales, 5),
         "detail": prepare.detail_lines(sales, detail_rows),
     }
 
 
-def market_report(sales: DataFrame, label: str) -> dict[str, DataFrame]:
-    """Label, revenue by market, product pairs at their defaults and the full retention matrix."""
+def market_report(sales: DataFrame, label: str, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Label, revenue by market, product pairs at their defaults and the full retention matrix.
+
+    ``totals`` may hold the ``invoice_totals`` of the same lines, where they are known.
+    """
     spark = sales.sparkSession
-    retention = cut_lineage(cohort.cohort_retention(sales))  # a small grid, read for the offsets and both matrices
+    summed = sales if totals is None else totals
+    retention = cut_lineage(cohort.cohort_retention(summed))  # a small grid, read for the offsets and both matrices
     offsets = cohort.cohort_offsets(retention)
     return {
         "filter": spark.createDataFrame([(label,)], "label STRING"),
-        "country_revenue": geo.country_revenue(sales),
+        "country_revenue": geo.country_revenue(summed),
         "product_pairs": basket.product_pairs(sales),
         "cohort_retention": cohort.cohort_matrix(retention, "retention_pct", None, offsets),
         "cohort_customers": cohort.cohort_matrix(retention, "customers", None, offsets),
@@ -92,11 +101,11 @@ def detail_report(sales: DataFrame, n: int | None = 5000) -> dict[str, DataFrame
     return {"lines": prepare.detail_lines(sales, n)}
 
 
-def build_report(kind: str, sales: DataFrame, label: str) -> dict[str, DataFrame]:
+def build_report(kind: str, sales: DataFrame, label: str, totals: DataFrame | None = None) -> dict[str, DataFrame]:
     if kind == "executive":
-        return executive_report(sales, label)
+        return executive_report(sales, label, totals=totals)
     if kind == "market":
-        return market_report(sales, label)
+        return market_report(sales, label, totals)
     if kind == "detail":
         return detail_report(sales)
     raise ValueError(f"unknown report kind: {kind}")

@@ -38,7 +38,7 @@ from tillroll.operators import (
 from tillroll.plans.churn_run import ChurnRun
 from tillroll.schema import CLEAN_SCHEMA
 from tillroll.sources.lines import read_lines
-from tillroll.workspace import cut_lineage
+from tillroll.workspace import cut_lineage, stored
 
 log = logging.getLogger(__name__)
 
@@ -204,7 +204,8 @@ def report_batch(
     (same kind, market and days) share its tables instead of writing them twice.
     Names lose their blanks: where two markets would get one name, the tables
     of the later request stand under the name with its request id appended.
-    Reports are independent small jobs, so ``workers`` of them run at once.
+    Reports are independent small jobs, so ``workers`` of them run at once. What
+    they sum up they read from the totals of each invoice, which are written once.
     """
     statuses = request_status(clean, requests).cache()
     todo, names = {}, {}
@@ -215,9 +216,11 @@ def report_batch(
             clash = r["report_name"] in names.values()
             names[r["request_id"]] = f"{r['report_name']}-{r['request_id']}" if clash else r["report_name"]
 
+    totals = stored(periods.invoice_totals(clean).repartitionByRange("invoice_date"), "invoice-totals")
+
     def one(r):
-        sales = prepare.filter_sales(clean, r["country"], r["start"], r["end"])
-        tables = reports.build_report(r["kind"], sales, r["label"])
+        scope = r["country"], r["start"], r["end"]
+        tables = reports.build_report(r["kind"], prepare.filter_sales(clean, *scope), r["label"], prepare.filter_sales(totals, *scope))
         reports.write_report(tables, out_dir, names[r["request_id"]])
         log.info("wrote report %s", names[r["request_id"]])
 
